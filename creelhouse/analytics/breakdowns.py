@@ -15,39 +15,53 @@ WAGES = ("campagne_salaire_matelots", "campagne_salaire_patron", "campagne_charg
 
 
 def catch_subtotals(model: Model) -> DataFrame:
-    """The catch at every ``depth`` of ``DRILL_DOWN``, which tells a subtotal from a null value."""
+    """The catch at every ``depth`` of ``DRILL_DOWN``, which tells a subtotal from a null value.
+
+    A campaign has one year and season, so marking its first row, and its first row of each species,
+    turns every distinct count into a sum. The rollup then only sees the finest totals. The window
+    holds a campaign's pairs of species and gear, not its captures.
+    """
+    in_campaign = "OVER (PARTITION BY campagne_id ORDER BY categorie_code)"
     catch = model.catch_by(("campagne_id", "categorie_code", "technique"), "weight", "value_xpf")
-    dated = lookup(catch, model.campaigns("campagne_id", "date_debut"), "campagne_id").selectExpr(
-        "*", "year(date_debut) AS annee", f"{season('date_debut')} AS saison"
-    )
-    return (
-        dated.rollup(*DRILL_DOWN)
+    sums = [f"{total(name)} AS {name}" for name in ("captures", "weight", "value_xpf")]
+    finest = (
+        catch.selectExpr(
+            "*", f"row_number() {in_campaign} AS place", f"rank() {in_campaign} AS species_place"
+        )
+        .join(model.campaigns("campagne_id", "date_debut"), "campagne_id", "left")
+        .selectExpr("*", "year(date_debut) AS annee", f"{season('date_debut')} AS saison")
+        .groupBy(*DRILL_DOWN)
         .agg(
             *exprs(
-                f"{len(DRILL_DOWN)} - bit_count(grouping_id()) AS depth",
-                "sum(captures) AS captures",
-                "count(DISTINCT campagne_id) AS campaigns",
-                f"{total('weight')} AS weight",
-                f"{total('value_xpf')} AS value_xpf",
+                "count(campagne_id) FILTER (WHERE place = 1) AS by_season",
+                "count(campagne_id) FILTER (WHERE place = species_place) AS by_species",
+                "count(campagne_id) AS by_gear",
+                *sums,
             )
         )
-        .selectExpr("depth", "* EXCEPT (depth)")
+    )
+    depth = f"{len(DRILL_DOWN)} - bit_count(grouping_id())"
+    campaigns = f"""CASE {depth} WHEN 4 THEN sum(by_gear) WHEN 3 THEN sum(by_species)
+                                 ELSE sum(by_season) END"""
+    return (
+        finest.rollup(*DRILL_DOWN)
+        .agg(*exprs(f"{depth} AS depth", f"{campaigns} AS campaigns", *sums))
+        .selectExpr("depth", *DRILL_DOWN, "captures", "campaigns", "weight", "value_xpf")
     )
 
 
 def zone_catch_density(model: Model) -> DataFrame:
     """Shared-out weight, distinct captains and weight per square kilometre, by zone and year."""
-    shares = model.zone_shares("campagne_id", CATCH["weight"])
+    per_campaign = (
+        model.zone_shares("campagne_id", CATCH["weight"])
+        .groupBy("campagne_id", "zone_peche_id")
+        .agg(*exprs(f"sum(facteur * {CATCH['weight']}) AS weight"))
+    )
     pressure = (
-        lookup(shares, model.captained_campaigns("campagne_id", "annee"), "campagne_id")
+        lookup(per_campaign, model.captained_campaigns("campagne_id", "annee"), "campagne_id")
         .where("annee IS NOT NULL")
         .groupBy("zone_peche_id", "annee")
-        .agg(
-            *exprs(
-                f"{total('facteur * ' + CATCH['weight'])} AS weight",
-                "count(DISTINCT capitaine_id) AS captains",
-            )
-        )
+        .agg(*exprs(f"{total('weight')} AS weight", "count(DISTINCT capitaine_id) AS captains"))
     )
     return lookup(pressure, model.zone_areas(), "zone_peche_id").selectExpr(
         "*", "try_divide(weight, superficie_km2) AS weight_per_km2"

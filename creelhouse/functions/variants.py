@@ -6,8 +6,14 @@ becomes null. A variant keeps the JSON type, so a value can be judged before it
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from creelhouse.functions.sql import literal, literals
 from creelhouse.functions.text import matches
 
+# The property in which portals echo the key that a download was made with.
+SECRET = "apiKey"
+
 _PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -22,20 +28,36 @@ def _enclosed(text: str) -> str:
 
 def parse(text: str) -> str:
     """Parse one JSON value of any type; read the outcome with ``parsed_value``."""
-    outcome = f"STRUCT<value: VARIANT, {_END}: BOOLEAN>"
+    outcome = f"STRUCT<value: VARIANT, {_END}: BOOLEAN, misfit: STRING>"
     return f"try_cast(try_parse_json({_enclosed(text)}) AS {outcome})"
 
 
-def parse_list(text: str) -> str:
-    """Like ``parse`` for a JSON array, which may be larger than a single variant can be."""
-    outcome = f"value ARRAY<VARIANT>, {_END} BOOLEAN"
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+def parse_as(text: str, data_type: str) -> str:
+    """Like ``parse``, with Spark's own reader; any value that does not fit spoils the outcome."""
+    outcome = f"value {data_type}, {_END} BOOLEAN, misfit STRING"
+    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', 'misfit')"""
     return f"from_json({_enclosed(text)}, '{outcome}', {options})"
 
 
 def parsed_value(outcome: str) -> str:
-    """The value in a column made by ``parse`` or ``parse_list``; null for invalid JSON."""
-    return f"IF({outcome}.{_END}, {outcome}.value, NULL)"
+    """The value in a column made by ``parse`` or ``parse_as``; null if parsing failed."""
+    return f"IF({outcome}.{_END} AND {outcome}.misfit IS NULL, {outcome}.value, NULL)"
+
+
+def may_bend(text: str, columns: Mapping[str, str]) -> str:
+    """Whether ``parse_as`` might accept, for one of these columns, a value that ``typed`` refuses.
+
+    Spark's reader is strict about doubles, integers and booleans, but not about the other types.
+    """
+    expected = {"STRING": '"', "DATE": f'"{_ISO_DATE}"', "DECIMAL": "[-0-9]"}
+    misfits = [
+        rf'(?:{"|".join(names)})"\s*+:\s*+(?!null|{start})'
+        for kind, start in expected.items()
+        if (names := [name for name, data_type in columns.items() if data_type.startswith(kind)])
+    ]
+    pattern = f'"(?:{"|".join(misfits)})'
+    return f"({text} RLIKE {literal(pattern)})"
 
 
 def get(value: str, name: str) -> str:
@@ -79,3 +101,11 @@ def typed(value: str, data_type: str) -> str:
         if data_type in ("INT", "BIGINT"):
             readable += f" AND try_cast({value} AS DOUBLE) = {converted}"
     return f"IF({readable}, {converted}, NULL)"
+
+
+def without_secret(json: str) -> str:
+    """JSON text with the value of any ``apiKey`` property masked."""
+    name = rf'"{SECRET}"\s*+:\s*+'
+    secret = rf'{name}(?:"(?:[^"\\]++|\\.)*+"|[-+.0-9Ee]++)'
+    masked = f'"{SECRET}":"***"'
+    return f"regexp_replace({json}, {literals([secret, masked])})"

@@ -35,7 +35,8 @@ def merge_deliveries(deliveries: DataFrame, target: VersionedFolder) -> Version:
     or that are older than it, change nothing. ``change_kind`` and ``integrated_at`` describe the
     last delivery that really altered the record.
     """
-    packed = f"struct(*, {content(CAMPAIGNS)} AS content)"
+    packed = f"struct(* EXCEPT ({CAMPAIGNS.id}))"
+    differs = f"old IS NULL OR {content(CAMPAIGNS, 'old')} != {content(CAMPAIGNS, 'new')}"
     stored = target.require(CAMPAIGNS.name)[CAMPAIGNS.name]
     newest = first_per_key(deliveries, [CAMPAIGNS.id], _NEWEST_FIRST)
     replaces = """new IS NOT NULL AND (old.delivery_id IS NULL
@@ -44,7 +45,7 @@ def merge_deliveries(deliveries: DataFrame, target: VersionedFolder) -> Version:
         stored.selectExpr(CAMPAIGNS.id, f"{packed} AS old")
         .join(newest.selectExpr(CAMPAIGNS.id, f"{packed} AS new"), CAMPAIGNS.id, "full")
         .selectExpr("*", f"{replaces} AS replaces")
-        .selectExpr("*", "replaces AND NOT old.content <=> new.content AS alters")
+        .selectExpr("*", f"replaces AND ({differs}) AS alters")
         .selectExpr(
             CAMPAIGNS.id,
             *(

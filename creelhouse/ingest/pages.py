@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from creelhouse.functions import variants
 from creelhouse.functions.sql import exprs, literals
 from creelhouse.operators.lookup import lookup
-from creelhouse.sources.json_files import accept_repeated_properties
+from creelhouse.sources.elements import accept_repeated_properties
 from creelhouse.sources.schemas import CHAIN, DATASETS, DOWNLOAD, PAGE
 
-SECRET = "apiKey"
-MASK = '"***"'
 KNOWN_DATASET = f"dataset IN ({literals(dataset.name for dataset in DATASETS)})"
 
 
@@ -49,12 +47,6 @@ def page_records(parsed: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def without_secret(value: str) -> str:
-    """A variant as JSON text, with the value of any ``apiKey`` property masked."""
-    secret = rf'(?<=[{{,]"{SECRET}":)("(?:[^"\\]++|\\.)*+"|[-+.0-9Ee]++)'
-    return f"regexp_replace(to_json({value}), {literals([secret, MASK])})"
-
-
 def page_outlines(pages: DataFrame) -> DataFrame:
     """One short row per page. ``verdict`` is null if the page goes on with a usable ``cursor``."""
     parameters = variants.as_properties(variants.get("payload", "paramsNextPageQuery"))
@@ -64,7 +56,8 @@ def page_outlines(pages: DataFrame) -> DataFrame:
         "coalesce(fault, IF(has_next, NULL, 'last')) AS verdict",
         "IF(fault IS NULL, array_size(data), NULL) AS records",
         f"""IF(fault IS NULL AND has_next,
-               map_filter({parameters}, (name, value) -> name != '{SECRET}'), NULL) AS cursor""",
+               map_filter({parameters}, (name, value) -> name != '{variants.SECRET}'),
+               NULL) AS cursor""",
     )
     usable = "size(cursor) > 0"
     return judged.selectExpr(

@@ -9,42 +9,11 @@ from pyspark.sql import DataFrame
 from creelhouse.errors import RejectedData
 from creelhouse.functions import variants
 from creelhouse.functions.sql import exprs, literal, literals
-from creelhouse.ingest.pages import KNOWN_DATASET, page_records, parse_pages, without_secret
-from creelhouse.sources.schemas import CAMPAIGNS, DATASETS, DOWNLOAD, PAGE, Dataset
+from creelhouse.ingest.pages import KNOWN_DATASET, page_records, parse_pages
+from creelhouse.sources.elements import declared_value, shape_fault
+from creelhouse.sources.schemas import DATASETS, DOWNLOAD, PAGE, Dataset
 from creelhouse.storage.versions import Version, VersionedFolder
 
-NOT_OBJECT = "not_object"
-SEVERAL_FEE_OBJECTS = "several_fee_objects"
-
-
-def shape_fault(dataset: Dataset) -> str:
-    """Why the variant ``record`` cannot be flattened without loss; null if it can."""
-    faults = {
-        NOT_OBJECT: f"NOT {variants.is_object('record')}",
-        "missing_id": f"NOT {variants.is_given(variants.get('record', dataset.id))}",
-    }
-    if dataset.nested:
-        nested = variants.get("record", dataset.nested)
-        items = variants.as_list(nested)
-        faults["not_list"] = f"{variants.is_given(nested)} AND {items} IS NULL"
-        faults["element_not_object"] = f"exists({items}, e -> NOT {variants.is_object('e')})"
-        if dataset is CAMPAIGNS:
-            faults[SEVERAL_FEE_OBJECTS] = f"array_size({items}) > 1"
-    return "CASE " + " ".join(f"WHEN {test} THEN '{why}'" for why, test in faults.items()) + " END"
-
-
-def declared_column(dataset: Dataset, name: str) -> str:
-    """One declared column, read from the variant ``record``; null if absent or unreadable."""
-    value = variants.get("record", name)
-    if name != dataset.nested:
-        return f"{variants.typed(value, dataset.flat[name])} AS {name}"
-    fields = ", ".join(
-        f"'{field}', {variants.typed(variants.get('e', field), data_type)}"
-        for field, data_type in dataset.element.items()
-    )
-    element = f"IF({variants.is_object('e')}, named_struct({fields}), NULL)"
-    return f"transform({variants.as_list(value)}, e -> {element}) AS {name}"
-
 
 def typed_records(pages: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
     """The objects in a dataset's pages as typed ``columns``, with a count of ``bad_values``."""
@@ -55,7 +24,7 @@ def typed_records(pages: DataFrame, dataset: Dataset, columns: Sequence[str]) ->
     return (
         page_records(parse_pages(bodies), *place)
         .where(variants.is_object("record"))
-        .selectExpr("*", *(declared_column(dataset, name) for name in columns))
+        .selectExpr("*", *(f"{declared_value(dataset, name)} AS {name}" for name in columns))
         .selectExpr(*place, "record_no", *columns, f"{given} - ({read}) AS bad_values")
     )
 
@@ -63,10 +32,11 @@ def typed_records(pages: DataFrame, dataset: Dataset, columns: Sequence[str]) ->
 def faulty_records(pages: DataFrame) -> DataFrame:
     """Every malformed element of the pages, with its place, ``reason`` and JSON ``content``."""
     records = page_records(parse_pages(pages.where(KNOWN_DATASET)), *PAGE)
+    content = variants.without_secret("to_json(record)")
     return (
         records.selectExpr("*", f"{_by_dataset(shape_fault)} AS reason")
         .where("reason IS NOT NULL")
-        .selectExpr(*PAGE, "record_no", "reason", f"{without_secret('record')} AS content")
+        .selectExpr(*PAGE, "record_no", "reason", f"{content} AS content")
         .distinct()
     )
 

@@ -87,8 +87,8 @@ def campaign_species(model: Model) -> DataFrame:
 
 def campaign_fees(model: Model) -> DataFrame:
     """One row per fee line, with its date, captain, and the licensed vessel and main engine."""
-    lines = model.fee_lines("campagne_id", "carte_id", "date_debut", "campagne_jours_mer")
-    return lookup(lines, model.card_vessels(), "carte_id").selectExpr(
+    lines = model.fee_lines_with(model.card_vessels(), "date_debut", "campagne_jours_mer")
+    return lines.selectExpr(
         "campagne_id",
         "frais_id",
         "nature_frais",

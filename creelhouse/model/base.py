@@ -29,7 +29,7 @@ VESSEL_DESCRIPTION = {
     "navire_tranche_longueur": or_label("tranche_longueur", NOT_GIVEN, UNKNOWN_FEMININE),
     "navire_nb_moteurs": "coalesce(nb_moteurs, 0)",
     "marque_moteur_principal": or_label("marque", NOT_GIVEN, UNKNOWN_FEMININE),
-    "carburant_moteur_principal": or_label("carburant", NOT_GIVEN, UNKNOWN),
+    "carburant_moteur_principal": or_label("fuel", NOT_GIVEN, UNKNOWN),
 }
 
 
@@ -117,9 +117,15 @@ class Model(ABC):
         vessels = self.vessels(
             "navire_id", "origine", "categorie_navigation", "tranche_longueur", "nb_moteurs"
         )
-        equipped = vessels.join(self.main_engines(), "navire_id", "left")
+        engines = self.main_engines().selectExpr("navire_id", "marque", "carburant AS fuel")
+        equipped = vessels.join(engines, "navire_id", "left")
         return lookup(self.cards("carte_id", "capitaine_id", "navire_id"), equipped, "navire_id")
 
+    def fee_lines_with(self, cards: DataFrame, *columns: str) -> DataFrame:
+        """``fee_lines`` with the columns of ``cards``, looked up once per campaign."""
+        campaigns = lookup(self.campaigns("campagne_id", "carte_id", *columns), cards, "carte_id")
+        return self.fee_lines("campagne_id").join(campaigns, "campagne_id", "left")
+
     def fee_amounts(self, *columns: str) -> DataFrame:
         """Fees with a column for each type, to be summed; a campaign may take several rows."""
         amounts = (f"IF(frais_id = '{name}', montant, NULL) AS {name}" for name in FEE_TYPES)

@@ -61,8 +61,11 @@ class SourceModel(Model):
         return conform.campaigns(self.register[CAMPAIGNS], f"{fees} AS fees").once(*columns, "fees")
 
     def fee_lines(self, *columns: str) -> DataFrame:
-        lines = unpivot_fees(self.fee_amounts(*columns), *columns)
-        return labelled_fees(lines, self.register.fee_types())
+        return labelled_fees(unpivot_fees(self.fee_amounts(*columns)), self.register.fee_types())
+
+    def fee_lines_with(self, cards: DataFrame, *columns: str) -> DataFrame:
+        wide = lookup(self.fee_amounts("campagne_id", "carte_id", *columns), cards, "carte_id")
+        return labelled_fees(unpivot_fees(wide), self.register.fee_types())
 
     def captures(self, *columns: str) -> DataFrame:
         return conform.captures(self.register[CAPTURES]).once(*columns)

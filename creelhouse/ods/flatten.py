@@ -81,16 +81,17 @@ def fee_amount(fee_type: str) -> str:
 FEE_AMOUNTS = tuple(f"{fee_amount(fee_type)} AS {fee_type}" for fee_type in FEE_TYPES)
 
 
-def unpivot_fees(wide: DataFrame, *columns: str) -> DataFrame:
-    """``columns``, ``frais_id`` and ``montant`` for each non-null fee column; zero is an amount."""
+def unpivot_fees(wide: DataFrame) -> DataFrame:
+    """Turn the fee columns into rows of ``frais_id`` and ``montant``. Zero is an amount."""
+    others = (name for name in wide.columns if name not in FEE_TYPES)
     pairs = ", ".join(f"'{fee_type}', {fee_type}" for fee_type in FEE_TYPES)
-    lines = wide.selectExpr(*columns, f"stack({len(FEE_TYPES)}, {pairs}) AS (frais_id, montant)")
+    lines = wide.selectExpr(*others, f"stack({len(FEE_TYPES)}, {pairs}) AS (frais_id, montant)")
     return lines.where("montant IS NOT NULL")
 
 
 def fee_lines(campaigns: Records) -> DataFrame:
     """One row per campaign and fee type. Copies go while a campaign is still a single row."""
-    return unpivot_fees(campaigns.derive(*FEE_AMOUNTS).once(), CAMPAIGNS.id)
+    return unpivot_fees(campaigns.derive(*FEE_AMOUNTS).once())
 
 
 def ambiguous_fee_lists(campaigns: Records) -> DataFrame:
@@ -101,4 +102,4 @@ def ambiguous_fee_lists(campaigns: Records) -> DataFrame:
 def ambiguous_fee_lines(campaigns: Records) -> DataFrame:
     """The amounts that ``fee_lines`` leaves out."""
     objects = ambiguous_fee_lists(campaigns).selectExpr(CAMPAIGNS.id, f"inline({CAMPAIGNS.nested})")
-    return unpivot_fees(objects, CAMPAIGNS.id)
+    return unpivot_fees(objects)

@@ -18,14 +18,16 @@ def number_rows(frame: DataFrame, name: str, bucket: str, order: str) -> DataFra
     give each bucket its offset. Nothing depends on partitioning or sampling, so a retried task
     and a later run give the same numbers.
     """
-    bucketed = frame.selectExpr("*", f"{bucket} AS _bucket")
-    offsets = (
-        bucketed.groupBy("_bucket")
-        .count()
-        .selectExpr("_bucket", "sum(count) OVER (ORDER BY _bucket) - count AS _offset")
+    # Sorting by every column keeps Catalyst from pruning the branch that only wants the sizes,
+    # so both branches share one shuffle and ``frame`` is computed once.
+    in_bucket = f"PARTITION BY _bucket ORDER BY {', '.join([order, *frame.columns])}"
+    placed = frame.selectExpr("*", f"{bucket} AS _bucket").selectExpr(
+        "*", f"row_number() OVER ({in_bucket}) AS _place"
     )
-    placed = bucketed.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {order}) AS _place"
+    offsets = (
+        placed.groupBy("_bucket")
+        .agg(F.expr("max(_place) AS _size"))
+        .selectExpr("_bucket", "sum(_size) OVER (ORDER BY _bucket) - _size AS _offset")
     )
     return placed.join(offsets, "_bucket").selectExpr(f"_offset + _place AS {name}", *frame.columns)
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from creelhouse.functions.sql import exprs
+
 
 @dataclass(frozen=True)
 class Records:
@@ -51,3 +53,12 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _place"
     return frame.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
+def distinct_first(frame: DataFrame) -> DataFrame:
+    """Distinct rows, for an aggregation that takes the greatest of much-repeated texts.
+
+    That aggregate sorts its input, whereas DISTINCT hashes it. Catalyst would remove a plain
+    DISTINCT as redundant and sort every row after all.
+    """
+    return frame.groupBy(*exprs(*frame.columns)).count().where("count > 0").drop("count")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from creelhouse.functions.numbers import percent
 from creelhouse.functions.sql import Value, as_rows, exprs, literal, literals
@@ -55,14 +55,16 @@ def count_by_band(frame: DataFrame, band_no: str, labels: Sequence[str], name: s
     return counts.selectExpr(as_rows(("band_no", "band", name), rows))
 
 
-def with_share(frame: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add each row's percentage of the total ``measure``; null if that total is zero.
+def with_share(totals: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add each row's percentage of the whole ``measure``; null if that is zero.
 
-    The total is a scalar subquery, so the rows stay partitioned however many there are.
+    The whole is a scalar subquery, so the rows stay partitioned however many there are. It sums
+    every numeric column, as it then has the same input as the rows and reuses their shuffles.
     """
-    whole = frame.selectExpr(f"sum({measure})").scalar()
-    share = F.expr(percent(measure, "_whole"))
-    return frame.withColumn("_whole", whole).withColumn(name, share).drop("_whole")
+    numeric = (field.name for field in totals.schema if isinstance(field.dataType, NumericType))
+    whole = totals.selectExpr(f"struct({', '.join(f'sum({c}) AS {c}' for c in numeric)})").scalar()
+    share = f"{percent(measure, f'_whole.{measure}')} AS {name}"
+    return totals.withColumn("_whole", whole).selectExpr(*totals.columns, share)
 
 
 def named_totals(

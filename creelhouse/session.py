@@ -16,6 +16,10 @@ SETTINGS = {
     # Lookups count on adaptive execution to broadcast what is small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Most aggregations here are on ids, for which the extra small hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

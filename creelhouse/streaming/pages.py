@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from creelhouse.functions.sql import exprs
-from creelhouse.ingest.pages import judge_pages, without_secret
+from creelhouse.functions.variants import without_secret
+from creelhouse.ingest.pages import judge_pages
 from creelhouse.operators.lookup import lookup
 from creelhouse.sources.schemas import CHAIN, PAGE
 from creelhouse.storage.versions import Draft, Version, VersionedFolder
@@ -21,6 +22,7 @@ def land_pages(
     No page is too late, so the keys of all pages seen are kept in state, without a watermark.
     Bodies are stored nowhere: a broken one cannot be cleaned of the secret key with certainty.
     """
+    as_text = without_secret("to_json(r)")
     outlines = judge_pages(pages.dropDuplicates(list(PAGE))).selectExpr(
         *PAGE,
         "fetched_at",
@@ -28,7 +30,7 @@ def land_pages(
         "length(body) AS body_length",
         "fault",
         "has_next",
-        f"IF(fault IS NULL, transform(data, r -> {without_secret('r')}), array()) AS records",
+        f"IF(fault IS NULL, transform(data, r -> {as_text}), array()) AS records",
     )
     return publish_batches(outlines, target, _land, every)
 

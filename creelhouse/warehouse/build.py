@@ -90,7 +90,7 @@ def _write_facts(built: Draft, ods: Ods) -> None:
                 ods[CAPTURES.name], campaigns, built["DIM_ESPECE"], built["DIM_TECHNIQUE"]
             ),
             "FAIT_FRAIS": lambda: facts.fact_fee(
-                ods[FEE_TABLE].frame, ods[FEE_TYPE_TABLE].frame, campaigns
+                facts.inherit(ods[FEE_TABLE].frame, campaigns), ods[FEE_TYPE_TABLE].frame
             ),
         }
     )

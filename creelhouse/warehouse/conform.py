@@ -13,7 +13,7 @@ from creelhouse.functions.dates import calendar_date, days_between
 from creelhouse.functions.numbers import positive
 from creelhouse.functions.sql import as_rows, exprs
 from creelhouse.functions.text import or_label, trimmed_or_null, whole_number
-from creelhouse.operators.records import Records
+from creelhouse.operators.records import Records, distinct_first
 
 # Labels for what is missing. French wants them to agree with the noun, hence the pairs.
 UNKNOWN = "Inconnu"
@@ -191,20 +191,16 @@ def captures(source: Records, *more: str) -> Records:
 
 def species(source_captures: Records) -> DataFrame:
     """One row per species code and product, with the greatest name and thresholds seen."""
-    notes = captures(
-        source_captures,
-        "capture_categorie_nom AS categorie_nom",
-        "capture_categorie_seuil_fiabilite70 AS seuil_fiab70",
-        "capture_categorie_seuil_fiabilite95 AS seuil_fiab95",
-    )
-    thresholds = exprs("max(seuil_fiab70) AS seuil_fiab70", "max(seuil_fiab95) AS seuil_fiab95")
-    # The greatest of a text takes a sort. Grouping by the name first keeps captures out of it.
+    notes = {
+        "categorie_nom": "capture_categorie_nom",
+        "seuil_fiab70": "capture_categorie_seuil_fiabilite70",
+        "seuil_fiab95": "capture_categorie_seuil_fiabilite95",
+    }
+    coded = captures(source_captures, *notes.values()).frame.where("categorie_code IS NOT NULL")
     return (
-        notes.frame.where("categorie_code IS NOT NULL")
-        .groupBy("categorie_code", "produit", "categorie_nom")
-        .agg(*thresholds)
+        distinct_first(coded.selectExpr("categorie_code", "produit", *notes.values()))
         .groupBy("categorie_code", "produit")
-        .agg(*exprs("max(categorie_nom) AS categorie_nom"), *thresholds)
+        .agg(*exprs(*(f"max({column}) AS {name}" for name, column in notes.items())))
     )
 
 
@@ -215,7 +211,8 @@ def techniques(source_captures: Records) -> DataFrame:
 
 def zone_labels(capture_zones: Records) -> DataFrame:
     """One row per fished zone. No list of zones exists apart from what captures name."""
-    return capture_zones.frame.groupBy("zone_peche_id").agg(*exprs("max(label) AS label"))
+    named = distinct_first(capture_zones.frame.selectExpr("zone_peche_id", "label"))
+    return named.groupBy("zone_peche_id").agg(*exprs("max(label) AS label"))
 
 
 def cells(source: Records) -> Records:

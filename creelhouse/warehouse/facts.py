@@ -47,10 +47,11 @@ def link_campaigns(campaigns: DataFrame, linked_cards: DataFrame) -> DataFrame:
     )
 
 
-def _inherit(rows: DataFrame, linked_campaigns: DataFrame) -> DataFrame:
-    links = linked_campaigns.selectExpr("campagne_id", *_CARD_LINKS, "temps_debut_key AS temps_key")
+def inherit(rows: DataFrame, linked_campaigns: DataFrame) -> DataFrame:
+    """Give captures or fee lines the card, vessel and start of their campaign."""
+    links = linked_campaigns.selectExpr("campagne_id", *_CARD_LINKS, "temps_debut_key")
     found = lookup(rows, links, "campagne_id")
-    return found.fillna(UNKNOWN_KEY, ["carte_key", "navire_key", "temps_key"])
+    return found.fillna(UNKNOWN_KEY, ["carte_key", "navire_key", "temps_debut_key"])
 
 
 def fact_card(
@@ -98,13 +99,13 @@ def fact_capture(
     technique_keys: DataFrame,
 ) -> DataFrame:
     """One row per capture. Zones are in the bridge, as they would multiply the weight here."""
-    rows = _inherit(conform.captures(captures).once(), linked_campaigns)
+    rows = inherit(conform.captures(captures).once(), linked_campaigns)
     return TECHNIQUE.attach(SPECIES.attach(rows, species_keys), technique_keys).selectExpr(
         "capture_id",
         "campagne_id",
         "carte_key",
         "navire_key",
-        "temps_key",
+        "temps_debut_key AS temps_key",
         "espece_key",
         "technique_key",
         "carte_id",
@@ -120,15 +121,15 @@ def labelled_fees(fee_lines: DataFrame, fee_types: DataFrame) -> DataFrame:
     return fee_lines.join(fee_types.selectExpr("frais_id", "libelle AS nature_frais"), "frais_id")
 
 
-def fact_fee(fee_lines: DataFrame, fee_types: DataFrame, linked_campaigns: DataFrame) -> DataFrame:
+def fact_fee(linked_lines: DataFrame, fee_types: DataFrame) -> DataFrame:
     """One row per campaign and fee type. Fees leave out wages, so they are not the expense."""
-    return labelled_fees(_inherit(fee_lines, linked_campaigns), fee_types).selectExpr(
+    return labelled_fees(linked_lines, fee_types).selectExpr(
         "campagne_id",
         "frais_id",
         "nature_frais",
         "carte_key",
         "navire_key",
-        "temps_key",
+        "temps_debut_key AS temps_key",
         "carte_id",
         "navire_id",
         "montant",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.model.source import SourceModel, zone_links
-from creelhouse.ods.flatten import ENGINES, FISHERIES, ZONES, fee_lines
+from creelhouse.ods.flatten import ENGINES, FISHERIES, ZONES, unpivot_fees
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, VESSELS
 from creelhouse.warehouse import conform, controls, dimensions, facts
@@ -110,9 +110,10 @@ def fact_capture(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_fee(spark: SparkSession, folder: str) -> DataFrame:
     """Fee lines with their label and their campaign's keys."""
-    register = Register(spark, folder)
-    lines = fee_lines(register[CAMPAIGNS])
-    return facts.fact_fee(lines, register.fee_types(), _linked_campaigns(register))
+    model = SourceModel(spark, folder)
+    campaigns = model.fee_amounts("campagne_id", "carte_id", "date_debut")
+    linked = facts.link_campaigns(campaigns, _linked_cards(model.register))
+    return facts.fact_fee(unpivot_fees(linked), model.register.fee_types())
 
 
 def bridge_capture_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,17 +145,21 @@ def card_revenue_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_integrity_controls(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the six tables that the integrity controls look at, and audit them."""
-    builders = {
-        "DIM_PERSONNE": dim_person,
-        "DIM_TECHNIQUE": dim_technique,
-        "FAIT_CARTE": fact_card,
-        "FAIT_CAMPAGNE": fact_campaign,
-        "FAIT_CAPTURE": fact_capture,
-        "PONT_CAPTURE_ZONE": bridge_capture_zone,
-    }
+    """Build what the integrity controls look at, and audit it.
+
+    Facts only get the lookups under audit. A full build runs the controls on its stored tables.
+    """
+    model = SourceModel(spark, folder)
+    techniques = dim_technique(spark, folder)
     return controls.integrity_controls(
-        {table: build(spark, folder) for table, build in builders.items()}
+        {
+            "DIM_PERSONNE": dim_person(spark, folder),
+            "DIM_TECHNIQUE": techniques,
+            "FAIT_CARTE": model.cards("carte_id", "carte_recette"),
+            "FAIT_CAMPAGNE": model.campaigns("carte_id", "campagne_recette"),
+            "FAIT_CAPTURE": TECHNIQUE.attach(model.captures(*TECHNIQUE.natural), techniques),
+            "PONT_CAPTURE_ZONE": bridge_capture_zone(spark, folder),
+        }
     )
 
 
