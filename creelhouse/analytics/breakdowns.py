@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from creelhouse.functions.dates import season
+from creelhouse.functions.dates import CALENDAR, season
 from creelhouse.functions.numbers import sum_across, total
 from creelhouse.functions.sql import exprs
 from creelhouse.model.base import CATCH, Model
@@ -74,8 +74,7 @@ def fishery_activity(model: Model) -> DataFrame:
     Campaigns are totalled per card and year before the fisheries multiply them.
     """
     per_card = (
-        model.campaigns("campagne_id", "carte_id", "annee", "campagne_recette")
-        .where("annee IS NOT NULL")
+        model.campaigns("campagne_id", "carte_id", "annee", "campagne_recette", date_debut=CALENDAR)
         .join(model.catch_by(("campagne_id",), "weight"), "campagne_id", "left")
         .groupBy("carte_id", "annee")
         .agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from creelhouse.functions.dates import CALENDAR
 from creelhouse.functions.sql import exprs, literals
 from creelhouse.model.base import Model
 from creelhouse.operators.lookup import lookup
@@ -44,8 +45,8 @@ def profit_quartiles(model: Model) -> DataFrame:
     shares = f"array({literals(QUARTILES.values())})"
     estimates = f"percentile_approx(campagne_benefice, {shares}, {QUANTILE_ACCURACY}) AS estimates"
     return (
-        model.campaigns("annee", "campagne_benefice")
-        .where("annee IS NOT NULL AND campagne_benefice IS NOT NULL")
+        model.campaigns("annee", "campagne_benefice", date_debut=CALENDAR)
+        .where("campagne_benefice IS NOT NULL")
         .rollup("annee")
         .agg(*exprs("count(*) AS campaigns", estimates))
         .selectExpr(

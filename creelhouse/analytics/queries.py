@@ -6,12 +6,12 @@ The functions behind them take any model, so they also run on a published site.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.analytics import breakdowns, daily, estimates, expense_model, groups, profiles
-from creelhouse.functions.dates import within
-from creelhouse.functions.sql import literal
+from creelhouse.functions.dates import Period
 from creelhouse.model.source import SourceModel
 from creelhouse.report.indicators import AS_OF
 from creelhouse.session import work_folder
@@ -70,13 +70,13 @@ def captain_patron_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_expense_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Learn expenses from earlier years and score this year's, to spot odd declarations."""
-    campaigns = SourceModel(spark, folder).campaigns(
-        "campagne_id", "date_debut", *expense_model.FEATURES, expense_model.TARGET
-    )
-    new_year, year_end = date(as_of.year, 1, 1), date(as_of.year, 12, 31)
+    columns = ("campagne_id", *expense_model.FEATURES, expense_model.TARGET)
+    campaigns = partial(SourceModel(spark, folder).campaigns, *columns)
+    past = Period(last=date(as_of.year - 1, 12, 31))
+    this_year = Period(date(as_of.year, 1, 1), date(as_of.year, 12, 31))
     target = VersionedFolder(spark, work_folder(spark, "expense-model"))
-    model = expense_model.train(campaigns.where(f"date_debut < {literal(new_year)}"), target)
-    return expense_model.score(campaigns.where(within("date_debut", new_year, year_end)), model)
+    model = expense_model.train(campaigns(date_debut=past), target)
+    return expense_model.score(campaigns(date_debut=this_year), model)
 
 
 def fisher_catch_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from creelhouse.functions.sql import literal, literals
 
@@ -19,14 +20,30 @@ SEASONS = ("Été", "Automne", "Hiver", "Printemps")
 UNKNOWN_PERIOD = "Inconnu"
 
 
-def within(day: str, first: date, last: date) -> str:
-    """Whether ``day`` lies from ``first`` to ``last``, both included."""
-    return f"({day} >= {literal(first)} AND {day} <= {literal(last)})"
+class Period(NamedTuple):
+    """The days of the calendar from ``first`` to ``last``, both included."""
+
+    first: date = FIRST_DAY
+    last: date = LAST_DAY
+
+    def holds(self, day: str) -> str:
+        first, last = map(literal, self._clipped())
+        return f"({day} >= {first} AND {day} <= {last})"
+
+    def holds_key(self, key: str) -> str:
+        first, last = (date_key(literal(day)) for day in self._clipped())
+        return f"({key} >= {first} AND {key} <= {last})"
+
+    def _clipped(self) -> tuple[date, date]:
+        return max(self.first, FIRST_DAY), min(self.last, LAST_DAY)
+
+
+CALENDAR = Period()
 
 
 def calendar_date(day: str) -> str:
     """``day`` if the calendar holds it, else null."""
-    return f"IF({within(day, FIRST_DAY, LAST_DAY)}, {day}, NULL)"
+    return f"IF({CALENDAR.holds(day)}, {day}, NULL)"
 
 
 def date_key(day: str) -> str:
@@ -41,7 +58,7 @@ def date_of_key(key: str) -> str:
 
 
 def days_between(start: str, end: str) -> str:
-    """Days from ``start`` to ``end``; null if one is missing or they are the wrong way round."""
+    """Days from ``start`` to ``end``; null if one is missing or the end comes first."""
     return f"IF({end} >= {start}, datediff({end}, {start}), NULL)"
 
 

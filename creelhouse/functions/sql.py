@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type Value = str | int | float | bool | date | None
+Value = str | int | float | bool | date | None
 
 
 def literal(value: Value) -> str:

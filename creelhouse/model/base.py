@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from creelhouse.functions.dates import Period
 from creelhouse.functions.sql import exprs
 from creelhouse.functions.text import or_label
 from creelhouse.operators.lookup import lookup
@@ -65,8 +66,12 @@ class Model(ABC):
         """One row per vessel and engine; ``rang`` orders them as the vessel lists them."""
 
     @abstractmethod
-    def campaigns(self, *columns: str) -> DataFrame:
-        """One row per campaign. Dates outside the calendar are null."""
+    def campaigns(self, *columns: str, **periods: Period) -> DataFrame:
+        """One row per campaign. Dates outside the calendar are null.
+
+        ``periods`` restrict ``date_debut`` or ``date_fin``. Unlike a filter on those cleaned
+        columns, they are applied to the stored ones, so Parquet can skip data.
+        """
 
     @abstractmethod
     def fee_lines(self, *columns: str) -> DataFrame:
@@ -95,9 +100,9 @@ class Model(ABC):
     def card_captains(self) -> DataFrame:
         return self.cards("carte_id", "capitaine_id")
 
-    def captained_campaigns(self, *columns: str) -> DataFrame:
+    def captained_campaigns(self, *columns: str, **periods: Period) -> DataFrame:
         """``campaigns`` with the ``capitaine_id`` of their card."""
-        campaigns = self.campaigns("carte_id", *columns)
+        campaigns = self.campaigns("carte_id", *columns, **periods)
         return lookup(campaigns, self.card_captains(), "carte_id").drop("carte_id")
 
     @staticmethod

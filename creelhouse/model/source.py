@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creelhouse.functions.dates import Period
 from creelhouse.functions.lists import distinct_values
 from creelhouse.functions.numbers import sum_across
 from creelhouse.model.base import Model
 from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, fee_amount, unpivot_fees
+from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
@@ -50,8 +52,11 @@ class SourceModel(Model):
     def engines(self) -> DataFrame:
         return conform.engines(ENGINES.rows(self.register[VESSELS])).once()
 
-    def campaigns(self, *columns: str) -> DataFrame:
-        return conform.campaigns(self.register[CAMPAIGNS]).once(*columns)
+    def campaigns(self, *columns: str, **periods: Period) -> DataFrame:
+        source = self.register[CAMPAIGNS]
+        for name, period in periods.items():
+            source = source.where(period.holds(f"campagne_{name}"))
+        return conform.campaigns(source).once(*columns)
 
     def fee_amounts(self, *columns: str) -> DataFrame:
         return conform.campaigns(self.register[CAMPAIGNS], *FEE_AMOUNTS).once(*columns, *FEE_TYPES)

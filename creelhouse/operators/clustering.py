@@ -56,10 +56,14 @@ def k_means(
         centres = _centres(points, clusters, scratch)
         scored, found = _score(points, centres, scratch)
         empty = [number for number, size in enumerate(centres.sizes, 1) if not size]
-        if empty and found["farthest"] and found["farthest"]["steps"] > 0:
-            moved = f"IF(vector = {found['farthest']['vector']}L, {empty[0]}, cluster)"
-        elif found["unsettled"] > (0 if empty else tolerance * sum(centres.sizes)):
+        farthest = found["farthest"]
+        can_fill = bool(empty and farthest and farthest.steps > 0)
+        # With too few distinct vectors, all equal ones must end in the same cluster.
+        allowed = 0 if empty and not can_fill else tolerance * sum(centres.sizes)
+        if found["unsettled"] > allowed:
             moved = "nearest"
+        elif can_fill:
+            moved = f"IF(vector = {farthest.vector}L, {empty[0]}, cluster)"
         else:
             break
         points = scored.selectExpr(*described, "feature", "value", f"{moved} AS cluster", "leads")

@@ -68,7 +68,7 @@ def _local_roots(links: DataFrame) -> DataFrame:
     """Per partition: every ``node``, the lowest-ranked ``root`` it reaches there, and its rank."""
 
     # Nested, so that it travels by value and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
         if not received:
             return
@@ -89,4 +89,4 @@ def _local_roots(links: DataFrame) -> DataFrame:
         )
 
     node_type = dict(links.dtypes)["one"]
-    return links.mapInArrow(contract, f"node {node_type}, root {node_type}, rank BIGINT")
+    return links.mapInArrow(merge, f"node {node_type}, root {node_type}, rank BIGINT")

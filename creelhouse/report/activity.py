@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creelhouse.functions.bands import Bands
+from creelhouse.functions.dates import CALENDAR, Period
 from creelhouse.functions.numbers import total
 from creelhouse.functions.sql import exprs, literal
 from creelhouse.model.base import Model
@@ -22,10 +23,6 @@ DURATION_BANDS = Bands(
 SPREADSHEET = "campagnes_actives.csv"
 
 
-def _at_sea(day: date) -> str:
-    return f"date_debut <= {literal(day)} AND date_fin >= {literal(day)}"
-
-
 def key_figures(model: Model, as_of: date) -> DataFrame:
     """Durations, anomalies in the dates, and campaigns at sea or left open."""
     figures = {
@@ -34,7 +31,7 @@ def key_figures(model: Model, as_of: date) -> DataFrame:
         "median_duration": 0.5,
         "missing_date": "count_if(date_debut IS NULL OR date_fin IS NULL)",
         "end_before_start": "count_if(date_fin < date_debut)",
-        "active_campaigns": f"count_if({_at_sea(as_of)})",
+        "active_campaigns": f"count_if({literal(as_of)} BETWEEN date_debut AND date_fin)",
         "open_without_end": f"count_if(date_debut <= {literal(as_of)} AND date_fin IS NULL)",
     }
     campaigns = model.campaigns("date_debut", "date_fin", "duree_jours")
@@ -43,8 +40,7 @@ def key_figures(model: Model, as_of: date) -> DataFrame:
 
 def by_month(model: Model) -> DataFrame:
     return (
-        model.campaigns("date_debut")
-        .where("date_debut IS NOT NULL")
+        model.campaigns("date_debut", date_debut=CALENDAR)
         .groupBy(*exprs("trunc(date_debut, 'MM') AS month_start"))
         .agg(*exprs("count(*) AS campaigns"))
     )
@@ -77,9 +73,13 @@ def active_campaigns(model: Model, as_of: date) -> DataFrame:
     columns = ("date_debut", "date_fin", "duree_jours")
     effort = ("jours_mer", "jours_peche")
     campaigns = model.captained_campaigns(
-        "campagne_id", *columns, *(f"campagne_{name}" for name in effort)
+        "campagne_id",
+        *columns,
+        *(f"campagne_{name}" for name in effort),
+        date_debut=Period(last=as_of),
+        date_fin=Period(first=as_of),
     )
-    return campaigns.where(_at_sea(as_of)).selectExpr(
+    return campaigns.selectExpr(
         "campagne_id", "capitaine_id", *columns, *(f"campagne_{name} AS {name}" for name in effort)
     )
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from creelhouse.functions.bands import Bands
-from creelhouse.functions.dates import a_year_before, within
+from creelhouse.functions.dates import CALENDAR, Period, a_year_before
 from creelhouse.functions.numbers import percent, total, variation
 from creelhouse.functions.sql import as_rows, exprs, literal
 from creelhouse.marts.controls import AMOUNTS, HAS_PROFIT_GAP
@@ -25,13 +25,13 @@ _ACCOUNTS = tuple(f"sum({name}) AS {name.removeprefix('campagne_')}" for name in
 
 
 def finance_by_year(model: Model) -> DataFrame:
-    dated = model.campaigns("annee", *AMOUNTS).where("annee IS NOT NULL")
+    dated = model.campaigns("annee", *AMOUNTS, date_debut=CALENDAR)
     return dated.groupBy("annee").agg(*exprs(*_ACCOUNTS))
 
 
 def profit_by_fisher_year(model: Model) -> DataFrame:
     """Campaigns without a captain share a row per year, so that a year's rows add up."""
-    dated = model.captained_campaigns("annee", *AMOUNTS).where("annee IS NOT NULL")
+    dated = model.captained_campaigns("annee", *AMOUNTS, date_debut=CALENDAR)
     return dated.groupBy("annee", "capitaine_id").agg(*exprs(*_ACCOUNTS))
 
 
@@ -42,7 +42,7 @@ def _fisher_profits(campaigns: DataFrame) -> DataFrame:
 
 def fisher_profit_summary(model: Model) -> DataFrame:
     """Each year's spread of profit per fisher, which shows no individual."""
-    dated = model.captained_campaigns("annee", "campagne_benefice").where("annee IS NOT NULL")
+    dated = model.captained_campaigns("annee", "campagne_benefice", date_debut=CALENDAR)
     figures = {
         "fishers": "count(capitaine_id)",
         "mean_profit": "avg(profit)",
@@ -73,11 +73,11 @@ def campaign_profit_bands(model: Model) -> DataFrame:
 def year_to_date(model: Model, as_of: date) -> DataFrame:
     """1 January to ``as_of`` against the same part of the year before, rather than all of it."""
     ends = (as_of, a_year_before(as_of))
-    campaigns = model.captained_campaigns(
-        "annee", "date_debut", "campagne_jours_mer", "campagne_jours_peche", *AMOUNTS
-    )
-    in_periods = " OR ".join(within("date_debut", date(end.year, 1, 1), end) for end in ends)
-    periods = _yearly_measures(campaigns.where(in_periods))
+    current, previous = (Period(date(end.year, 1, 1), end) for end in ends)
+    columns = ("annee", "date_debut", "campagne_jours_mer", "campagne_jours_peche", *AMOUNTS)
+    campaigns = model.captained_campaigns(*columns, date_debut=Period(previous.first, as_of))
+    compared = campaigns.where(f"{current.holds('date_debut')} OR {previous.holds('date_debut')}")
+    periods = _yearly_measures(compared)
 
     def value(measure: str, end: date) -> str:
         found = f"double(max(IF(annee = {end.year}, {measure}, NULL)))"

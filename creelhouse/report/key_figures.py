@@ -72,7 +72,7 @@ def _engines(name: str, label: str) -> Figure:
 def _figures(year: int) -> dict[str, list[Figure]]:
     """The key figures of a report in ``year``, by the table that holds them."""
     named_communes = f"count_if(commune != {literal(NO_COMMUNE)})"
-    weight_this_year = _cell("mean_weight", f"annee = {year}")
+    this_year = _cell("mean_weight", f"annee = {year}")
     return {
         "kpi_fishers": [
             _compared("3.1.1", "active_fishers", "Pêcheurs actifs"),
@@ -120,7 +120,7 @@ def _figures(year: int) -> dict[str, list[Figure]]:
             Figure("3.4.4", "open_without_end", "Campagnes sans date de fin"),
         ],
         "captures_per_campaign": [
-            Figure("3.4.3", "campaign_weight", f"Poids par campagne {year}", value=weight_this_year),
+            Figure("3.4.3", "campaign_weight", f"Poids par campagne {year}", value=this_year),
         ],
         "year_to_date_comparison": [
             _to_date("3.4.1", "campaigns", "Campagnes"),

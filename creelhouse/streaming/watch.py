@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date
+from time import sleep
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +29,10 @@ log = logging.getLogger(__name__)
 
 INTERVAL_SECONDS = 30
 
+Data = TypeVar("Data")
 
-class Watcher[Data](ABC):
+
+class Watcher(ABC, Generic[Data]):
     """Compares the data's fingerprint and the date with those that the last report was made for.
 
     Both are stored with the report, so a restarted watcher carries on where the last one stopped.
@@ -67,10 +71,11 @@ class Watcher[Data](ABC):
 
     def watch(self, interval: float = INTERVAL_SECONDS, checks: int | None = None) -> None:
         """Look every ``interval`` seconds: ``checks`` times, or until interrupted."""
-        for number in itertools.islice(itertools.count(), checks):
-            if number:
-                time.sleep(interval)
-            self.check()
+        with suppress(KeyboardInterrupt):
+            for number in itertools.islice(itertools.count(), checks):
+                if number:
+                    sleep(interval)
+                self.check()
 
 
 class SiteWatcher(Watcher[MartModel]):

@@ -40,7 +40,7 @@ def _dates(*days: str) -> list[date]:
     return [date.fromisoformat(day) for day in days]
 
 
-_TEXTS = ["", " ", "a", "A", "é", "é", "～", "🐟", "Inconnu", "Inconnue", "Non renseigné"]
+_TEXTS = ["", " ", "a", "A", "é", "e\u0301", "～", "🐟", "Inconnu", "Inconnue", "Non renseigné"]
 _TEXTS += ["🐟" * size + end for size in (60, 200, 400) for end in "xy"]
 _TEXTS += ['{"a": 1}', "[1]", "[no", 'say "hi";\r\nthere\\', "<b>&", " 900 kg ", "1000 kg"]
 _DAYS = _dates(
@@ -67,14 +67,14 @@ _BY_NAME = {
     "_carte_id": [*_ids(CARDS)[:80], "lost", "gone"] + _ids(CARDS)[2:3] * 30,
     "_campagne_id": [*_ids(CAMPAIGNS)[:150], "lost", "gone"] + _ids(CAMPAIGNS)[2:3] * 60,
     "_commune": ["", "  ", "Thio", " Thio ", "THIO", "\tThio", "Non renseignée", "🐟" * 101],
-    "_sexe": ["", "Féminin", " f", "Inconnu", "F", None, None],
+    "_sexe": ["", "Féminin", "\u00a0f", "Inconnu", "F", None, None],
     "_naissance": _dates("1800-01-01", "1899-12-31", "1966-12-31", "1981-01-01", "1997-01-01")
     * 3
     + _dates("2026-06-30", "2026-07-01", "2031-01-01"),
-    "carte_annee": ["2026", " 2026\n", " 2025"] * 5
+    "carte_annee": ["2026", "\u00a02026\n", " 2025"] * 5
     + ["2024", "2027", "02026", "0", "", "2025/2026", "+2023", "٢٠٢٦", "9" * 30],
     "_statut": [None] * 8 + ["", "Retirée"],
-    "carte_type": ["Côtière", "CÃ´tiÃ¨re", "Ctire", "C\nti\nre", "Cotiere\n", "Haut", "Harire", "x"],
+    "carte_type": ["Côtière", "CÃ´tiÃ¨re", "Ctire", "C\nti\nre", "Cotiere\n", "Haut", "Harire"],
     "_construction": ["1949", "1950", " +1996 ", "1997", "2026", "2027", "-5", "", "12.5", "1e3"]
     + ["2000\n", "\t2000", "٢٠٠٠", "2147483648", "0000000000002001"],
     "_recette": _MONEY,
@@ -88,15 +88,15 @@ _BY_NAME = {
     "id": [f"engine{number}" for number in range(5)],
 }
 
-_WRONG_VALUES = [None, True, 7, 2.5, "", "12", "-2.5", "1e3", "+1", "1.", "12\n", " 1", "١", "[]"]
-_WRONG_VALUES += ["2026-02-30", "2026-1-5", "2026-01-05\n", "2026-01-05T00:00", "2026-01-05"]
-_WRONG_VALUES += [{}, {"a": 1}, [], [None], [{}, {}], [{}, "x"], [[]]]
-_BAD_BODIES = [None, "", "<html>", '{"data": [', "[]", "null", '"x"', '{"data": {}}', "{'data': []}"]
-_BAD_BODIES += ['{"data": []} x', '{"data": []}}', '{"Data": []}', '{"data": "[]"}']
+WRONG_VALUES = [None, True, 7, 2.5, "", "12", "-2.5", "1e3", "+1", "1.", "12\n", " 1", "١", "[]"]
+WRONG_VALUES += ["2026-02-30", "2026-1-5", "2026-01-05\n", "2026-01-05T00:00", "2026-01-05"]
+WRONG_VALUES += [{}, {"a": 1}, [], [None], [{}, {}], [{}, "x"], [[]]]
+_BAD_BODIES = [None, "", "<html>", '{"data": [', "[]", "null", '"x"', '{"data": {}}']
+_BAD_BODIES += ['{"data": []} x', '{"data": []}}', '{"Data": []}', '{"data": "[]"}', "{'data': []}"]
 _BAD_BODIES += ['{"data": [], "hasNextPage": "true"}', '{"data": [], "hasNextPage": 1}']
 _BAD_BODIES += [f'{{"paramsNextPageQuery": {{"apiKey": "{MADE_UP_KEY}"}}, "data": [']
-_BAD_CURSORS = [{}, "next", [1], {"apiKey": MADE_UP_KEY}, {"at": 1, "of": "x"}, {"at": "1", "of": "x"}]
-_BAD_CURSORS += [{"APIKEY": None, "～": [1], "🐟": {}}]
+_BAD_CURSORS = [{}, "next", [1], {"apiKey": MADE_UP_KEY}, {"at": 1, "of": "x"}]
+_BAD_CURSORS += [{"at": "1", "of": "x"}, {"APIKEY": None, "～": [1], "🐟": {}}]
 
 
 class _Maker:
@@ -106,11 +106,14 @@ class _Maker:
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
+    def or_null(self, value: Any) -> Any:
+        return None if self.chance(0.12) else value
+
     def values(self, columns: Mapping[str, str]) -> dict[str, Any]:
         def value(name: str, kind: str) -> Any:
             named = (pool for ending, pool in _BY_NAME.items() if name.endswith(ending))
             pool = next(named, None) or _BY_TYPE[kind]
-            return None if self.chance(0.15) else self.random.choice(pool)
+            return self.or_null(self.random.choice(pool))
 
         return {name: value(name, kind) for name, kind in columns.items()}
 
@@ -118,8 +121,8 @@ class _Maker:
         record = self.values(dataset.flat) | {dataset.id: record_id}
         if dataset.nested:
             size = self.random.choice([0, 1, 1, 1, 1, 2] if dataset is CAMPAIGNS else range(5))
-            items = [None if self.chance(0.1) else self.values(dataset.element) for _ in range(size)]
-            record[dataset.nested] = None if self.chance(0.1) else items
+            items = [self.or_null(self.values(dataset.element)) for _ in range(size)]
+            record[dataset.nested] = self.or_null(items)
         return record
 
     def with_copies(self, rows: list[Row]) -> list[Row]:
@@ -127,10 +130,10 @@ class _Maker:
         return self.random.sample(rows, len(rows))
 
     def variant_of(self, dataset: Dataset, record: Row) -> dict[str, Any]:
-        """The record again, with a new hash, its empty list in another form, and perhaps a change."""
-        changed = ["row_hash", *self.random.sample(list(dataset.columns), self.random.randint(0, 1))]
+        """The record again, with a new hash, another form of empty list and perhaps a change."""
+        changed = self.random.sample(list(dataset.columns), self.random.randint(0, 1))
         other = self.record(dataset, record[dataset.id])
-        again = {**record, **{name: other[name] for name in changed}}
+        again = {**record, **{name: other[name] for name in ["row_hash", *changed]}}
         return again | {dataset.nested: again[dataset.nested] or self.random.choice([None, []])}
 
     def deliveries(self, campaigns: list[Row]) -> list[Row]:
@@ -156,11 +159,11 @@ class _Maker:
 
     def raw_record(self, dataset: Dataset) -> Any:
         if self.chance(0.05):
-            return self.random.choice(_WRONG_VALUES)
+            return self.random.choice(WRONG_VALUES)
         record = self.record(dataset, self.random.choice(_ids(dataset)[:40]))
         for name in [*record, dataset.id.upper(), "extra.field"]:
             if self.chance(0.08):
-                record[name] = self.random.choice(_WRONG_VALUES)
+                record[name] = self.random.choice(WRONG_VALUES)
             elif self.chance(0.04):
                 record.pop(name, None)
         return json.loads(json.dumps(record, default=str))
@@ -212,4 +215,5 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
     # One fee type is not listed, and one that is listed never occurs.
     listed = {**dict(list(FEE_TYPES.items())[1:]), "unused": "Jamais vu"}
     fee_types = [{"frais_id": name, "libelle": label} for name, label in listed.items()]
-    return {name: make.with_copies(rows) for name, rows in tables.items()} | {"fee_types": fee_types}
+    repeated = {name: make.with_copies(rows) for name, rows in tables.items()}
+    return repeated | {"fee_types": fee_types}

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from creelhouse.sources import schemas
 
-type Row = Mapping[str, Any]
+Row = Mapping[str, Any]
 
 TABLES = {
     "vessels": (schemas.VESSELS.name, schemas.VESSELS.columns),
