@@ -23,6 +23,17 @@ from creelhouse.parallel import concurrently
 from creelhouse.storage.files import Location
 
 MANIFEST = "_manifest.json"
+APPENDS_PER_MERGE = 16
+
+
+def _folders_after(writes: int) -> int:
+    """How many folders an appended table may take, so that a long stream stays quick to read.
+
+    Every 16th append takes in the 15 before it, every 256th the 15 such merges before it, and so
+    on. What remains is the digit sum of ``writes`` in base 16.
+    """
+    merges, loose = divmod(writes, APPENDS_PER_MERGE)
+    return loose + (_folders_after(merges) if merges else 0)
 
 
 @dataclass(frozen=True)
@@ -30,6 +41,7 @@ class TableEntry:
     """How to read a table. ``versions`` hold its files; there are several after appends."""
 
     versions: list[str]
+    writes: int
     schema: dict[str, Any]
     file_format: str
 
@@ -54,16 +66,19 @@ class Version:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            entry = self.tables[table]
-            self._opened[table] = self.spark.read.load(
-                self._paths(table),
-                format=entry.file_format,
-                schema=StructType.fromJson(entry.schema),
-                # Lets appended versions each bring their own partition folders.
-                ignoreInvalidPartitionPaths=True,
-            )
+            self._opened[table] = self.read(table, self.tables[table].versions)
         return self._opened[table]
 
+    def read(self, table: str, versions: Sequence[str]) -> DataFrame:
+        """The rows of a table that lie in the folders of these versions."""
+        return self.spark.read.load(
+            self._paths(table, versions),
+            format=self.tables[table].file_format,
+            schema=StructType.fromJson(self.tables[table].schema),
+            # Lets appended versions each bring their own partition folders.
+            ignoreInvalidPartitionPaths=True,
+        )
+
     def require(self, *tables: str) -> Version:
         """This version, after checking that these tables are listed and still on disk."""
         missing = [table for table in tables if not self._is_stored(table)]
@@ -72,12 +87,11 @@ class Version:
         return self
 
     def _is_stored(self, table: str) -> bool:
-        return table in self.tables and all(
-            Location(self.spark, path).exists() for path in self._paths(table)
-        )
+        paths = self._paths(table, self.tables[table].versions) if table in self.tables else []
+        return bool(paths) and all(Location(self.spark, path).exists() for path in paths)
 
-    def _paths(self, table: str) -> list[str]:
-        return [f"{self.folder.path}/{name}/{table}" for name in self.tables[table].versions]
+    def _paths(self, table: str, versions: Sequence[str]) -> list[str]:
+        return [f"{self.folder.path}/{name}/{table}" for name in versions]
 
 
 class Draft(Version):
@@ -98,12 +112,19 @@ class Draft(Version):
         file_format: str = "parquet",
     ) -> None:
         """Store ``rows`` as ``table``; with ``append``, on top of the previous version's rows."""
+        kept, writes = [], 1
+        if append and self.previous:
+            earlier = self.previous.tables[table]
+            writes = earlier.writes + 1
+            kept = earlier.versions[: _folders_after(writes) - 1]
+            if merged := earlier.versions[len(kept) :]:
+                rows = rows.unionByName(self.previous.read(table, merged))
         writer = rows.write.format(file_format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/{table}")
-        earlier = self.previous.tables[table].versions if append and self.previous else []
-        self.tables[table] = TableEntry([*earlier, self.name], rows.schema.jsonValue(), file_format)
+        schema = rows.schema.jsonValue()
+        self.tables[table] = TableEntry([*kept, self.name], writes, schema, file_format)
         self.folder.on_table(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:

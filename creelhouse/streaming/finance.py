@@ -49,15 +49,11 @@ def yearly_finance(published: Version) -> DataFrame:
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    draft.write("batch", batch)
-    known = draft.previous["versions"].join(draft["batch"], "campagne_id", "left_semi")
-    draft.write(
-        "changes",
-        union_all([known.selectExpr("*", "true AS known"), draft["batch"]])
-        .groupBy("campagne_id")
-        .agg(*exprs(f"max({_VERSION}) AS new", f"max(IF(known, {_VERSION}, NULL)) AS old"))
-        .where("NOT new <=> old"),
-    )
+    draft.write("offered", _newest(batch, "new"))
+    offered, ledger = draft["offered"], draft.previous["versions"]
+    counted = _newest(ledger.join(offered, "campagne_id", "left_semi"), "old")
+    newer = offered.join(counted, "campagne_id", "left").where("old IS NULL OR new > old")
+    draft.write("changes", newer)
     changes = draft["changes"]
     draft.write("versions", changes.selectExpr("campagne_id", "new.*"), append=True)
     signed = (
@@ -68,6 +64,10 @@ def _apply(batch: DataFrame, draft: Draft) -> None:
     draft.write("totals", _add_up(union_all([draft.previous["totals"], _entries(signed)])))
 
 
+def _newest(versions: DataFrame, name: str) -> DataFrame:
+    return versions.groupBy("campagne_id").agg(*exprs(f"max({_VERSION}) AS {name}"))
+
+
 def _entries(signed: DataFrame) -> DataFrame:
     """What versions add to the totals. Counting the given amounts tells a null sum from zero."""
     return signed.selectExpr(

@@ -32,7 +32,8 @@ def follow_zone_weights(
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         draft.write("batch", _add_up(batch, "campagne_id"))
-        entries = lookup(draft["batch"], starts, "campagne_id").selectExpr(
+        concerned = starts.join(draft["batch"], "campagne_id", "left_semi")
+        entries = lookup(draft["batch"], concerned, "campagne_id").selectExpr(
             "zone_peche_id", "trunc(date_debut, 'MM') AS month_start", "captures", "weight"
         )
         if draft.previous is not None:

@@ -66,7 +66,7 @@ _BY_NAME = {
     "_navire_id": [*_ids(VESSELS), "lost", "gone"],
     "_carte_id": [*_ids(CARDS)[:80], "lost", "gone"] + _ids(CARDS)[2:3] * 30,
     "_campagne_id": [*_ids(CAMPAIGNS)[:150], "lost", "gone"] + _ids(CAMPAIGNS)[2:3] * 60,
-    "_commune": ["", "  ", "Thio", " Thio ", "THIO", "\tThio", "Non renseignée", "🐟" * 101],
+    "_commune": ["", "  ", "Anse", " Anse ", "ANSE", "\tAnse", "Non renseignée", "🐟" * 101],
     "_sexe": ["", "Féminin", "\u00a0f", "Inconnu", "F", None, None],
     "_naissance": _dates("1800-01-01", "1899-12-31", "1966-12-31", "1981-01-01", "1997-01-01")
     * 3

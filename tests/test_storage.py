@@ -7,6 +7,7 @@ import pytest
 
 from creelhouse.errors import MissingInput
 from creelhouse.session import shared_folder, work_folder
+from creelhouse.storage import versions
 from creelhouse.storage.scratch import Scratch
 from tests.support.failures import Interrupted, files_under
 
@@ -51,6 +52,14 @@ def test_replaced_versions_are_listed_but_kept_and_appended_ones_stay_in_use(tar
     assert target.version(first.name)["numbers"].count() == 1
 
 
+def test_many_appends_are_merged_into_few_folders(target, monkeypatch):
+    monkeypatch.setattr(versions, "APPENDS_PER_MERGE", 3)
+    published = [publish(target, rows, append=True) for rows in range(1, 11)]
+    folders = [len(version.tables["numbers"].versions) for version in published]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert target.require()["numbers"].count() == sum(range(1, 11))
+
+
 def test_missing_tables_are_named(target):
     with pytest.raises(MissingInput, match="nothing is published"):
         target.require()

@@ -21,17 +21,17 @@ def rows(columns: str, *values: tuple) -> list[dict]:
 CARDS = rows(
     """carte_id capitaine_id patron_pecheur_id carte_annee carte_autorisation_statut
     carte_date_delivrance capitaine_commune capitaine_date_naissance capitaine_sexe""",
-    ("own boat", "P1", "P1", "2026", None, "2026-01-10", "Nouméa", "1980-12-31", "Masculin"),
-    ("employed", "P1", "P9", "2026", None, "2026-02-01", "Thio"),
-    ("sold", "P2", "P2", "2026", "Vente", "2026-01-01", "Thio"),
-    ("not yet issued", "P3", "P3", "2026", None, "2026-08-01", "Thio"),
-    ("last year", "P4", "P4", "2025", None, "2025-01-01", "Thio"),
-    ("no captain", None, None, "2026", None, "2026-01-01", "Thio"),
-    ("undated", "P5", "P5", "2026", None, None, "Thio"),
+    ("own boat", "P1", "P1", "2026", None, "2026-01-10", "Baie", "1980-12-31", "Masculin"),
+    ("employed", "P1", "P9", "2026", None, "2026-02-01", "Anse"),
+    ("sold", "P2", "P2", "2026", "Vente", "2026-01-01", "Anse"),
+    ("not yet issued", "P3", "P3", "2026", None, "2026-08-01", "Anse"),
+    ("last year", "P4", "P4", "2025", None, "2025-01-01", "Anse"),
+    ("no captain", None, None, "2026", None, "2026-01-01", "Anse"),
+    ("undated", "P5", "P5", "2026", None, None, "Anse"),
     ("newcomer", "P6", None, "2026", None, "2026-03-01"),
-    ("earlier year", "P1", "P1", "2024", None, "2024-01-01", "Nouméa"),
-    ("earlier, sold", "P1", "P1", "2023", "Vente", "2023-01-01", "Nouméa"),
-    ("next year", "P1", "P1", "2027", None, "2027-01-01", "Nouméa"),
+    ("earlier year", "P1", "P1", "2024", None, "2024-01-01", "Baie"),
+    ("earlier, sold", "P1", "P1", "2023", "Vente", "2023-01-01", "Baie"),
+    ("next year", "P1", "P1", "2027", None, "2027-01-01", "Baie"),
 )
 VESSELS = rows(
     "navire_id navire_annee_construction moteurs",
