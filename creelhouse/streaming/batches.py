@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from creelhouse.sources.schemas import ddl
 from creelhouse.storage.versions import Draft, VersionedFolder
 
+_SALTS = 1024
+
 
 def read_inbox(
     spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int = 1000
@@ -19,6 +21,16 @@ def read_inbox(
     return reader.parquet(path)
 
 
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, however late its copies come; so there is no watermark and state only grows.
+
+    Streams do not combine rows ahead of a shuffle. A first step, salted with the input partition,
+    therefore spreads a much-copied record over many tasks and lets through one copy from each.
+    """
+    salted = stream.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
 def publish_batches(
     stream: DataFrame,
     target: VersionedFolder,

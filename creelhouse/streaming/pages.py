@@ -11,7 +11,7 @@ from creelhouse.ingest.pages import judge_pages
 from creelhouse.operators.lookup import lookup
 from creelhouse.sources.schemas import CHAIN, PAGE
 from creelhouse.storage.versions import Draft, Version, VersionedFolder
-from creelhouse.streaming.batches import publish_batches
+from creelhouse.streaming.batches import first_sightings, publish_batches
 
 
 def land_pages(
@@ -19,11 +19,10 @@ def land_pages(
 ) -> StreamingQuery:
     """Append every new page to ``pages``, and either to ``records`` or to ``quarantine``.
 
-    No page is too late, so the keys of all pages seen are kept in state, without a watermark.
     Bodies are stored nowhere: a broken one cannot be cleaned of the secret key with certainty.
     """
     as_text = without_secret("to_json(r)")
-    outlines = judge_pages(pages.dropDuplicates(list(PAGE))).selectExpr(
+    outlines = judge_pages(first_sightings(pages, PAGE)).selectExpr(
         *PAGE,
         "fetched_at",
         "http_status",

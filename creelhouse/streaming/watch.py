@@ -22,7 +22,7 @@ from creelhouse.report.build import build_report
 from creelhouse.report.fingerprint import count_fingerprint, published_fingerprint
 from creelhouse.sources.schemas import CAMPAIGNS
 from creelhouse.storage.versions import Draft, VersionedFolder
-from creelhouse.streaming.batches import publish_batches
+from creelhouse.streaming.batches import first_sightings, publish_batches
 from creelhouse.warehouse import conform
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ class CampaignWatcher(Watcher[DataFrame]):
         super().__init__(VersionedFolder(spark, f"{root}/report"), clock)
         self.store = VersionedFolder(spark, f"{root}/campaigns")
         cleaned = conform.campaigns(Records(arriving, (CAMPAIGNS.id,))).frame
-        self._new_campaigns = cleaned.dropDuplicates([CAMPAIGNS.id])
+        self._new_campaigns = first_sightings(cleaned, [CAMPAIGNS.id])
         self._captains = model.card_captains()
 
     def _read(self) -> DataFrame:

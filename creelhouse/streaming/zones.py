@@ -13,7 +13,7 @@ from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
 from creelhouse.sources.schemas import CAPTURES
 from creelhouse.storage.versions import Draft, VersionedFolder
-from creelhouse.streaming.batches import publish_batches
+from creelhouse.streaming.batches import first_sightings, publish_batches
 
 
 def follow_zone_weights(
@@ -21,10 +21,9 @@ def follow_zone_weights(
 ) -> StreamingQuery:
     """Publish ``totals`` by zone and month after each batch; ``model`` dates the campaigns.
 
-    No capture is too late, so the id of every located one is kept in state. A batch is totalled
-    by campaign before it is dated, which keeps a bulk campaign out of the join.
+    A batch is totalled by campaign before it is dated, which keeps a bulk campaign out of the join.
     """
-    located = captures.where(f"size({CAPTURES.nested}) > 0").dropDuplicates([CAPTURES.id])
+    located = first_sightings(captures.where(f"size({CAPTURES.nested}) > 0"), [CAPTURES.id])
     shares = zone_links(Records(located, (CAPTURES.id,), has_copies=False)).frame.selectExpr(
         "campagne_id", "zone_peche_id", "1L AS captures", f"{CATCH['weight']} / nb_zones AS weight"
     )

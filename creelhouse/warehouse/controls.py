@@ -20,12 +20,12 @@ FACTOR_TOLERANCE = 1e-6
 
 def unknown_member_share(model: Model) -> DataFrame:
     """Facts on an unknown member. A few are normal; many suggest that a join has broken."""
-    campaigns = model.with_cards(model.campaigns("carte_id", "annee"), model.card_captains())
-    captures = model.captures("categorie_code", *TECHNIQUE.natural)
+    per_card = model.campaigns("carte_id", "annee").groupBy("carte_id", "annee").count()
+    captures = model.captures("categorie_code", *TECHNIQUE.natural).selectExpr("*", "1 AS count")
     return union_all(
         [
             _shares(
-                campaigns,
+                model.with_cards(per_card, model.card_captains()),
                 campaign_card="carte_id IS NULL",
                 campaign_captain="capitaine_id IS NULL",
                 campaign_start="annee IS NULL",
@@ -39,12 +39,12 @@ def unknown_member_share(model: Model) -> DataFrame:
     )
 
 
-def _shares(facts: DataFrame, **conditions: str) -> DataFrame:
-    counts = facts.selectExpr(
-        "count(*) AS facts", *(f"count_if({test}) AS {name}" for name, test in conditions.items())
-    )
+def _shares(counted: DataFrame, **conditions: str) -> DataFrame:
+    """One control per condition, over rows that each stand for ``count`` facts."""
+    unknown = (f"{total(f'IF({test}, count, 0)')} AS {name}" for name, test in conditions.items())
+    totals = counted.selectExpr(f"{total('count')} AS facts", *unknown)
     rows = ((literal(name), name, "facts", percent(name, "facts")) for name in conditions)
-    return counts.selectExpr(as_rows(("control", "unknown_rows", "total", "unknown_pct"), rows))
+    return totals.selectExpr(as_rows(("control", "unknown_rows", "total", "unknown_pct"), rows))
 
 
 def card_revenue_gaps(cards: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creelhouse.functions.dates import date_key
+from creelhouse.functions.sql import literals
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
+from creelhouse.sources.schemas import FEE_TYPES
 from creelhouse.warehouse import conform
 from creelhouse.warehouse.conform import CAMPAIGN_MEASURES, CAPTURE_MEASURES, CARD_MEASURES
 from creelhouse.warehouse.dimensions import (
@@ -117,8 +119,13 @@ def fact_capture(
 
 
 def labelled_fees(fee_lines: DataFrame, fee_types: DataFrame) -> DataFrame:
-    """The lines of listed fee types, with the type's label as ``nature_frais``."""
-    return fee_lines.join(fee_types.selectExpr("frais_id", "libelle AS nature_frais"), "frais_id")
+    """The lines of listed fee types, with the type's label as ``nature_frais``.
+
+    Only the thirteen fields of a fee object can match, which bounds what is broadcast.
+    """
+    labels = fee_types.where(f"frais_id IN ({literals(FEE_TYPES)})")
+    labelled = fee_lines.join(F.broadcast(labels), "frais_id")
+    return labelled.withColumnRenamed("libelle", "nature_frais")
 
 
 def fact_fee(linked_lines: DataFrame, fee_types: DataFrame) -> DataFrame:

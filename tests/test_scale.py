@@ -60,7 +60,9 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, hot_
     ],
 )
 def test_joins_are_on_keys_and_no_growing_table_is_forced_to_broadcast(spark, sample, query):
-    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(query(spark, sample)))
+    plan = plan_of(query(spark, sample))
+    assert not re.search("NestedLoop|CartesianProduct|EvalPython", plan)
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"frais_id"}
 
 
 def test_an_indicator_reads_only_its_columns_and_filters_in_the_scan(spark, sample):
