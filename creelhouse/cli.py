@@ -59,12 +59,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        return args.run(SparkSession.getActiveSession() or open_session(), args) or 0
+        return args.run(SparkSession.getActiveSession() or _new_session(), args) or 0
     except Exception as error:
         log.error("%s failed: %s", args.command, error)
         return 1
 
 
+def _new_session() -> SparkSession:
+    """Spark warns of every unpartitioned window, though ours only span small, bounded totals."""
+    spark = open_session()
+    logging_setup = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    logging_setup.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
+    return spark
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creelhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -14,7 +14,6 @@ from creelhouse.operators.records import Records
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, FEE_TYPES, VESSELS, Dataset
 
 FEE_TABLE = "campagne_frais"
-SEVERAL_FEE_OBJECTS = f"array_size({CAMPAIGNS.nested}) > 1"
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,8 @@ def fee_lines(campaigns: Records) -> DataFrame:
 
 def ambiguous_fee_lists(campaigns: Records) -> DataFrame:
     """The campaigns that list several fee objects, with these lists."""
-    return campaigns.where(SEVERAL_FEE_OBJECTS).once(CAMPAIGNS.id, CAMPAIGNS.nested)
+    several = campaigns.where(f"array_size({CAMPAIGNS.nested}) > 1")
+    return several.once(CAMPAIGNS.id, CAMPAIGNS.nested)
 
 
 def ambiguous_fee_lines(campaigns: Records) -> DataFrame:

@@ -21,6 +21,8 @@ from creelhouse.operators.lookup import lookup
 from creelhouse.storage.scratch import Scratch
 
 LINKS_PER_TASK = 250_000
+# Even a small graph is split, so that a single task only ever sees a contracted remainder.
+FIRST_PASS_TASKS = 4
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -33,7 +35,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     merges: list[DataFrame] = []
     while True:
         graph, size = scratch.save_measuring(_oriented(graph, len(merges)), links="count(*)")
-        tasks = max(math.ceil(size["links"] / links_per_task), 1)
+        fewest = 1 if merges else FIRST_PASS_TASKS
+        tasks = max(math.ceil(size["links"] / links_per_task), fewest)
         # Ranges keep an ordinary node's links together, yet spread those of a hub over tasks.
         roots = scratch.save(_local_roots(graph.repartitionByRange(tasks, "one", "other")))
         if tasks == 1:

@@ -55,8 +55,9 @@ def demo_tables(
     revenue, expense = f"1000 * {draw('revenue', 300)}", f"1000 * (20 + 15 * {days})"
     fuel, zone = pick("Essence", "Gazole"), draw("zone", _ZONES)
     engine = f"struct(concat('E', id, '-', n), IF(n = 0, 'Principale', 'Secours'), NULL, {fuel})"
+    fishery = "('CRA', 'Crabe', NULL, '14 cm', NULL, NULL, NULL)"
     fees = ", ".join(f"100 * {draw(name, 5 * len(name))}" for name in FEE_TYPES)
-    return {
+    tables = {
         VESSELS: table(
             VESSELS,
             captains,
@@ -80,6 +81,7 @@ def demo_tables(
             carte_date_delivrance=new_year("id"),
             carte_autorisation_navire_id=f"'V' || {captain}",
             carte_autorisation_statut=f"IF({draw('status', 8)} = 0, 'Retirée', NULL)",
+            carte_pecherie_specifique_details=f"IF(id % 4 = 0, array({fishery}), NULL)",
         ),
         CAMPAIGNS: table(
             CAMPAIGNS,
@@ -117,3 +119,10 @@ def demo_tables(
             carroyage_superficie_nv_carroyage_km2="25",
         ),
     }
+    return tables | {CARDS: _with_revenue(tables[CARDS], tables[CAMPAIGNS])}
+
+
+def _with_revenue(cards: DataFrame, campaigns: DataFrame) -> DataFrame:
+    earned = campaigns.groupBy("campagne_carte_id").sum("campagne_recette")
+    totals = earned.toDF("carte_id", "carte_recette")
+    return cards.drop("carte_recette").join(totals, "carte_id", "left").selectExpr(*cards.columns)

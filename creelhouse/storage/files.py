@@ -16,8 +16,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def has_content(self) -> bool:
-        return self.exists() and self._system.getContentSummary(self._path).getLength() > 0
+    def count_files(self) -> int:
+        """One for a file; for a folder, its entries that Spark does not take for hidden."""
+        if self._system.getFileStatus(self._path).isFile():
+            return 1
+        return len(self._system.globStatus(self._new_path(self._path, "[^_.]*")))
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""

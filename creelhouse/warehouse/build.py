@@ -55,7 +55,10 @@ def _dim_vessel(ods: Ods) -> DataFrame:
 
 
 def _write_facts(built: Draft, ods: Ods) -> None:
-    """Cards, then campaigns, then what hangs on campaigns; the other tables fill the gaps."""
+    """Cards, then campaigns, then what hangs on campaigns; the other tables fill the gaps.
+
+    The large facts are sorted by date within their files, so that Parquet can skip other periods.
+    """
     zone_links = ods[ZONES.table].frame.selectExpr(
         "*", "int(count(*) OVER (PARTITION BY capture_id)) AS nb_zones"
     )
@@ -74,7 +77,9 @@ def _write_facts(built: Draft, ods: Ods) -> None:
     )
     built.write_all(
         {
-            "FAIT_CAMPAGNE": lambda: facts.fact_campaign(ods[CAMPAIGNS.name], built["FAIT_CARTE"]),
+            "FAIT_CAMPAGNE": lambda: facts.fact_campaign(
+                ods[CAMPAIGNS.name], built["FAIT_CARTE"]
+            ).sortWithinPartitions("temps_debut_key"),
             "PONT_CAPTURE_ZONE": lambda: facts.bridge_capture_zone(
                 zone_links, built["DIM_ZONE_PECHE"]
             ),
@@ -88,10 +93,10 @@ def _write_facts(built: Draft, ods: Ods) -> None:
         {
             "FAIT_CAPTURE": lambda: facts.fact_capture(
                 ods[CAPTURES.name], campaigns, built["DIM_ESPECE"], built["DIM_TECHNIQUE"]
-            ),
+            ).sortWithinPartitions("temps_key"),
             "FAIT_FRAIS": lambda: facts.fact_fee(
                 facts.inherit(ods[FEE_TABLE].frame, campaigns), ods[FEE_TYPE_TABLE].frame
-            ),
+            ).sortWithinPartitions("temps_key"),
         }
     )
 

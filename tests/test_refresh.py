@@ -100,6 +100,7 @@ def test_the_demo_builds_a_whole_site_from_a_consistent_register(spark, tmp_path
     demo = Site(spark, str(tmp_path))
     assert demo["ods"].require()["quarantine"].isEmpty()
     assert demo["ods"].require()["relation_statistics"].where("orphans > 0").isEmpty()
+    assert demo["warehouse"].require()["integrity_controls"].where("violations > 0").isEmpty()
     assert demo["marts"].require()["campaign_flaws"].first() == (200, 0, 0, 0)
     assert demo["report"].require()["key_figures"].where("value IS NULL").isEmpty()
 
