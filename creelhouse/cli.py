@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
             help=f"resume from the stored {stage}",
         )
     refresh.add_argument("--no-report", action="store_true", help="stop after the marts")
-    refresh.add_argument("--strict", action="store_true", help="fail the load on any violation")
+    refresh.add_argument("--strict", action="store_true", help="fail on any broken constraint")
     refresh.add_argument("--retention", type=int, default=ARCHIVES_KEPT, help="archives to keep")
     refresh.add_argument("--fee-types", help="a Parquet table that replaces the built-in labels")
 

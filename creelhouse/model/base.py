@@ -164,4 +164,4 @@ class Model(ABC):
         Captures are totalled before they meet campaigns, so the largest campaign is one row.
         """
         starts = self.campaigns("campagne_id", "date_debut")
-        return lookup(self.catch_by(("campagne_id",), *totals), starts, "campagne_id")
+        return self.catch_by(("campagne_id",), *totals).join(starts, "campagne_id", "left")

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
-    return Path(_temporary_folder().name).as_uri()
+    return f"file://{_temporary_folder().name}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

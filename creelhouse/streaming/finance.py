@@ -49,8 +49,7 @@ def yearly_finance(published: Version) -> DataFrame:
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    draft.write("offered", _newest(batch, "new"))
-    offered, ledger = draft["offered"], draft.previous["versions"]
+    offered, ledger = _newest(batch, "new"), draft.previous["versions"]
     counted = _newest(ledger.join(offered, "campagne_id", "left_semi"), "old")
     newer = offered.join(counted, "campagne_id", "left").where("old IS NULL OR new > old")
     draft.write("changes", newer)

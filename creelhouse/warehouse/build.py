@@ -10,24 +10,51 @@ from creelhouse.model.stored import WarehouseModel
 from creelhouse.ods import tables
 from creelhouse.ods.flatten import ENGINES, FEE_TABLE, FISHERIES, ZONES
 from creelhouse.ods.tables import Ods
+from creelhouse.operators.keys import enforce_keys
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.reshape import row_counts
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPE_TABLE, VESSELS
 from creelhouse.storage.versions import Draft, Version, VersionedFolder
 from creelhouse.warehouse import controls, dimensions, facts
 
-
-def build_warehouse(source: VersionedFolder, target: VersionedFolder) -> Version:
+PRIMARY_KEYS = {
+    "DIM_TEMPS": ["temps_key"],
+    "DIM_COMMUNE": ["commune_key"],
+    "DIM_PERSONNE": ["personne_key"],
+    "DIM_CARTE": ["carte_key"],
+    "DIM_NAVIRE": ["navire_key"],
+    "DIM_MOTEUR": ["moteur_key"],
+    "DIM_ESPECE": ["espece_key"],
+    "DIM_TECHNIQUE": ["technique_key"],
+    "DIM_ZONE_PECHE": ["zone_key"],
+    "DIM_CARROYAGE": ["carroyage_key"],
+    "DIM_PECHERIE": ["pecherie_key"],
+    "FAIT_CARTE": ["carte_id"],
+    "FAIT_CAMPAGNE": ["campagne_id"],
+    "FAIT_CAPTURE": ["capture_id"],
+    "FAIT_FRAIS": ["campagne_id", "frais_id"],
+    "PONT_CAPTURE_ZONE": ["capture_id", "zone_key"],
+    "PONT_CARTE_PECHERIE": ["carte_key", "pecherie_key"],
+}
+
+
+def build_warehouse(
+    source: VersionedFolder, target: VersionedFolder, *, strict: bool = False
+) -> Version:
     """Replace the warehouse as a whole, and store its controls beside the seventeen tables.
 
-    Each table reads the stored form of those it depends on, so nothing is computed twice.
+    Each table reads the stored form of those it depends on, so nothing is computed twice. Keys are
+    sound as long as those of the operational store are; ``strict`` pays a shuffle to prove it.
     """
     store = source.require(*tables.KEYS)
     ods = tables.stored(store)
     with target.publish(ods=store.name) as draft:
         _write_dimensions(draft, ods)
         _write_facts(draft, ods)
-        _write_controls(draft)
+        warehouse = {table: draft[table] for table in PRIMARY_KEYS}
+        if strict:
+            enforce_keys(warehouse, PRIMARY_KEYS)
+        _write_controls(draft, warehouse)
     return draft
 
 
@@ -101,8 +128,7 @@ def _write_facts(built: Draft, ods: Ods) -> None:
     )
 
 
-def _write_controls(built: Draft) -> None:
-    warehouse = {table: built[table] for table in sorted(built.tables)}
+def _write_controls(built: Draft, warehouse: dict[str, DataFrame]) -> None:
     built.write_all(
         {
             "integrity_controls": lambda: controls.integrity_controls(warehouse),

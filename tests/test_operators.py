@@ -8,6 +8,7 @@ import pytest
 
 from creelhouse.operators.clustering import k_means
 from creelhouse.operators.components import connected_components
+from creelhouse.operators.keys import key_controls
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.numbering import rank_all, rank_top, surrogate_keys
 from creelhouse.operators.quantiles import exact_quantiles
@@ -44,6 +45,11 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark, configu
     assert dict(surrogate_keys(members.repartition(5), "key", ["name"]).collect()) == keys
 
 
+def test_key_controls_count_repeats_and_nulls(spark):
+    rows = literal_table(spark, ["id", "zone_key"], [("a", 1), ("a", 1), (None, 1), ("b", None)])
+    assert key_controls({"facts": rows}, {"facts": ["id"]}).collect() == [("facts", 1, 2)]
+
+
 def test_ranks_break_ties_by_code_point(spark):
     labels = ["", "a", "ab", "abc", "abd", "B", "é", "～", "🐟"]
     rows = [(label, count) for count in (9, 2) for label in sorted(labels)]
