@@ -44,8 +44,8 @@ def campaign_performance(model: Model) -> DataFrame:
         *(f"campagne_{name}" for name in EFFORT),
         *_ACCOUNTS,
     )
-    catch = model.catch_by(("campagne_id",), *CATCH)
-    return model.with_cards(campaigns, cards).join(catch, "campagne_id", "left").selectExpr(
+    with_catch = campaigns.join(model.catch_by(("campagne_id",), *CATCH), "campagne_id", "left")
+    return model.with_cards(with_catch, cards).selectExpr(
         "campagne_id",
         "carte_id",
         *_MONTH,

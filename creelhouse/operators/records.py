@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 
 from creelhouse.functions.sql import exprs
 
+# From this many columns on, sorting rows by their key is cheaper than hashing all of their values.
+_WIDE = 10
+
 
 @dataclass(frozen=True)
 class Records:
     """Rows identified by ``key``. With ``has_copies``, equal keys are exact copies of one record.
 
     Dropping copies takes a shuffle, and Catalyst cannot prune columns through a DISTINCT. So the
-    copies ride along through row-level steps, and go only when a reader says which columns it
-    wants. The scan and the shuffle are then as narrow as they can be, later filters still reach
-    the scan, and a record copied a billion times collapses before it leaves its map task.
+    copies ride along through row-level steps and filters, and go only when a reader says which
+    columns it wants. The scan and the shuffle are then as narrow as they can be, and a record
+    copied a billion times collapses before it leaves its map task.
     """
 
     frame: DataFrame
@@ -41,8 +44,10 @@ class Records:
         if not self.has_copies:
             return self.frame.selectExpr(*columns)
         unwanted = [name for name in self.key if name not in columns]
-        distinct = self.frame.selectExpr(*unwanted, *columns).distinct()
-        return distinct.drop(*unwanted) if unwanted else distinct
+        rows = self.frame.selectExpr(*unwanted, *columns)
+        wide = len(columns) >= _WIDE
+        single = first_per_key(rows, self.key, self.key[0]) if wide else rows.distinct()
+        return single.drop(*unwanted) if unwanted else single
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
