@@ -31,14 +31,17 @@ def publish_profiles(model: Model, target: VersionedFolder, profiles: int = PROF
 def _weights(model: Model) -> DataFrame:
     """The positive ``weight`` that each captain caught of each species code."""
     weight = CATCH["weight"]
-    captures = model.captures("campagne_id", "categorie_code", weight).where(
-        f"categorie_code IS NOT NULL AND {weight} > 0"
+    per_campaign = (
+        model.captures("campagne_id", "categorie_code", weight)
+        .where(f"categorie_code IS NOT NULL AND {weight} > 0")
+        .groupBy("campagne_id", "categorie_code")
+        .agg(*exprs(f"sum({weight}) AS weight"))
     )
     return (
-        lookup(captures, model.captained_campaigns("campagne_id"), "campagne_id")
+        lookup(per_campaign, model.captained_campaigns("campagne_id"), "campagne_id")
         .where("capitaine_id IS NOT NULL")
         .groupBy(*exprs("capitaine_id AS item", "categorie_code AS feature"))
-        .agg(*exprs(f"sum({weight}) AS weight"))
+        .agg(*exprs("sum(weight) AS weight"))
     )
 
 

@@ -11,6 +11,7 @@ from creelhouse.functions.sql import exprs
 from creelhouse.functions.text import or_label
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import first_per_key
+from creelhouse.operators.salting import salted_lookup
 from creelhouse.sources.schemas import FEE_TYPES
 from creelhouse.warehouse.conform import NOT_GIVEN, UNKNOWN, UNKNOWN_FEMININE
 
@@ -97,18 +98,22 @@ class Model(ABC):
     def zone_areas(self) -> DataFrame:
         """``zone_peche_id`` and ``superficie_km2``."""
 
+    @abstractmethod
+    def _card_references(self) -> DataFrame:
+        """The ``carte_id`` of campaigns by a plain scan, to tell which cards have very many."""
+
     def card_captains(self) -> DataFrame:
         return self.cards("carte_id", "capitaine_id")
 
     def captained_campaigns(self, *columns: str, **periods: Period) -> DataFrame:
         """``campaigns`` with the ``capitaine_id`` of their card."""
         campaigns = self.campaigns("carte_id", *columns, **periods)
-        return lookup(campaigns, self.card_captains(), "carte_id").drop("carte_id")
+        return self.with_cards(campaigns, self.card_captains()).drop("carte_id")
 
-    @staticmethod
-    def with_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
-        """Add the columns of ``cards``, and blank the ``carte_id`` of rows that name no card."""
-        found = lookup(rows, cards.selectExpr("*", "carte_id AS existing_card"), "carte_id")
+    def with_cards(self, campaigns: DataFrame, cards: DataFrame) -> DataFrame:
+        """Add the columns of ``cards``, and blank a ``carte_id`` that names no card."""
+        marked = cards.selectExpr("*", "carte_id AS existing_card")
+        found = salted_lookup(campaigns, marked, "carte_id", self._card_references())
         return found.drop("carte_id").withColumnRenamed("existing_card", "carte_id")
 
     def main_engines(self) -> DataFrame:
@@ -128,7 +133,7 @@ class Model(ABC):
 
     def fee_lines_with(self, cards: DataFrame, *columns: str) -> DataFrame:
         """``fee_lines`` with the columns of ``cards``, looked up once per campaign."""
-        campaigns = lookup(self.campaigns("campagne_id", "carte_id", *columns), cards, "carte_id")
+        campaigns = self.with_cards(self.campaigns("campagne_id", "carte_id", *columns), cards)
         return self.fee_lines("campagne_id").join(campaigns, "campagne_id", "left")
 
     def fee_amounts(self, *columns: str) -> DataFrame:
@@ -146,7 +151,7 @@ class Model(ABC):
         """Per campaign with fees: their ``montant``, its ``jours_mer`` and its vessel."""
         campaign = ("campagne_id", "carte_id", "campagne_jours_mer")
         totals = self.fee_lines(*campaign).groupBy(*campaign).agg(*exprs("sum(montant) AS montant"))
-        return lookup(totals, self.card_vessels(), "carte_id").selectExpr(
+        return self.with_cards(totals, self.card_vessels()).selectExpr(
             "montant",
             "campagne_jours_mer AS jours_mer",
             *(f"{text} AS {name}" for name, text in VESSEL_DESCRIPTION.items()),

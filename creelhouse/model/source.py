@@ -9,7 +9,6 @@ from creelhouse.functions.lists import distinct_values
 from creelhouse.functions.numbers import sum_across
 from creelhouse.model.base import Model
 from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, fee_amount, unpivot_fees
-from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
@@ -69,7 +68,7 @@ class SourceModel(Model):
         return labelled_fees(unpivot_fees(self.fee_amounts(*columns)), self.register.fee_types())
 
     def fee_lines_with(self, cards: DataFrame, *columns: str) -> DataFrame:
-        wide = lookup(self.fee_amounts("campagne_id", "carte_id", *columns), cards, "carte_id")
+        wide = self.with_cards(self.fee_amounts("campagne_id", "carte_id", *columns), cards)
         return labelled_fees(unpivot_fees(wide), self.register.fee_types())
 
     def captures(self, *columns: str) -> DataFrame:
@@ -88,3 +87,6 @@ class SourceModel(Model):
 
     def zone_areas(self) -> DataFrame:
         return conform.zone_extents(self.register[CELLS]).drop("communes")
+
+    def _card_references(self) -> DataFrame:
+        return self.register[CAMPAIGNS].frame.selectExpr("campagne_carte_id AS carte_id")

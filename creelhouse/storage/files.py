@@ -16,6 +16,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def count_files(self) -> int:
         """One for a file; for a folder, its entries that Spark does not take for hidden."""
         if self._system.getFileStatus(self._path).isFile():

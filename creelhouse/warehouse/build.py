@@ -122,7 +122,7 @@ def _write_facts(built: Draft, ods: Ods) -> None:
                 ods[CAPTURES.name], campaigns, built["DIM_ESPECE"], built["DIM_TECHNIQUE"]
             ).sortWithinPartitions("temps_key"),
             "FAIT_FRAIS": lambda: facts.fact_fee(
-                facts.inherit(ods[FEE_TABLE].frame, campaigns), ods[FEE_TYPE_TABLE].frame
+                facts.inherit(ods[FEE_TABLE], campaigns), ods[FEE_TYPE_TABLE].frame
             ).sortWithinPartitions("temps_key"),
         }
     )

@@ -15,6 +15,7 @@ from creelhouse.functions.dates import date_key
 from creelhouse.functions.sql import literals
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
+from creelhouse.operators.salting import salted_lookup
 from creelhouse.sources.schemas import FEE_TYPES
 from creelhouse.warehouse import conform
 from creelhouse.warehouse.conform import CAMPAIGN_MEASURES, CAPTURE_MEASURES, CARD_MEASURES
@@ -39,9 +40,10 @@ def link_cards(cards: DataFrame, card_keys: DataFrame, vessel_keys: DataFrame) -
     return keyed.withColumn("navire_id", F.expr("IF(navire_key > 0, navire_id, NULL)"))
 
 
-def link_campaigns(campaigns: DataFrame, linked_cards: DataFrame) -> DataFrame:
-    """Give campaigns their card, vessel and start: all that captures and fees inherit."""
-    found = lookup(campaigns, linked_cards.selectExpr(*_CARD_LINKS), "carte_id")
+def link_campaigns(campaigns: Records, linked_cards: DataFrame) -> DataFrame:
+    """Give cleaned campaigns their card, vessel and start: all that captures and fees inherit."""
+    links = linked_cards.selectExpr(*_CARD_LINKS)
+    found = salted_lookup(campaigns.once(), links, "carte_id", campaigns.frame)
     return found.fillna(UNKNOWN_KEY, ["carte_key", "navire_key"]).selectExpr(
         "* EXCEPT (carte_id)",
         "IF(carte_key > 0, carte_id, NULL) AS carte_id",
@@ -49,10 +51,13 @@ def link_campaigns(campaigns: DataFrame, linked_cards: DataFrame) -> DataFrame:
     )
 
 
-def inherit(rows: DataFrame, linked_campaigns: DataFrame) -> DataFrame:
+def inherit(rows: Records, linked_campaigns: DataFrame, *, skewed: bool = False) -> DataFrame:
     """Give captures or fee lines the card, vessel and start of their campaign."""
     links = linked_campaigns.selectExpr("campagne_id", *_CARD_LINKS, "temps_debut_key")
-    found = lookup(rows, links, "campagne_id")
+    if skewed:
+        found = salted_lookup(rows.once(), links, "campagne_id", rows.frame)
+    else:
+        found = lookup(rows.once(), links, "campagne_id")
     return found.fillna(UNKNOWN_KEY, ["carte_key", "navire_key", "temps_debut_key"])
 
 
@@ -84,7 +89,7 @@ def fact_card(
 
 def fact_campaign(campaigns: Records, linked_cards: DataFrame) -> DataFrame:
     """One row per campaign, with its amounts as declared."""
-    return link_campaigns(conform.campaigns(campaigns).once(), linked_cards).selectExpr(
+    return link_campaigns(conform.campaigns(campaigns), linked_cards).selectExpr(
         "campagne_id",
         *_CARD_LINKS,
         "temps_debut_key",
@@ -101,7 +106,7 @@ def fact_capture(
     technique_keys: DataFrame,
 ) -> DataFrame:
     """One row per capture. Zones are in the bridge, as they would multiply the weight here."""
-    rows = inherit(conform.captures(captures).once(), linked_campaigns)
+    rows = inherit(conform.captures(captures), linked_campaigns, skewed=True)
     return TECHNIQUE.attach(SPECIES.attach(rows, species_keys), technique_keys).selectExpr(
         "capture_id",
         "campagne_id",

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.model.source import SourceModel, zone_links
-from creelhouse.ods.flatten import ENGINES, FISHERIES, ZONES, unpivot_fees
+from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, unpivot_fees
 from creelhouse.sources.register import Register
-from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, VESSELS
+from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
 from creelhouse.warehouse import conform, controls, dimensions, facts
 from creelhouse.warehouse.dimensions import (
     CARD,
@@ -110,10 +110,11 @@ def fact_capture(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_fee(spark: SparkSession, folder: str) -> DataFrame:
     """Fee lines with their label and their campaign's keys."""
-    model = SourceModel(spark, folder)
-    campaigns = model.fee_amounts("campagne_id", "carte_id", "date_debut")
-    linked = facts.link_campaigns(campaigns, _linked_cards(model.register))
-    return facts.fact_fee(unpivot_fees(linked), model.register.fee_types())
+    register = Register(spark, folder)
+    campaigns = conform.campaigns(register[CAMPAIGNS], *FEE_AMOUNTS)
+    with_fees = campaigns.derive("carte_id", "date_debut", *FEE_TYPES)
+    linked = facts.link_campaigns(with_fees, _linked_cards(register))
+    return facts.fact_fee(unpivot_fees(linked), register.fee_types())
 
 
 def bridge_capture_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,5 +182,5 @@ def _linked_cards(register: Register) -> DataFrame:
 
 
 def _linked_campaigns(register: Register) -> DataFrame:
-    campaigns = conform.campaigns(register[CAMPAIGNS]).once("campagne_id", "carte_id", "date_debut")
+    campaigns = conform.campaigns(register[CAMPAIGNS]).derive("carte_id", "date_debut")
     return facts.link_campaigns(campaigns, _linked_cards(register))

@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from creelhouse.analytics import queries as analytics
 from creelhouse.ingest import queries as ingest
 from creelhouse.marts import queries as marts
+from creelhouse.operators import salting
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import first_per_key
 from creelhouse.report import queries as report
+from creelhouse.specification import specification_of
 from creelhouse.warehouse import queries as warehouse
+from tests.support.compare import assert_as_specified, assert_same_frames
 
 # Makes a few megabytes behave like terabytes: nothing is broadcast, and 100 kB is a hot partition.
 AS_IF_HUGE = {
@@ -43,6 +47,36 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, hot_
     assert "skew=true" in plan_of(found)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_salting_evens_out_tasks_without_help_from_adaptive_execution(spark, configure, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(300_000, numPartitions=20).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k")
+    table = spark.range(1000).selectExpr("id AS k", "id AS found")
+    found = salting.salted_lookup(rows, table, "k", rows)
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in per_task) < 30_000
+    assert_same_frames(*(f.groupBy("found").count() for f in (found, lookup(rows, table, "k"))))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.fact_capture,
+        warehouse.fact_fee,
+        marts.mart_campaign_performance,
+        marts.mart_campaign_fees,
+        report.fisher_profit_summary,
+        report.year_to_date_comparison,
+        analytics.campaigns_at_sea_daily,
+    ],
+)
+def test_salting_changes_no_result(spark, awkward, query, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 2)
+    assert_as_specified(query(spark, awkward), specification_of(query), awkward)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -62,7 +96,9 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, hot_
 def test_joins_are_on_keys_and_no_growing_table_is_forced_to_broadcast(spark, sample, query):
     plan = plan_of(query(spark, sample))
     assert not re.search("NestedLoop|CartesianProduct|EvalPython", plan)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"frais_id"}
+    # What is broadcast is either the fee labels or a list of hot keys cut by a limit.
+    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert all(re.search(r"frais_id#\d+ INSET|TakeOrderedAndProject", side) for side in broadcast)
 
 
 def test_an_indicator_reads_only_its_columns_and_filters_in_the_scan(spark, sample):
