@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``job`` on every item and return the results in order.
+    """Run ``job`` on every item, starting them and returning their results in order.
 
     On a failure, jobs that have not started are dropped and running ones are waited for, so
     nothing is still writing when the error reaches the caller.

@@ -39,36 +39,36 @@ class IndicatorTable:
         return self.compute(model, as_of) if self.dated else self.compute(model)
 
 
-# The slowest come first, as the report starts them in this order.
+# The report starts them in this order: first those that key figures wait for, then the slow ones.
 TABLES = {
     "year_to_date_comparison": IndicatorTable(economy.year_to_date, dated=True),
-    "fisher_profit_summary": IndicatorTable(economy.fisher_profit_summary),
     "campaign_profit_summary": IndicatorTable(economy.campaign_profit_summary),
     "kpi_captures": IndicatorTable(catch.key_figures),
     "kpi_fishers": IndicatorTable(fishers.key_figures, dated=True),
     "kpi_fleet": IndicatorTable(fleet.key_figures, dated=True),
     "kpi_activity": IndicatorTable(activity.key_figures, dated=True),
+    "mean_fee_per_campaign": IndicatorTable(fees.mean_per_campaign),
+    "fees_by_type": IndicatorTable(fees.by_type),
+    "fishers_by_commune": IndicatorTable(fishers.by_commune, dated=True),
+    "captain_patron_split": IndicatorTable(fishers.captain_patron_split, dated=True),
+    "captures_per_campaign": IndicatorTable(activity.captures_per_campaign),
+    "fleet_engine_classes": IndicatorTable(fleet.engine_classes),
+    "fisher_profit_summary": IndicatorTable(economy.fisher_profit_summary),
     "weight_by_zone": IndicatorTable(catch.by_zone),
     "captures_by_species": IndicatorTable(catch.by_species),
     "top_products": IndicatorTable(catch.top_products),
     "top_campaign_species": IndicatorTable(catch.top_campaign_species),
     "captures_by_month": IndicatorTable(catch.by_month),
-    "mean_fee_per_campaign": IndicatorTable(fees.mean_per_campaign),
     "top_fee_types_by_year": IndicatorTable(fees.top_types_by_year),
     "fees_by_year_wide": IndicatorTable(fees.by_year_wide),
-    "fees_by_type": IndicatorTable(fees.by_type),
-    "fishers_by_commune": IndicatorTable(fishers.by_commune, dated=True),
     "fisher_yearly_evolution": IndicatorTable(fishers.yearly_evolution, dated=True),
     "fisher_age_bands": IndicatorTable(fishers.age_bands, dated=True),
     "fisher_gender_split": IndicatorTable(fishers.gender_split, dated=True),
     "fisher_experience_bands": IndicatorTable(fishers.experience_bands, dated=True),
-    "captain_patron_split": IndicatorTable(fishers.captain_patron_split, dated=True),
-    "captures_per_campaign": IndicatorTable(activity.captures_per_campaign),
     "campaigns_by_month": IndicatorTable(activity.by_month),
     "campaign_duration_bands": IndicatorTable(activity.duration_bands),
     "active_campaigns": IndicatorTable(activity.active_campaigns, dated=True),
     "finance_by_year": IndicatorTable(economy.finance_by_year),
     "campaign_profit_bands": IndicatorTable(economy.campaign_profit_bands),
     "fleet_age_bands": IndicatorTable(fleet.age_bands, dated=True),
-    "fleet_engine_classes": IndicatorTable(fleet.engine_classes),
 }

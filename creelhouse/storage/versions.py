@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from threading import Event
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,12 @@ class Draft(Version):
         self.previous = folder.current()
         number = int(self.previous.name[1:].split("-")[0]) + 1 if self.previous else 1
         super().__init__(folder, f"v{number:010d}-{uuid.uuid4().hex[:12]}", {}, properties)
+        self._finished: dict[str, Event] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table in self._finished:
+            self._finished[table].wait()
+        return super().__getitem__(table)
 
     def write(
         self,
@@ -128,8 +135,19 @@ class Draft(Version):
         self.folder.on_table(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Plan and store tables that do not depend on one another, side by side."""
-        concurrently(self.spark, lambda table: self.write(table, tables[table]()), tables)
+        """Plan and store tables side by side.
+
+        A table may read from the draft those that are listed before it, and then waits for them.
+        """
+        self._finished |= {table: Event() for table in tables}
+
+        def store(table: str) -> None:
+            try:
+                self.write(table, tables[table]())
+            finally:
+                self._finished[table].set()
+
+        concurrently(self.spark, store, tables)
 
 
 class VersionedFolder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TY
 from creelhouse.storage.versions import Draft, Version, VersionedFolder
 from creelhouse.warehouse import controls, dimensions, facts
 
+Plans = dict[str, Callable[[], DataFrame]]
+
 PRIMARY_KEYS = {
     "DIM_TEMPS": ["temps_key"],
     "DIM_COMMUNE": ["commune_key"],
@@ -49,30 +52,27 @@ def build_warehouse(
     store = source.require(*tables.KEYS)
     ods = tables.stored(store)
     with target.publish(ods=store.name) as draft:
-        _write_dimensions(draft, ods)
-        _write_facts(draft, ods)
-        warehouse = {table: draft[table] for table in PRIMARY_KEYS}
+        draft.write_all(_dimensions(draft, ods) | _facts(draft, ods) | _controls(draft))
         if strict:
-            enforce_keys(warehouse, PRIMARY_KEYS)
-        _write_controls(draft, warehouse)
+            enforce_keys(_all_tables(draft), PRIMARY_KEYS)
     return draft
 
 
-def _write_dimensions(built: Draft, ods: Ods) -> None:
-    cards, captures = ods[CARDS.name], ods[CAPTURES.name]
-    built.write_all(
-        {
-            "DIM_ESPECE": lambda: dimensions.dim_species(captures),
-            "DIM_TECHNIQUE": lambda: dimensions.dim_technique(captures),
-            "DIM_ZONE_PECHE": lambda: dimensions.dim_zone(ods[ZONES.table], ods[CELLS.name]),
-            "DIM_PERSONNE": lambda: dimensions.dim_person(cards),
-            "DIM_CARTE": lambda: dimensions.dim_card(cards),
-            "DIM_COMMUNE": lambda: dimensions.dim_commune(cards),
-            "DIM_NAVIRE": lambda: _dim_vessel(ods),
-            "DIM_PECHERIE": lambda: dimensions.dim_fishery(ods[FISHERIES.table]),
-            "DIM_TEMPS": lambda: dimensions.dim_calendar(built.spark),
-        }
-    )
+def _dimensions(built: Draft, ods: Ods) -> Plans:
+    cards, captures, cells = (ods[dataset.name] for dataset in (CARDS, CAPTURES, CELLS))
+    return {
+        "DIM_PERSONNE": lambda: dimensions.dim_person(cards),
+        "DIM_CARTE": lambda: dimensions.dim_card(cards),
+        "DIM_COMMUNE": lambda: dimensions.dim_commune(cards),
+        "DIM_NAVIRE": lambda: _dim_vessel(ods),
+        "DIM_ESPECE": lambda: dimensions.dim_species(captures),
+        "DIM_TECHNIQUE": lambda: dimensions.dim_technique(captures),
+        "DIM_ZONE_PECHE": lambda: dimensions.dim_zone(ods[ZONES.table], cells),
+        "DIM_PECHERIE": lambda: dimensions.dim_fishery(ods[FISHERIES.table]),
+        "DIM_TEMPS": lambda: dimensions.dim_calendar(built.spark),
+        "DIM_MOTEUR": lambda: dimensions.dim_engine(ods[ENGINES.table], built["DIM_NAVIRE"]),
+        "DIM_CARROYAGE": lambda: dimensions.dim_grid(cells, built["DIM_ZONE_PECHE"]),
+    }
 
 
 def _dim_vessel(ods: Ods) -> DataFrame:
@@ -81,61 +81,45 @@ def _dim_vessel(ods: Ods) -> DataFrame:
     return dimensions.dim_vessel(replace(vessels, frame=counted), "coalesce(count, 0)")
 
 
-def _write_facts(built: Draft, ods: Ods) -> None:
-    """Cards, then campaigns, then what hangs on campaigns; the other tables fill the gaps.
-
-    The large facts are sorted by date within their files, so that Parquet can skip other periods.
-    """
+def _facts(built: Draft, ods: Ods) -> Plans:
+    """The large facts are sorted by date within their files, so Parquet can skip other periods."""
     zone_links = ods[ZONES.table].frame.selectExpr(
         "*", "int(count(*) OVER (PARTITION BY capture_id)) AS nb_zones"
     )
-    built.write_all(
-        {
-            "FAIT_CARTE": lambda: facts.fact_card(
-                ods[CARDS.name],
-                built["DIM_CARTE"],
-                built["DIM_NAVIRE"],
-                built["DIM_PERSONNE"],
-                built["DIM_COMMUNE"],
-            ),
-            "DIM_MOTEUR": lambda: dimensions.dim_engine(ods[ENGINES.table], built["DIM_NAVIRE"]),
-            "DIM_CARROYAGE": lambda: dimensions.dim_grid(ods[CELLS.name], built["DIM_ZONE_PECHE"]),
-        }
-    )
-    built.write_all(
-        {
-            "FAIT_CAMPAGNE": lambda: facts.fact_campaign(
-                ods[CAMPAIGNS.name], built["FAIT_CARTE"]
-            ).sortWithinPartitions("temps_debut_key"),
-            "PONT_CAPTURE_ZONE": lambda: facts.bridge_capture_zone(
-                zone_links, built["DIM_ZONE_PECHE"]
-            ),
-            "PONT_CARTE_PECHERIE": lambda: facts.bridge_card_fishery(
-                ods[FISHERIES.table], built["DIM_CARTE"], built["DIM_PECHERIE"]
-            ),
-        }
-    )
-    campaigns = built["FAIT_CAMPAGNE"]
-    built.write_all(
-        {
-            "FAIT_CAPTURE": lambda: facts.fact_capture(
-                ods[CAPTURES.name], campaigns, built["DIM_ESPECE"], built["DIM_TECHNIQUE"]
-            ).sortWithinPartitions("temps_key"),
-            "FAIT_FRAIS": lambda: facts.fact_fee(
-                facts.inherit(ods[FEE_TABLE], campaigns), ods[FEE_TYPE_TABLE].frame
-            ).sortWithinPartitions("temps_key"),
-        }
-    )
-
-
-def _write_controls(built: Draft, warehouse: dict[str, DataFrame]) -> None:
-    built.write_all(
-        {
-            "integrity_controls": lambda: controls.integrity_controls(warehouse),
-            "unknown_member_share": lambda: controls.unknown_member_share(WarehouseModel(built)),
-            "card_revenue_gaps": lambda: controls.card_revenue_gaps(
-                warehouse["FAIT_CARTE"], warehouse["FAIT_CAMPAGNE"]
-            ),
-            "row_counts": lambda: row_counts(warehouse),
-        }
-    )
+    return {
+        "FAIT_CARTE": lambda: facts.fact_card(
+            ods[CARDS.name],
+            built["DIM_CARTE"],
+            built["DIM_NAVIRE"],
+            built["DIM_PERSONNE"],
+            built["DIM_COMMUNE"],
+        ),
+        "FAIT_CAMPAGNE": lambda: facts.fact_campaign(
+            ods[CAMPAIGNS.name], built["FAIT_CARTE"]
+        ).sortWithinPartitions("temps_debut_key"),
+        "FAIT_CAPTURE": lambda: facts.fact_capture(
+            ods[CAPTURES.name], built["FAIT_CAMPAGNE"], built["DIM_ESPECE"], built["DIM_TECHNIQUE"]
+        ).sortWithinPartitions("temps_key"),
+        "FAIT_FRAIS": lambda: facts.fact_fee(
+            facts.inherit(ods[FEE_TABLE], built["FAIT_CAMPAGNE"]), ods[FEE_TYPE_TABLE].frame
+        ).sortWithinPartitions("temps_key"),
+        "PONT_CAPTURE_ZONE": lambda: facts.bridge_capture_zone(zone_links, built["DIM_ZONE_PECHE"]),
+        "PONT_CARTE_PECHERIE": lambda: facts.bridge_card_fishery(
+            ods[FISHERIES.table], built["DIM_CARTE"], built["DIM_PECHERIE"]
+        ),
+    }
+
+
+def _controls(built: Draft) -> Plans:
+    return {
+        "card_revenue_gaps": lambda: controls.card_revenue_gaps(
+            built["FAIT_CARTE"], built["FAIT_CAMPAGNE"]
+        ),
+        "integrity_controls": lambda: controls.integrity_controls(_all_tables(built)),
+        "unknown_member_share": lambda: controls.unknown_member_share(WarehouseModel(built)),
+        "row_counts": lambda: row_counts(_all_tables(built)),
+    }
+
+
+def _all_tables(built: Draft) -> dict[str, DataFrame]:
+    return {table: built[table] for table in PRIMARY_KEYS}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,6 +27,21 @@ def test_a_draft_is_invisible_until_its_block_ends(spark, target):
     assert target.require("a", "b").properties == {"note": "first"}
 
 
+def test_tables_wait_for_those_that_they_read(spark, target):
+    with target.publish() as draft:
+        chain = {f"t{n + 1}": partial(draft.__getitem__, f"t{n}") for n in range(15)}
+        draft.write_all({"t0": lambda: spark.range(3, numPartitions=1), **chain})
+    assert target.require()["t15"].count() == 3
+
+
+def test_the_failure_of_a_table_is_reported_rather_than_that_of_its_readers(target):
+    def fail():
+        raise Interrupted
+
+    with pytest.raises(Interrupted), target.publish() as draft:
+        draft.write_all({"first": fail, "second": lambda: draft["first"]})
+
+
 def test_a_failed_publication_leaves_no_trace(spark, target):
     publish(target, 3)
     before = files_under(target.path)
