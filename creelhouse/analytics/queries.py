@@ -68,18 +68,22 @@ def captain_patron_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.business_groups(SourceModel(spark, folder))
 
 
-def campaign_expense_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def campaign_expense_model(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, *, root: str | None = None
+) -> DataFrame:
     """Learn expenses from earlier years and score this year's, to spot odd declarations."""
     columns = ("campagne_id", *expense_model.FEATURES, expense_model.TARGET)
     campaigns = partial(SourceModel(spark, folder).campaigns, *columns)
     past = Period(last=date(as_of.year - 1, 12, 31))
     this_year = Period(date(as_of.year, 1, 1), date(as_of.year, 12, 31))
-    target = VersionedFolder(spark, work_folder(spark, "expense-model"))
+    target = VersionedFolder(spark, root or work_folder(spark, "expense-model"))
     model = expense_model.train(campaigns(date_debut=past), target)
     return expense_model.score(campaigns(date_debut=this_year), model)
 
 
-def fisher_catch_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def fisher_catch_profiles(
+    spark: SparkSession, folder: str, *, root: str | None = None
+) -> DataFrame:
     """Captains in six profiles by their mix of species, with the distance to their profile."""
-    target = VersionedFolder(spark, work_folder(spark, "catch-profiles"))
+    target = VersionedFolder(spark, root or work_folder(spark, "catch-profiles"))
     return profiles.publish_profiles(SourceModel(spark, folder), target)["members"]

@@ -51,11 +51,13 @@ def folder_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _refresh:
-        try:
+    try:
+        if args.run is _refresh:
             args.request = _refresh_request(args)
-        except ValueError as error:
-            parser.error(str(error))
+        elif args.run is _query:
+            args.request = _query_options(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -119,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("folder", help="a folder of typed source tables")
     query.add_argument("--output", help="a new folder for the whole result, instead of a preview")
+    query.add_argument("--root", help="where a query that stores tables or files publishes them")
     return parser
 
 
@@ -140,6 +143,17 @@ def _refresh_request(args: argparse.Namespace) -> Refresh:
     return Refresh(start, source, until, as_of, args.fee_types, args.strict, args.retention)
 
 
+def _query_options(args: argparse.Namespace) -> dict[str, object]:
+    accepted = inspect.signature(folder_queries()[args.name]).parameters
+    options = {}
+    for flag, parameter in {"date": "as_of", "root": "root"}.items():
+        if value := getattr(args, flag):
+            if parameter not in accepted:
+                raise ValueError(f"{args.name} takes no --{flag}")
+            options[parameter] = value
+    return options
+
+
 def _run_and_summarise(site: Site, request: Refresh) -> int:
     outcome = run_refresh(site, request)
     for stage in (stage for stage, state in outcome.states.items() if state == "built"):
@@ -195,8 +209,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a folder of typed source tables."""
     query = folder_queries()[args.name]
-    dated = args.date and "as_of" in inspect.signature(query).parameters
-    result = query(spark, args.folder, args.date) if dated else query(spark, args.folder)
+    result = query(spark, args.folder, **args.request)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,7 +1,7 @@
 """Strict reading of JSON through Spark's VARIANT type.
 
 Spark's JSON reader bends values to the schema it is given: an object becomes text, a bad list
-becomes null. A variant keeps the JSON type, so a value can be judged before it is converted.
+becomes null. A variant keeps the JSON type, so a value can be checked before it is converted.
 """
 
 from __future__ import annotations

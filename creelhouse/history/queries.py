@@ -14,11 +14,12 @@ from creelhouse.sources.schemas import CAMPAIGNS, VESSELS
 from creelhouse.storage.versions import VersionedFolder
 
 
-def campaign_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the campaigns, merge the later deliveries, and tell what became of each campaign."""
+def campaign_upsert(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the campaigns, stored first if need be, and tell what changed."""
     register = Register(spark, folder)
-    target = VersionedFolder(spark, work_folder(spark, "campaigns"))
-    upsert.store_campaigns(register[CAMPAIGNS], target)
+    target = VersionedFolder(spark, root or work_folder(spark, "campaigns"))
+    if target.current() is None:
+        upsert.store_campaigns(register[CAMPAIGNS], target)
     merged = upsert.merge_deliveries(register.deliveries(), target)
     fees = merged[FEE_TABLE].groupBy(CAMPAIGNS.id).agg(*exprs("sum(montant) AS fees"))
     campaigns = merged[CAMPAIGNS.name].join(fees, CAMPAIGNS.id, "left")
@@ -40,10 +41,10 @@ def vessel_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_diff(VESSELS, register.vessel_archive(), register[VESSELS])
 
 
-def vessel_history(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_history(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Publish every version of every archived vessel, and return the main columns."""
     versions = snapshots.record_history(VESSELS, Register(spark, folder).vessel_archive())
-    with VersionedFolder(spark, work_folder(spark, "vessel-history")).publish() as draft:
+    with VersionedFolder(spark, root or work_folder(spark, "vessel-history")).publish() as draft:
         draft.write("vessel_history", versions)
     return draft["vessel_history"].selectExpr(
         "navire_id",

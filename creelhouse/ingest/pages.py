@@ -27,7 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def vet_pages(pages: DataFrame) -> DataFrame:
     """Parse the pages, and add ``has_next`` and the ``fault`` that makes a page unreadable."""
     return parse_pages(pages).selectExpr(
         "*",
@@ -50,7 +50,7 @@ def page_records(parsed: DataFrame, *columns: str) -> DataFrame:
 def page_outlines(pages: DataFrame) -> DataFrame:
     """One short row per page. ``verdict`` is null if the page goes on with a usable ``cursor``."""
     parameters = variants.as_properties(variants.get("payload", "paramsNextPageQuery"))
-    judged = judge_pages(pages).selectExpr(
+    vetted = vet_pages(pages).selectExpr(
         *PAGE,
         "fetched_at",
         "coalesce(fault, IF(has_next, NULL, 'last')) AS verdict",
@@ -60,7 +60,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
                NULL) AS cursor""",
     )
     usable = "size(cursor) > 0"
-    return judged.selectExpr(
+    return vetted.selectExpr(
         *PAGE,
         "fetched_at",
         f"coalesce(verdict, IF({usable}, NULL, 'no_cursor')) AS verdict",

@@ -32,9 +32,11 @@ def download_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pages.chain_summaries(Register(spark, folder).pages())
 
 
-def record_shape_check(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
+def record_shape_check(
+    spark: SparkSession, folder: str, *, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """Quarantine and list the raw records that flattening would turn into silent nulls."""
-    target = VersionedFolder(spark, work_folder(spark, "quarantine"))
+    target = VersionedFolder(spark, root or work_folder(spark, "quarantine"))
     stored = records.quarantine_records(Register(spark, folder).pages(), target, strict=strict)
     return stored["quarantine"].drop("content")
 
@@ -49,8 +51,8 @@ def source_property_audit(spark: SparkSession, folder: str) -> DataFrame:
     return records.property_audit(Register(spark, folder).pages())
 
 
-def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_publish(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Publish the complete downloads as JSON snapshots, and tell what became of each download."""
-    target = VersionedFolder(spark, work_folder(spark, "snapshots"))
+    target = VersionedFolder(spark, root or work_folder(spark, "snapshots"))
     published = snapshots.publish_snapshots(Register(spark, folder).pages(), target)
     return snapshots.snapshot_inventory(published)

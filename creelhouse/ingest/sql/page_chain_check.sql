@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT *, CASE
         WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
         WHEN doc IS NULL THEN 'bad_json'
@@ -15,4 +15,4 @@ WITH judged AS (
 SELECT portal_id, snapshot_id, dataset, page_no, verdict,
     if(readable, len(items), NULL)::INT AS records,
     if(next_cursor IS NULL, NULL, array_to_string(names, ',')) AS cursor_keys
-FROM judged
+FROM vetted

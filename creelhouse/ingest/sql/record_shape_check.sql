@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT *, '$.' || list_property AS path, CASE
         WHEN json_type(element) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
         WHEN coalesce(json_type(element, '$.' || id_property), 'NULL') = 'NULL' THEN 'missing_id'
@@ -10,5 +10,5 @@ WITH judged AS (
     FROM page_elements JOIN datasets USING (dataset)
 )
 SELECT portal_id, snapshot_id, dataset, page_no, record_no, reason
-FROM judged
+FROM vetted
 WHERE reason IS NOT NULL

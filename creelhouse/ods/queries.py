@@ -27,10 +27,10 @@ def ods_capture_zones(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.ZONES.rows(Register(spark, folder)[CAPTURES]).once()
 
 
-def ods_campaign_fees(spark: SparkSession, folder: str) -> DataFrame:
+def ods_campaign_fees(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """One row per campaign and fee type. Lists of several fee objects go to a quarantine."""
     campaigns = Register(spark, folder)[CAMPAIGNS]
-    with VersionedFolder(spark, work_folder(spark, "fee-quarantine")).publish() as draft:
+    with VersionedFolder(spark, root or work_folder(spark, "fee-quarantine")).publish() as draft:
         draft.write("quarantine", flatten.ambiguous_fee_lists(campaigns))
     return flatten.fee_lines(campaigns)
 

@@ -1,4 +1,4 @@
-"""Whole jobs on a register folder. Each builds its stages in a fresh shared work folder."""
+"""Whole jobs on a register folder. Each publishes its stages under ``root``."""
 
 from __future__ import annotations
 
@@ -17,10 +17,12 @@ from creelhouse.sources.schemas import FEE_TYPE_TABLE, PAGE_TABLE
 from creelhouse.storage.versions import Version
 
 
-def full_refresh_from_pages(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def full_refresh_from_pages(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, *, root: str | None = None
+) -> DataFrame:
     """Go from downloaded pages to the report, and return the catch of each campaign in the mart."""
     register = Register(spark, folder)
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, root or work_folder(spark, "site"))
     refresh = Refresh(
         "pages", register.path(PAGE_TABLE), as_of=as_of, fee_types=register.path(FEE_TYPE_TABLE)
     )
@@ -31,23 +33,27 @@ def full_refresh_from_pages(spark: SparkSession, folder: str, as_of: date = AS_O
     )
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Build and check the warehouse, and return the row count of its seventeen stored tables."""
-    return _build(spark, folder, "warehouse")["row_counts"]
+    return _build(spark, folder, "warehouse", root)["row_counts"]
 
 
-def mart_build(spark: SparkSession, folder: str) -> DataFrame:
+def mart_build(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Build the marts, and return their counts and sums beside those of the stored facts."""
-    return _build(spark, folder, "marts")["reconciliation"]
+    return _build(spark, folder, "marts", root)["reconciliation"]
 
 
-def report_build(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def report_build(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, *, root: str | None = None
+) -> DataFrame:
     """Publish the report from stored warehouse and marts, and return its twelve headlines."""
-    return headlines(_build(spark, folder, "report", as_of)["key_figures"])
+    return headlines(_build(spark, folder, "report", root, as_of)["key_figures"])
 
 
-def _build(spark: SparkSession, folder: str, until: str, as_of: date = AS_OF) -> Version:
-    site = Site(spark, work_folder(spark, "site"))
+def _build(
+    spark: SparkSession, folder: str, until: str, root: str | None, as_of: date = AS_OF
+) -> Version:
+    site = Site(spark, root or work_folder(spark, "site"))
     store_typed_tables(Register(spark, folder), site["ods"])
     run_refresh(site, Refresh("ods", until=until, as_of=as_of)).raise_on_failure()
     return site[until].require()

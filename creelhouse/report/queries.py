@@ -188,10 +188,12 @@ def report_kpi_band(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
     return key_figures(lambda table: TABLES[table](model, as_of), as_of.year)
 
 
-def active_campaigns_export(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def active_campaigns_export(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, *, root: str | None = None
+) -> DataFrame:
     """List the campaigns at sea, and export them as a CSV file for spreadsheets."""
     campaigns = activity.active_campaigns(SourceModel(spark, folder), as_of)
-    with VersionedFolder(spark, work_folder(spark, "active-campaigns")).publish() as draft:
+    with VersionedFolder(spark, root or work_folder(spark, "active-campaigns")).publish() as draft:
         draft.write("active_campaigns", campaigns)
         activity.export_active_campaigns(draft, draft["active_campaigns"])
     return draft["active_campaigns"]

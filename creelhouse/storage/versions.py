@@ -9,6 +9,7 @@ a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from creelhouse.errors import MissingInput
 from creelhouse.parallel import concurrently
 from creelhouse.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 APPENDS_PER_MERGE = 16
 
@@ -176,6 +179,7 @@ class VersionedFolder:
         except BaseException:
             Location(self.spark, draft.path).remove()
             raise
+        log.info("published %s", draft.path)
 
     def current(self) -> Version | None:
         """The latest version. Folders left by killed jobs have no manifest and do not count."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creelhouse.functions.sql import exprs
 from creelhouse.functions.variants import without_secret
-from creelhouse.ingest.pages import judge_pages
+from creelhouse.ingest.pages import vet_pages
 from creelhouse.operators.lookup import lookup
 from creelhouse.sources.schemas import CHAIN, PAGE
 from creelhouse.storage.versions import Draft, Version, VersionedFolder
@@ -22,7 +22,7 @@ def land_pages(
     Bodies are stored nowhere: a broken one cannot be cleaned of the secret key with certainty.
     """
     as_text = without_secret("to_json(r)")
-    outlines = judge_pages(first_sightings(pages, PAGE)).selectExpr(
+    outlines = vet_pages(first_sightings(pages, PAGE)).selectExpr(
         *PAGE,
         "fetched_at",
         "http_status",

@@ -109,3 +109,11 @@ def test_a_query_can_be_saved_but_overwrites_nothing(spark, sample, tmp_path):
     command = ["query", "kpi_fleet", sample, "--date", "1900-01-01", "--output", f"{tmp_path}/out"]
     assert [main(command), main(command)] == [0, 1]
     assert spark.read.parquet(f"{tmp_path}/out").first().kept == 0
+
+
+def test_a_query_publishes_where_it_is_told_to(spark, sample, target):
+    assert main(["query", "active_campaigns_export", sample, "--root", target.path]) == 0
+    assert Path(target.require().path, "campagnes_actives.csv").is_file()
+    with pytest.raises(SystemExit) as stopped:
+        main(["query", "finance_by_year", sample, "--root", target.path])
+    assert stopped.value.code == 2
