@@ -41,9 +41,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, references: DataFr
         .selectExpr(on, f"int(least(ceil(count / {ROWS_PER_SALT}), {most})) AS _salts")
     )
     salts = "coalesce(_salts, 1)"
-    spread = lookup(rows, hot, on).selectExpr(
-        *rows.columns, f"int(pmod(xxhash64(*), {salts})) AS _salt"
-    )
+    # Adding the partition spreads rows that are alike, and gives the same salt on a retry.
+    salt = f"int((pmod(xxhash64(*), {salts}) + spark_partition_id()) % {salts})"
+    spread = lookup(rows, hot, on).selectExpr(*rows.columns, f"{salt} AS _salt")
     copied = lookup(table, hot, on).selectExpr(
         *table.columns, f"explode(sequence(0, {salts} - 1)) AS _salt"
     )
