@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from creelhouse.functions import variants
 from creelhouse.functions.sql import exprs, literals
 from creelhouse.operators.lookup import lookup
-from creelhouse.sources.elements import accept_repeated_properties
+from creelhouse.session import apply_defaults
 from creelhouse.sources.schemas import CHAIN, DATASETS, DOWNLOAD, PAGE
 
 KNOWN_DATASET = f"dataset IN ({literals(dataset.name for dataset in DATASETS)})"
@@ -19,7 +19,7 @@ KNOWN_DATASET = f"dataset IN ({literals(dataset.name for dataset in DATASETS)})"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``payload`` (the body as a variant) and ``data`` (its list); null if unreadable."""
-    accept_repeated_properties(pages.sparkSession)
+    apply_defaults(pages.sparkSession)
     return (
         pages.selectExpr("*", f"{variants.parse('body')} AS outcome")
         .selectExpr("* EXCEPT (outcome)", f"{variants.parsed_value('outcome')} AS payload")

@@ -9,7 +9,16 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+# These two can be given to a running session, so they also apply to one opened elsewhere.
+QUERY_DEFAULTS = {
+    # Of two equally named JSON properties the last wins; Spark would call the document invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Most aggregations here are on ids, for which the extra small hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 SETTINGS = {
+    **QUERY_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups count on adaptive execution to broadcast what is small and to split hot keys.
@@ -17,8 +26,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Most aggregations here are on ids, for which the extra small hash map only costs time.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +43,13 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Set those ``QUERY_DEFAULTS`` on which the session has made no choice of its own."""
+    for name, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

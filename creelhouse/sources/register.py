@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.operators.records import Records
+from creelhouse.session import apply_defaults
 from creelhouse.sources import schemas
 from creelhouse.sources.schemas import Dataset
 
 
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with its declared columns."""
+    apply_defaults(spark)
     return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 

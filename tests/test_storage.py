@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from creelhouse.errors import MissingInput
-from creelhouse.session import shared_folder, work_folder
+from creelhouse.session import QUERY_DEFAULTS, apply_defaults, shared_folder, work_folder
 from creelhouse.storage import versions
 from creelhouse.storage.scratch import Scratch
 from tests.support.failures import Interrupted, files_under
@@ -98,3 +98,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_defaults_leave_the_choices_of_a_session_alone(spark):
+    other = spark.newSession()
+    unset, chosen = QUERY_DEFAULTS
+    other.conf.unset(unset)
+    other.conf.set(chosen, "true")
+    apply_defaults(other)
+    assert other.conf.get(unset) == QUERY_DEFAULTS[unset]
+    assert other.conf.get(chosen) == "true" != QUERY_DEFAULTS[chosen]
