@@ -28,29 +28,33 @@ FIRST_PASS_TASKS = 4
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for the two columns of ``links``; a component is named by a node.
 
-    Links with a null end or to the node itself are ignored.
+    Links with a null end or to the node itself are ignored. Only the result stays in the shared
+    folder; the tables of the passes are removed.
     """
-    scratch = Scratch(links.sparkSession, "components")
-    graph = links.toDF("one", "other")
+    spark = links.sparkSession
+    with Scratch(spark, "contraction") as passes:
+        components = _contract(links.toDF("one", "other"), links_per_task, passes)
+        return Scratch(spark, "components").save(components)
+
+
+def _contract(graph: DataFrame, links_per_task: int, scratch: Scratch) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         graph, size = scratch.save_measuring(_oriented(graph, len(merges)), links="count(*)")
         fewest = 1 if merges else FIRST_PASS_TASKS
         tasks = max(math.ceil(size["links"] / links_per_task), fewest)
-        # Ranges keep an ordinary node's links together, yet spread those of a hub over tasks.
-        roots = scratch.save(_local_roots(graph.repartitionByRange(tasks, "one", "other")))
         if tasks == 1:
             break
+        # Ranges keep an ordinary node's links together, yet spread those of a hub over tasks.
+        roots = scratch.save(_local_roots(graph.repartitionByRange(tasks, "one", "other")))
         chosen = roots.groupBy("node").agg(*exprs("min(struct(rank, root)).root AS component"))
         merges.append(scratch.save(chosen))
         graph = lookup(roots, merges[-1], "node").selectExpr("root AS one", "component AS other")
 
-    components = roots.selectExpr("node", "root AS component")
+    components = _local_roots(graph.coalesce(1)).selectExpr("node", "root AS component")
     for earlier in reversed(merges):
-        followed = lookup(earlier, components.toDF("component", "final"), "component")
-        components = scratch.save(
-            followed.selectExpr("node", "coalesce(final, component) AS component")
-        )
+        followed = lookup(earlier, scratch.save(components).toDF("component", "final"), "component")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 

@@ -23,11 +23,14 @@ ROWS_PER_SALT = 2_000
 SALTS_PER_PARTITION = 8
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, references: DataFrame) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, references: DataFrame, spread_by: str = "*"
+) -> DataFrame:
     """The result of ``lookup``, with the rows of hot keys spread over many tasks.
 
     Hot keys are counted in the column ``on`` of ``references``, which should be a plain scan of
-    the source of ``rows``. A ``table`` small enough to broadcast needs none of this.
+    the source of ``rows``. Their rows are spread by a hash of the columns in ``spread_by``. A
+    ``table`` small enough to broadcast needs none of this.
     """
     if _will_be_broadcast(table):
         return lookup(rows, table, on)
@@ -42,7 +45,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, references: DataFr
     )
     salts = "coalesce(_salts, 1)"
     # Adding the partition spreads rows that are alike, and gives the same salt on a retry.
-    salt = f"int((pmod(xxhash64(*), {salts}) + spark_partition_id()) % {salts})"
+    salt = f"int((pmod(xxhash64({spread_by}), {salts}) + spark_partition_id()) % {salts})"
     spread = lookup(rows, hot, on).selectExpr(*rows.columns, f"{salt} AS _salt")
     copied = lookup(table, hot, on).selectExpr(
         *table.columns, f"explode(sequence(0, {salts} - 1)) AS _salt"

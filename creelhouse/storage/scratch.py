@@ -30,10 +30,14 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         Location(self._spark, self._folder).remove()
 
+    def new_path(self) -> str:
+        """A path in this folder that has not been used yet."""
+        return f"{self._folder}/{next(self._numbers)}"
+
     def save(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and return it as read back."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        frame.write.parquet(path)
+        path = self.new_path()
+        frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def save_measuring(self, frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
