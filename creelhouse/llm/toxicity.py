@@ -2,15 +2,16 @@
 
 A text has one score, the sum of the weights of the words and word stems that occur in it. The
 probability that its grade lies above the k-th is the logistic function of that score minus the
-k-th of ordered thresholds, so all grades share the weights. Features count once and are not
-divided by length, and an L1 penalty leaves most weights at zero: one insult in a long text counts
-in full, and harmless words do not add up.
+k-th of ordered thresholds, so all grades share the weights. Repeats count logarithmically, nothing
+is divided by length, and an L1 penalty leaves most weights at zero: one insult in a long text
+counts in full, and harmless words do not add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,17 @@ _LEARNING_RATE = 0.3
 _COUNTING_BYTES = 1 << 21
 
 
+class _Counts(NamedTuple):
+    """A sparse matrix of how often each text has each feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    times: np.ndarray
+
+    def values(self) -> np.ndarray:
+        return np.log2(1 + self.times)
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Ascending ``grades``, a threshold between each two, and a weight per sorted feature hash."""
@@ -42,8 +54,8 @@ class SeverityModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> pa.StructArray:
-        rows, columns = _occurrences(texts, self.features)
-        scores = np.bincount(rows, self.weights[columns], len(texts))
+        found = _occurrences(texts, self.features)
+        scores = np.bincount(found.rows, self.weights[found.columns] * found.values(), len(texts))
         above = _logistic(scores[:, None] - self.thresholds)
         median = (above > 0.5).sum(1)
         severity = self.grades[0] + above @ np.diff(self.grades)
@@ -85,23 +97,8 @@ def train_severity_model(
         if len(grades) == 1:
             return SeverityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
         features = _telling_features(examples, seen["mean"], max_features)
-
-        def columns_of(texts: Sequence[str]) -> pa.ListArray:
-            rows, columns = _occurrences(texts, features)
-            return lists_of(columns.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-
-        present = per_text(columns_of, "ARRAY<INT>").alias("columns")
-        matrix = examples.select(F.xxhash64("text").alias("key"), "grade", present).toArrow()
-
-    matrix = matrix.sort_by([("key", "ascending"), ("grade", "ascending")])
-    columns = matrix["columns"].combine_chunks()
-    weights, thresholds = _fit(
-        owners_of(columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy().astype(np.intp),
-        grades.searchsorted(matrix["grade"].to_numpy()),
-        len(features),
-        penalty,
-    )
+        counts, given = _design_matrix(examples, features)
+    weights, thresholds = _fit(counts, grades.searchsorted(given), len(features), penalty)
     return SeverityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
 
 
@@ -127,24 +124,25 @@ def _word_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nda
     return hashes, inverse, words.owners
 
 
-def _distinct_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_cells(rows: np.ndarray, columns: np.ndarray) -> _Counts:
     cells = np.sort((rows[:, None] << 32 | columns)[columns >= 0])
-    return np.divmod(cells[runs(cells)[0]], 1 << 32)
+    firsts, times = runs(cells)
+    return _Counts(*np.divmod(cells[firsts], 1 << 32), times)
 
 
-def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sparse matrix of which text has which of the sorted ``features``."""
+def _occurrences(texts: Sequence[str], features: np.ndarray) -> _Counts:
+    """How often each text has each of the sorted ``features``."""
     hashes, inverse, owners = _word_features(texts)
     columns = find(features, hashes.ravel()).reshape(hashes.shape)
     telling = (columns >= 0).any(1)[inverse]
-    return _distinct_cells(owners[telling], columns[inverse[telling]])
+    return _count_cells(owners[telling], columns[inverse[telling]])
 
 
 def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _COUNTING_BYTES):
         hashes, inverse, owners = _word_features(strings_of(batch["text"]))
         features, columns = np.unique(hashes, return_inverse=True)
-        rows, columns = _distinct_cells(owners, columns.reshape(hashes.shape)[inverse])
+        rows, columns, _ = _count_cells(owners, columns.reshape(hashes.shape)[inverse])
         grades = np.bincount(columns, batch["grade"].to_numpy()[rows]).astype(float)
         yield pa.record_batch(
             {"feature": features, "texts": np.bincount(columns), "grades": grades}
@@ -166,13 +164,30 @@ def _telling_features(examples: DataFrame, mean_grade: float, limit: int) -> np.
     return np.sort(np.array([row["feature"] for row in best], np.int64))
 
 
+def _design_matrix(examples: DataFrame, features: np.ndarray) -> tuple[_Counts, np.ndarray]:
+    """The feature counts and the grades of the examples, in an order that every run agrees on."""
+
+    def cells_of(texts: Sequence[str]) -> pa.ListArray:
+        rows, columns, times = _occurrences(texts, features)
+        return lists_of(columns << 32 | times, np.bincount(rows, minlength=len(texts)))
+
+    encoded = examples.select(F.xxhash64("text"), "grade", per_text(cells_of, "ARRAY<BIGINT>"))
+    matrix = encoded.toDF("key", "grade", "cells").toArrow()
+    matrix = matrix.sort_by([("key", "ascending"), ("grade", "ascending")])
+    cells = matrix["cells"].combine_chunks()
+    rows = owners_of(cells.value_lengths().to_numpy())
+    counts = _Counts(rows, *np.divmod(cells.flatten().to_numpy(), 1 << 32))
+    return counts, matrix["grade"].to_numpy()
+
+
 def _fit(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, width: int, penalty: float
+    counts: _Counts, levels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the greatest penalised likelihood, by proximal Adam steps.
 
     The thresholds are kept in order by learning the first and the logarithms of the gaps.
     """
+    rows, columns, amounts = counts.rows, counts.columns, counts.values()
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start = np.log(shares / (1 - shares))
     values = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
@@ -180,13 +195,14 @@ def _fit(
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         cuts = np.concatenate([[-np.inf], np.cumsum([*first, *np.exp(gaps)]), [np.inf]])
-        scores = np.bincount(rows, weights[columns], len(levels))
+        scores = np.bincount(rows, weights[columns] * amounts, len(levels))
         lower, upper = _logistic(cuts[levels] - scores), _logistic(cuts[levels + 1] - scores)
         likelihood = np.maximum(upper - lower, 1e-12)
         by_cut = np.bincount(levels, lower * (1 - lower) / likelihood, len(cuts))
         by_cut -= np.bincount(levels + 1, upper * (1 - upper) / likelihood, len(cuts))
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, np.exp(gaps))
-        gradient = np.append(np.bincount(columns, (1 - lower - upper)[rows], width), by_gap)
+        by_weight = np.bincount(columns, (1 - lower - upper)[rows] * amounts, width)
+        gradient = np.append(by_weight, by_gap)
 
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
