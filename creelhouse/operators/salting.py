@@ -8,13 +8,12 @@ from the start and copies nothing but their own rows of that side.
 from __future__ import annotations
 
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creelhouse.operators.lookup import lookup
-from creelhouse.storage.files import Location
+from creelhouse.storage.files import input_sizes
 
 # Bounds the broadcast list of salted keys. Any others are joined all the same, just unsalted.
 SALTED_KEYS = 100
@@ -55,7 +54,5 @@ def salted_lookup(
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether all the files behind ``table`` are together under the session's threshold."""
-    spark = table.sparkSession
-    threshold = spark._jconf.autoBroadcastJoinThreshold()
-    sizes = (Location(spark, unquote(file)).size() for file in table.inputFiles())
-    return all(size <= threshold for size in accumulate(sizes, initial=0))
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return all(size <= threshold for size in accumulate(input_sizes(table), initial=0))

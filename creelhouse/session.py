@@ -9,16 +9,13 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
-# These two can be given to a running session, so they also apply to one opened elsewhere.
-QUERY_DEFAULTS = {
-    # Of two equally named JSON properties the last wins; Spark would call the document invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Most aggregations here are on ids, for which the extra small hash map only costs time.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-}
+# Of two equally named JSON properties the last wins; Spark would call the document invalid.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 SETTINGS = {
-    **QUERY_DEFAULTS,
+    REPEATED_JSON_KEYS: "true",
+    # Most aggregations here are on ids, for which the extra small hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups count on adaptive execution to broadcast what is small and to split hot keys.
@@ -43,11 +40,10 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set those ``QUERY_DEFAULTS`` on which the session has made no choice of its own."""
-    for name, value in QUERY_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """The one setting that results depend on. A session's own choice is left as it is."""
+    if spark.conf.get(REPEATED_JSON_KEYS, None) is None:
+        spark.conf.set(REPEATED_JSON_KEYS, "true")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
     return f"file://{_temporary_folder().name}"
 

@@ -7,14 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.operators.records import Records
-from creelhouse.session import apply_defaults
 from creelhouse.sources import schemas
 from creelhouse.sources.schemas import Dataset
 
 
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with its declared columns."""
-    apply_defaults(spark)
     return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 
@@ -25,11 +23,20 @@ class Register:
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._replaced: dict[Dataset, Records] = {}
 
     def __getitem__(self, dataset: Dataset) -> Records:
         """The current snapshot of one of the five source datasets."""
+        if dataset in self._replaced:
+            return self._replaced[dataset]
         return Records(self._table(dataset.name, dataset.columns), (dataset.id,))
 
+    def replacing(self, datasets: Mapping[Dataset, Records]) -> Register:
+        """The same folder, but with these records in the place of some datasets."""
+        other = Register(self.spark, self.folder)
+        other._replaced = {**self._replaced, **datasets}
+        return other
+
     def fee_types(self) -> DataFrame:
         return self._table(schemas.FEE_TYPE_TABLE, schemas.FEE_TYPE_COLUMNS)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -19,11 +22,13 @@ class Location:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
-    def count_files(self) -> int:
-        """One for a file; for a folder, its entries that Spark does not take for hidden."""
-        if self._system.getFileStatus(self._path).isFile():
-            return 1
-        return len(self._system.globStatus(self._new_path(self._path, "[^_.]*")))
+    def file_sizes(self) -> list[int]:
+        """The size of this file, or of a folder's entries that Spark does not take for hidden."""
+        own = self._system.getFileStatus(self._path)
+        if own.isFile():
+            return [own.getLen()]
+        entries = self._system.globStatus(self._new_path(self._path, "[^_.]*"))
+        return [entry.getLen() for entry in entries]
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
@@ -59,3 +64,8 @@ class Location:
     def _rename(self, source, target) -> None:
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+
+
+def input_sizes(frame: DataFrame) -> Iterator[int]:
+    """The sizes of the files behind ``frame``, each looked up only when it is asked for."""
+    return (Location(frame.sparkSession, unquote(file)).size() for file in frame.inputFiles())

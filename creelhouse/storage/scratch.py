@@ -11,6 +11,14 @@ from creelhouse.functions.sql import exprs
 from creelhouse.session import work_folder
 from creelhouse.storage.files import Location
 
+# Parquet buffers and reads rows by the thousand. These options keep that small for very large rows.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.row.count.limit": "16",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 
 class Scratch:
     """A private folder for results that a job reads several times or builds on in a loop.
@@ -34,10 +42,10 @@ class Scratch:
         """A path in this folder that has not been used yet."""
         return f"{self._folder}/{next(self._numbers)}"
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, *, large_rows: bool = False) -> DataFrame:
         """Write ``frame`` and return it as read back."""
-        path = self.new_path()
-        frame.write.parquet(path, compression="zstd")
+        path, options = self.new_path(), LARGE_ROW_OPTIONS if large_rows else {}
+        frame.write.options(**options).parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def save_measuring(self, frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

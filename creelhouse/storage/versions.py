@@ -4,16 +4,20 @@ Overwriting Parquet in place is neither atomic nor safe against a failed job. In
 publication goes to a new folder ``v<number>-<random>``, and writing its small manifest last makes
 it the current version. Published files are never changed or removed. A folder has one writer at
 a time and any number of readers.
+
+A version need not write everything anew. Its manifest may point to tables of earlier versions, and
+for a table that is split into hash buckets, to each bucket where it was last written.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from threading import Event
 from typing import Any
 
@@ -22,12 +26,23 @@ from pyspark.sql.types import StructType
 
 from creelhouse.errors import MissingInput
 from creelhouse.parallel import concurrently
-from creelhouse.storage.files import Location
+from creelhouse.storage.files import Location, input_sizes
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 APPENDS_PER_MERGE = 16
+BUCKET_BYTES = 64 << 20
+FEWEST_BUCKETS, MOST_BUCKETS = 4, 16_384
+
+
+def bucket_count(source: DataFrame) -> int:
+    """How many buckets suit a table that is about as large as the files behind ``source``."""
+    return min(FEWEST_BUCKETS + sum(input_sizes(source)) // BUCKET_BYTES, MOST_BUCKETS)
+
+
+def _bucket(key: str, count: int) -> str:
+    return f"pmod(xxhash64(string({key})), {count})"
 
 
 def _folders_after(writes: int) -> int:
@@ -42,12 +57,17 @@ def _folders_after(writes: int) -> int:
 
 @dataclass(frozen=True)
 class TableEntry:
-    """How to read a table. ``versions`` hold its files; there are several after appends."""
+    """How to read a table. ``versions`` hold its files; there are several after appends.
+
+    A table split by a hash of ``key`` has in ``buckets`` the version of each, or null if empty.
+    """
 
     versions: list[str]
     writes: int
     schema: dict[str, Any]
     file_format: str
+    key: str | None = None
+    buckets: list[str | None] | None = None
 
 
 class Version:
@@ -70,9 +90,33 @@ class Version:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self.read(table, self.tables[table].versions)
+            entry = self.tables[table]
+            if entry.buckets:
+                self._opened[table] = self.read_buckets(table, range(len(entry.buckets)))
+            else:
+                self._opened[table] = self.read(table, entry.versions)
         return self._opened[table]
 
+    def bucket(self, table: str) -> str:
+        """The bucket of ``table`` that a row belongs to, as an expression."""
+        return _bucket(self.tables[table].key, len(self.tables[table].buckets))
+
+    def buckets_of(self, table: str, keys: DataFrame) -> list[int]:
+        """The buckets of ``table`` in which the ``keys`` fall."""
+        return sorted(row[0] for row in keys.selectExpr(self.bucket(table)).distinct().collect())
+
+    def read_buckets(self, table: str, numbers: Iterable[int]) -> DataFrame:
+        """The rows in some buckets of a table. No other file is listed or opened."""
+        entry = self.tables[table]
+        holders = ((number, entry.buckets[number]) for number in numbers)
+        paths = [f"{self.folder.path}/{name}/{table}/bucket={n}" for n, name in holders if name]
+        return self.spark.read.schema(StructType.fromJson(entry.schema)).parquet(*paths)
+
+    def rows_of(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table that have one of the ``keys``."""
+        nearby = self.read_buckets(table, self.buckets_of(table, keys))
+        return nearby.join(keys, self.tables[table].key, "left_semi").select(nearby.columns)
+
     def read(self, table: str, versions: Sequence[str]) -> DataFrame:
         """The rows of a table that lie in the folders of these versions."""
         return self.spark.read.load(
@@ -101,8 +145,11 @@ class Version:
 class Draft(Version):
     """A version being written. Its tables can be read back before anyone else sees them."""
 
-    def __init__(self, folder: VersionedFolder, properties: dict[str, Any]) -> None:
-        self.previous = folder.current()
+    def __init__(
+        self, folder: VersionedFolder, previous: Version | None, properties: dict[str, Any]
+    ) -> None:
+        self.previous = previous
+        self.written_at: dict[str, float] = {}
         number = int(self.previous.name[1:].split("-")[0]) + 1 if self.previous else 1
         super().__init__(folder, f"v{number:010d}-{uuid.uuid4().hex[:12]}", {}, properties)
         self._finished: dict[str, Event] = {}
@@ -130,15 +177,46 @@ class Draft(Version):
             if merged := earlier.versions[len(kept) :]:
                 rows = rows.unionByName(self.previous.read(table, merged))
         writer = rows.write.format(file_format)
+        if file_format == "text":
+            writer = writer.option("maxRecordsPerFile", 0)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/{table}")
         schema = rows.schema.jsonValue()
-        self.tables[table] = TableEntry([*kept, self.name], writes, schema, file_format)
-        self.folder.on_table(table)
-
-    def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Plan and store tables side by side.
+        self._record(table, TableEntry([*kept, self.name], writes, schema, file_format))
+
+    def write_buckets(self, table: str, rows: DataFrame, key: str, count: int) -> None:
+        """Store ``rows`` in ``count`` hash buckets that later versions can replace one by one."""
+        self._write_buckets(table, rows, key, [None] * count)
+
+    def replace_buckets(self, table: str, numbers: Collection[int], rows: DataFrame) -> None:
+        """Store ``rows`` as the new content of some buckets, and keep all others where they are."""
+        earlier = self.previous.tables[table]
+        if not numbers:
+            self._record(table, replace(earlier, schema=rows.schema.jsonValue()))
+            return
+        numbers = set(numbers)
+        kept = [None if number in numbers else name for number, name in enumerate(earlier.buckets)]
+        self._write_buckets(table, rows, earlier.key, kept)
+
+    def replace_rows(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows that have one of the ``keys``, as they do too."""
+        touched = self.previous.buckets_of(table, keys)
+        nearby = self.previous.read_buckets(table, touched)
+        others = nearby.join(keys, self.previous.tables[table].key, "left_anti")
+        merged = others.select(nearby.columns).unionByName(rows, allowMissingColumns=True)
+        self.replace_buckets(table, touched, merged)
+
+    def keep_the_rest(self) -> None:
+        """Take over, without copying, the previous version's tables that have not been written."""
+        self.tables = self.previous.tables | self.tables
+
+    def write_all(
+        self,
+        tables: Mapping[str, Callable[[], DataFrame]],
+        buckets: Mapping[str, tuple[str, int]] | None = None,
+    ) -> None:
+        """Plan and store tables side by side; those in ``buckets`` by that key and in that many.
 
         A table may read from the draft those that are listed before it, and then waits for them.
         """
@@ -146,12 +224,32 @@ class Draft(Version):
 
         def store(table: str) -> None:
             try:
-                self.write(table, tables[table]())
+                if buckets and table in buckets:
+                    self.write_buckets(table, tables[table](), *buckets[table])
+                else:
+                    self.write(table, tables[table]())
             finally:
                 self._finished[table].set()
 
         concurrently(self.spark, store, tables)
 
+    def _write_buckets(self, table: str, rows: DataFrame, key: str, kept: list[str | None]) -> None:
+        path = f"{self.path}/{table}"
+        placed = rows.selectExpr("*", f"{_bucket(key, len(kept))} AS bucket")
+        # Unlike a plain repartitioning, this lets adaptive execution split the bucket of a hot key.
+        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        filled = set(Location(self.spark, path).names("bucket=*"))
+        buckets = [self.name if f"bucket={n}" in filled else name for n, name in enumerate(kept)]
+        versions = sorted({self.name, *filter(None, buckets)})
+        schema = rows.schema.jsonValue()
+        self._record(table, TableEntry(versions, 1, schema, "parquet", key, buckets))
+
+    def _record(self, table: str, entry: TableEntry) -> None:
+        self.tables[table] = entry
+        self._opened.pop(table, None)
+        self.written_at[table] = time.monotonic()
+        self.folder.on_table(table)
+
 
 class VersionedFolder:
     """The published versions of one set of tables.
@@ -168,9 +266,12 @@ class VersionedFolder:
         self.on_table = on_table
 
     @contextmanager
-    def publish(self, **properties: Any) -> Iterator[Draft]:
-        """Yield a draft that becomes current if the block succeeds, and is removed otherwise."""
-        draft = Draft(self, properties)
+    def publish(self, after: Version | None = None, **properties: Any) -> Iterator[Draft]:
+        """Yield a draft that becomes current if the block succeeds, and is removed otherwise.
+
+        A writer that knows the current version passes it as ``after``, which spares a listing.
+        """
+        draft = Draft(self, after or self.current(), properties)
         try:
             yield draft
             tables = {name: asdict(entry) for name, entry in sorted(draft.tables.items())}
@@ -179,6 +280,7 @@ class VersionedFolder:
         except BaseException:
             Location(self.spark, draft.path).remove()
             raise
+        draft.previous = None
         log.info("published %s", draft.path)
 
     def current(self) -> Version | None:

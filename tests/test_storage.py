@@ -7,7 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from creelhouse.errors import MissingInput
-from creelhouse.session import QUERY_DEFAULTS, apply_defaults, shared_folder, work_folder
+from creelhouse.session import (
+    REPEATED_JSON_KEYS,
+    allow_repeated_json_keys,
+    shared_folder,
+    work_folder,
+)
 from creelhouse.storage import versions
 from creelhouse.storage.scratch import Scratch
 from tests.support.failures import Interrupted, files_under
@@ -102,9 +107,23 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_defaults_leave_the_choices_of_a_session_alone(spark):
     other = spark.newSession()
-    unset, chosen = QUERY_DEFAULTS
-    other.conf.unset(unset)
-    other.conf.set(chosen, "true")
-    apply_defaults(other)
-    assert other.conf.get(unset) == QUERY_DEFAULTS[unset]
-    assert other.conf.get(chosen) == "true" != QUERY_DEFAULTS[chosen]
+    other.conf.unset(REPEATED_JSON_KEYS)
+    allow_repeated_json_keys(other)
+    assert other.conf.get(REPEATED_JSON_KEYS) == "true"
+    other.conf.set(REPEATED_JSON_KEYS, "false")
+    allow_repeated_json_keys(other)
+    assert other.conf.get(REPEATED_JSON_KEYS) == "false"
+
+
+def test_replacing_rows_rewrites_only_their_buckets_and_can_empty_one(spark, target):
+    with target.publish() as first:
+        first.write_buckets("numbers", spark.range(40).selectExpr("id", "'old' AS age"), "id", 8)
+    emptied = first.read_buckets("numbers", [3]).select("id")
+    renewed = first.read_buckets("numbers", [5]).selectExpr("min(id) AS id", "'new' AS age")
+    with target.publish() as second:
+        second.replace_rows("numbers", emptied.union(renewed.select("id")), renewed)
+    expected = [first.name] * 3 + [None, first.name, second.name] + [first.name] * 2
+    assert target.require("numbers").tables["numbers"].buckets == expected
+    ages = dict(target.require()["numbers"].groupBy("age").count().collect())
+    assert ages == {"old": 39 - emptied.count(), "new": 1}
+    assert target.superseded() == []
