@@ -6,6 +6,7 @@ becomes null. A variant keeps the JSON type, so a value can be checked before it
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from creelhouse.functions.sql import literal, literals
@@ -16,33 +17,41 @@ SECRET = "apiKey"
 
 _PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# Spark's parsers stop after the first value and overlook whatever follows it. The text is
-# therefore parsed inside an object whose last property is only reached if nothing follows.
-_END = "end_of_enclosed_json"
-
-
-def _enclosed(text: str) -> str:
-    return f"""concat('{{"value":', {text}, ',"{_END}":true}}')"""
+# Spark's parsers stop after the first value and overlook whatever follows it. The text is therefore
+# parsed as the first of exactly two elements, and the second is a mark that no text can guess.
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def parse(text: str) -> str:
     """Parse one JSON value of any type; read the outcome with ``parsed_value``."""
-    outcome = f"STRUCT<value: VARIANT, {_END}: BOOLEAN, misfit: STRING>"
-    return f"try_cast(try_parse_json({_enclosed(text)}) AS {outcome})"
+    return as_list(f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))""")
 
 
-def parse_as(text: str, data_type: str) -> str:
-    """Like ``parse``, with Spark's own reader; any value that does not fit spoils the outcome."""
-    outcome = f"value {data_type}, {_END} BOOLEAN, misfit STRING"
+def parsed_value(outcome: str) -> str:
+    """The variant in a column made by ``parse``; null if the text was not one JSON value."""
+    marked = f"array_size({outcome}) = 2 AND try_cast(get({outcome}, 1) AS STRING) = '{_END}'"
+    return f"IF({marked}, {outcome}[0], NULL)"
+
+
+def parse_record(text: str, fields: str) -> str:
+    """Parse one object with Spark's own reader; read the outcome with ``parsed_record``."""
+    enclosed = f"""concat('{{"{_END}":[', {text}, ',{{"{_END}":true}}]}}')"""
+    outcome = f"{_END} ARRAY<STRUCT<{fields}, {_END} BOOLEAN>>, misfit STRING"
     options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                      'columnNameOfCorruptRecord', 'misfit')"""
-    return f"from_json({_enclosed(text)}, '{outcome}', {options})"
+    return f"from_json({enclosed}, '{outcome}', {options})"
 
 
-def parsed_value(outcome: str) -> str:
-    """The value in a column made by ``parse`` or ``parse_as``; null if parsing failed."""
-    return f"IF({outcome}.{_END} AND {outcome}.misfit IS NULL, {outcome}.value, NULL)"
+def parsed_record(outcome: str) -> str:
+    """The struct that ``parse_record`` read, with one spare field at its end.
+
+    It is null if the text was not one object or if any value did not fit its field.
+    """
+    items = f"{outcome}.{_END}"
+    marked = f"array_size({items}) = 2 AND get({items}, 1).{_END}"
+    return f"IF({outcome}.misfit IS NULL AND {marked}, {items}[0], NULL)"
 
 
 def may_bend(text: str, columns: Mapping[str, str]) -> str:
@@ -103,9 +112,38 @@ def typed(value: str, data_type: str) -> str:
     return f"IF({readable}, {converted}, NULL)"
 
 
+def identifier(value: str, data_type: str) -> str:
+    """Like ``typed``, but a number in quotes does not identify the record with that number."""
+    if data_type == "STRING":
+        return typed(value, data_type)
+    return f"IF(schema_of_variant({value}) = 'STRING', NULL, {typed(value, data_type)})"
+
+
+def with_plain_numbers(json: str) -> str:
+    """A variant's JSON text, in which numbers of equal value are then also spelt alike.
+
+    Variants print plain decimals without trailing zeros, except for what came with an exponent.
+    """
+    tokens = f"regexp_extract_all({json}, {literal(_STRING + '|[-0-9][-0-9.E]*+|.')}, 0)"
+    floating = literal(r"\A[-0-9.]+(?:E|\.0\z)")
+    plain = f"IF(t RLIKE {floating}, format_number(double(t) + 0, '0.{'#' * 340}'), t)"
+    suspect = literal(r"[0-9](?:E-?[0-9]+|\.0)[,}\]]")
+    return f"IF({json} RLIKE {suspect}, array_join(transform({tokens}, t -> {plain}), ''), {json})"
+
+
 def without_secret(json: str) -> str:
-    """JSON text with the value of any ``apiKey`` property masked."""
-    name = rf'"{SECRET}"\s*+:\s*+'
-    secret = rf'{name}(?:"(?:[^"\\]++|\\.)*+"|[-+.0-9Ee]++)'
-    masked = f'"{SECRET}":"***"'
-    return f"regexp_replace({json}, {literals([secret, masked])})"
+    """JSON text with the value of any ``apiKey`` property masked, whatever its type."""
+    name, masked = rf'"{SECRET}"\s*+:\s*+', f'"{SECRET}":"***"'
+    simple = f"regexp_replace(doc, {literals([f'{name}(?:{_STRING}|[-+.0-9a-zE]++)', masked])})"
+    # No pattern can match nested brackets, so lists and objects are skipped token by token.
+    opening = name + r"[\[{]"
+    token = rf'{opening}|[\[\]{{}}]|(?:(?!{opening}){_STRING}|[^"\[\]{{}}]++)++'
+    change = "CASE WHEN right(t, 1) IN ('[', '{') THEN 1 WHEN t IN (']', '}') THEN -1 ELSE 0 END"
+    inside = f"s.depth > 0 OR t RLIKE {literal('^' + opening)}"
+    step = f"""CASE WHEN {inside}
+        THEN (IF(s.depth = 0, s.kept || '{masked}', s.kept) AS kept, s.depth + {change} AS depth)
+        ELSE (s.kept || t AS kept, 0 AS depth) END"""
+    tokens = f"regexp_extract_all({simple}, {literal(token)}, 0)"
+    nested = f"aggregate({tokens}, ('' AS kept, 0 AS depth), (s, t) -> {step}).kept"
+    either = f"IF(doc RLIKE {literal(opening)}, {nested}, {simple})"
+    return f"transform(array({json}), doc -> {either})[0]"

@@ -68,7 +68,10 @@ def test_variation_keeps_its_sign_from_a_negative_base(check):
 
 
 def test_json_followed_by_anything_is_invalid(check):
-    invalid = dict.fromkeys(["", "{} x", "{}}", "[1][2]", "[1,]", "{'a': 1}", "NaN"])
+    invalid = dict.fromkeys(["", "{} x", "{}}", "[1][2]", "[1,]", "{'a': 1}", "NaN", "1,2", "1,2]"])
+    invalid |= dict.fromkeys(
+        ['{"data":[{"a":1}]},"hasNextPage":true', '{"data":[1,2]},"value":{"data":[]}']
+    )
     cases = {' {"a": 1} ': '{"a":1}', "null": "null", **invalid}
     check(f"to_json({variants.parsed_value('outcome')})", cases, outcome=variants.parse("x"))
 
@@ -92,5 +95,9 @@ def test_the_secret_is_masked_and_nothing_else(check):
     cases = {
         '{"apiKey" : "made\\"up", "a": "apiKey"}': '{"apiKey":"***", "a": "apiKey"}',
         '[{"apiKey":1234}]': '[{"apiKey":"***"}]',
+        '{"a":["["],"apiKey":["]",{"apiKey":{}}],"b":{"apiKey":true}}': (
+            '{"a":["["],"apiKey":"***","b":{"apiKey":"***"}}'
+        ),
+        '{"apiKey": {"made": "up"}}': '{"apiKey":"***"}',
     }
     check(variants.without_secret("x"), cases)
