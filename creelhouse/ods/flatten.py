@@ -70,6 +70,7 @@ ENGINES = KeyedList("navire_moteur", VESSELS, "moteur_id", ranked=True)
 FISHERIES = KeyedList("carte_pecherie_specifique", CARDS, "code")
 ZONES = KeyedList("capture_zone", CAPTURES, "zone_peche_id", greatest_wins=True)
 KEYED_LISTS = (ENGINES, FISHERIES, ZONES)
+CHILD_TABLES = {CAMPAIGNS: FEE_TABLE, **{child.parent: child.table for child in KEYED_LISTS}}
 
 
 def fee_amount(fee_type: str) -> str:
@@ -93,6 +94,14 @@ def fee_lines(campaigns: Records) -> DataFrame:
     return unpivot_fees(campaigns.derive(*FEE_AMOUNTS).once())
 
 
+def child_rows(dataset: Dataset, records: Records) -> DataFrame:
+    """The rows that the records of a dataset with a nested list give to its child table."""
+    if dataset is CAMPAIGNS:
+        return fee_lines(records)
+    (child,) = (child for child in KEYED_LISTS if child.parent is dataset)
+    return child.rows(records).once()
+
+
 def ambiguous_fee_lists(campaigns: Records) -> DataFrame:
     """The campaigns that list several fee objects, with these lists."""
     several = campaigns.where(f"array_size({CAMPAIGNS.nested}) > 1")
