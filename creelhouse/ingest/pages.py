@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creelhouse.functions import variants
-from creelhouse.functions.sql import exprs, literals
+from creelhouse.functions.sql import exprs, literal, literals
 from creelhouse.operators.lookup import lookup
-from creelhouse.session import apply_defaults
+from creelhouse.session import allow_repeated_json_keys
 from creelhouse.sources.schemas import CHAIN, DATASETS, DOWNLOAD, PAGE
 
 KNOWN_DATASET = f"dataset IN ({literals(dataset.name for dataset in DATASETS)})"
@@ -19,7 +19,7 @@ KNOWN_DATASET = f"dataset IN ({literals(dataset.name for dataset in DATASETS)})"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``payload`` (the body as a variant) and ``data`` (its list); null if unreadable."""
-    apply_defaults(pages.sparkSession)
+    allow_repeated_json_keys(pages.sparkSession)
     return (
         pages.selectExpr("*", f"{variants.parse('body')} AS outcome")
         .selectExpr("* EXCEPT (outcome)", f"{variants.parsed_value('outcome')} AS payload")
@@ -112,11 +112,17 @@ def chain_summaries(pages: DataFrame) -> DataFrame:
 
 
 def download_summaries(pages: DataFrame) -> DataFrame:
-    """One row per download. It is ``complete`` if the chains of all five datasets are."""
+    """One row per download. It is ``complete`` if the chains of all five datasets are.
+
+    ``chain_pages`` has the pages of each of those, in the order of ``DATASETS``.
+    """
+    by_dataset = (f"sum(IF(dataset = {literal(dataset.name)}, pages, 0))" for dataset in DATASETS)
     return chain_summaries(pages).groupBy(*DOWNLOAD).agg(
         *exprs(
             "sum(pages) AS pages",
+            f"array({', '.join(by_dataset)}) AS chain_pages",
             "date(min(started_at)) AS taken_on",
+            "max(ended_at) AS ended_at",
             f"count_if(complete AND {KNOWN_DATASET}) = {len(DATASETS)} AS complete",
         )
     )

@@ -18,7 +18,7 @@ from creelhouse.storage.versions import Version, VersionedFolder
 def typed_records(pages: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
     """The objects in a dataset's pages as typed ``columns``, with a count of ``bad_values``."""
     place = (*DOWNLOAD, "page_no")
-    bodies = _bodies_once(pages, f"dataset = {literal(dataset.name)}")
+    bodies = pages.where(f"dataset = {literal(dataset.name)}")
     given = " + ".join(f"int({variants.is_given(variants.get('record', c))})" for c in columns)
     read = " + ".join(f"int({name} IS NOT NULL)" for name in columns)
     return (
@@ -26,6 +26,7 @@ def typed_records(pages: DataFrame, dataset: Dataset, columns: Sequence[str]) ->
         .where(variants.is_object("record"))
         .selectExpr("*", *(f"{declared_value(dataset, name)} AS {name}" for name in columns))
         .selectExpr(*place, "record_no", *columns, f"{given} - ({read}) AS bad_values")
+        .distinct()
     )
 
 
@@ -34,7 +35,7 @@ def faulty_records(pages: DataFrame) -> DataFrame:
     records = page_records(parse_pages(pages.where(KNOWN_DATASET)), *PAGE)
     content = variants.without_secret("to_json(record)")
     return (
-        records.selectExpr("*", f"{_by_dataset(shape_fault)} AS reason")
+        records.selectExpr("*", f"{by_dataset(shape_fault)} AS reason")
         .where("reason IS NOT NULL")
         .selectExpr(*PAGE, "record_no", "reason", f"{content} AS content")
         .distinct()
@@ -57,23 +58,23 @@ def property_audit(pages: DataFrame) -> DataFrame:
 
     A ``residual`` property is declared as a flat column but comes as an object or a list.
     """
-    records = page_records(parse_pages(_bodies_once(pages, KNOWN_DATASET)), "dataset")
+    pages = pages.where(KNOWN_DATASET)
     is_nested = f"{variants.is_object('value')} OR {variants.as_list('value')} IS NOT NULL"
+    tests = {"present": "true", "null_values": "is_variant_null(value)", "nested_values": is_nested}
+    per_page = (
+        page_records(parse_pages(pages), *PAGE)
+        .selectExpr(*PAGE, f"explode({variants.as_properties('record')}) AS (property, value)")
+        .groupBy(*PAGE, "property")
+        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in tests.items())))
+    )
+    # Pages that are logged again are exact copies, so dividing by their number undoes them.
     counts = (
-        records.selectExpr(
-            "dataset", f"explode({variants.as_properties('record')}) AS (property, value)"
-        )
+        per_page.join(pages.groupBy(*PAGE).count(), list(PAGE))
         .groupBy("dataset", "property")
-        .agg(
-            *exprs(
-                "count(*) AS present",
-                "count_if(is_variant_null(value)) AS null_values",
-                f"count_if({is_nested}) AS nested_values",
-            )
-        )
+        .agg(*exprs(*(f"sum({name} DIV count) AS {name}" for name in tests)))
     )
-    declared = _by_dataset(lambda dataset: f"property IN ({literals(dataset.columns)})")
-    flat = _by_dataset(lambda dataset: f"property IN ({literals(dataset.flat)})")
+    declared = by_dataset(lambda dataset: f"property IN ({literals(dataset.columns)})")
+    flat = by_dataset(lambda dataset: f"property IN ({literals(dataset.flat)})")
     return counts.selectExpr(
         "dataset",
         "property",
@@ -85,10 +86,7 @@ def property_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def _bodies_once(pages: DataFrame, condition: str) -> DataFrame:
-    return pages.where(condition).selectExpr(*PAGE, "body").distinct()
-
-
-def _by_dataset(rule: Callable[[Dataset], str]) -> str:
+def by_dataset(rule: Callable[[Dataset], str]) -> str:
+    """An expression that applies ``rule`` for the dataset named in the column ``dataset``."""
     cases = (f"WHEN {literal(dataset.name)} THEN {rule(dataset)}" for dataset in DATASETS)
     return f"CASE dataset {' '.join(cases)} END"
