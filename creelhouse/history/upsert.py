@@ -1,70 +1,73 @@
-"""Incremental load of campaigns: later deliveries merged into the stored records."""
+"""Incremental load of campaigns: later deliveries merged into the stored records.
+
+Campaigns and fee lines lie in hash buckets of the campaign id, and a merge rewrites only those in
+which a delivery wins.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from creelhouse.history.changes import content
+from creelhouse.history.changes import NEWEST_FIRST, UNDELIVERED, content
 from creelhouse.ods.flatten import FEE_TABLE, fee_lines
 from creelhouse.operators.records import Records, first_per_key
+from creelhouse.parallel import concurrently
 from creelhouse.sources.schemas import CAMPAIGNS
-from creelhouse.storage.versions import Draft, Version, VersionedFolder
-
-_NEWEST_FIRST = "extracted_at DESC, delivery_id DESC"
-_VALUES = [name for name in CAMPAIGNS.columns if name != CAMPAIGNS.id]
+from creelhouse.storage.versions import Version, VersionedFolder, bucket_count
 
 
 def store_campaigns(campaigns: Records, target: VersionedFolder) -> Version:
     """Publish a snapshot's campaigns and fee lines as the state that deliveries are merged into."""
     state = campaigns.once().selectExpr(
         "*",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at",
-        "bigint(NULL) AS delivery_id",
+        *UNDELIVERED,
+        f"IF(false, {content(CAMPAIGNS)}, NULL) AS original",
         "'unchanged' AS change_kind",
         "CAST(NULL AS TIMESTAMP_NTZ) AS integrated_at",
     )
+    tables = {CAMPAIGNS.name: lambda: state, FEE_TABLE: lambda: fee_lines(campaigns)}
     with target.publish() as draft:
-        _write_state(draft, state)
+        draft.write_all(tables, dict.fromkeys(tables, (CAMPAIGNS.id, bucket_count(state))))
     return draft
 
 
 def merge_deliveries(deliveries: DataFrame, target: VersionedFolder) -> Version:
     """Publish the stored campaigns with each one's newest delivery applied.
 
-    Every row remembers the delivery that it comes from, so deliveries that were already applied,
-    or that are older than it, change nothing. ``change_kind`` and ``integrated_at`` describe the
-    last delivery that really altered the record.
+    A replaced row remembers the delivery that it comes from and the ``original`` content of the
+    snapshot. ``change_kind`` and ``integrated_at`` follow from just those two, so the outcome is
+    the same however the deliveries are ordered, repeated or split over merges.
     """
-    packed = f"struct(* EXCEPT ({CAMPAIGNS.id}))"
-    differs = f"old IS NULL OR {content(CAMPAIGNS, 'old')} != {content(CAMPAIGNS, 'new')}"
-    stored = target.require(CAMPAIGNS.name)[CAMPAIGNS.name]
-    newest = first_per_key(deliveries, [CAMPAIGNS.id], _NEWEST_FIRST)
-    replaces = """new IS NOT NULL AND (old.delivery_id IS NULL
-                  OR (new.extracted_at, new.delivery_id) > (old.extracted_at, old.delivery_id))"""
-    merged = (
-        stored.selectExpr(CAMPAIGNS.id, f"{packed} AS old")
-        .join(newest.selectExpr(CAMPAIGNS.id, f"{packed} AS new"), CAMPAIGNS.id, "full")
-        .selectExpr("*", f"{replaces} AS replaces")
-        .selectExpr("*", f"replaces AND ({differs}) AS alters")
-        .selectExpr(
-            CAMPAIGNS.id,
-            *(
-                f"IF(replaces, new.{name}, old.{name}) AS {name}"
-                for name in (*_VALUES, "extracted_at", "delivery_id")
-            ),
-            """CASE WHEN old IS NULL THEN 'new'
-                    WHEN alters THEN 'modified'
-                    ELSE old.change_kind END AS change_kind""",
-            "IF(alters, new.received_at, old.integrated_at) AS integrated_at",
-        )
-    )
-    with target.publish() as draft:
-        _write_state(draft, merged)
+    stored = target.require(CAMPAIGNS.name)
+    with target.publish(stored) as draft:
+        draft.write("replacements", _replacements(deliveries, stored))
+        rows = draft["replacements"]
+        tables = {
+            CAMPAIGNS.name: rows,
+            FEE_TABLE: fee_lines(Records(rows, (CAMPAIGNS.id,), has_copies=False)),
+        }
+        ids = rows.select(CAMPAIGNS.id)
+        concurrently(draft.spark, lambda name: draft.replace_rows(name, ids, tables[name]), tables)
     return draft
 
 
-def _write_state(draft: Draft, campaigns: DataFrame) -> None:
-    """Fee lines are flattened again from the written records: no join, and none can be stale."""
-    draft.write(CAMPAIGNS.name, campaigns)
-    written = Records(draft[CAMPAIGNS.name], (CAMPAIGNS.id,), has_copies=False)
-    draft.write(FEE_TABLE, fee_lines(written))
+def _replacements(deliveries: DataFrame, stored: Version) -> DataFrame:
+    """The new state of the campaigns for which a delivery is newer than what is stored."""
+    old = stored.read_buckets(CAMPAIGNS.name, stored.buckets_of(CAMPAIGNS.name, deliveries))
+    original = f"IF(delivery_id IS NULL, {content(CAMPAIGNS)}, original) AS original"
+    old = old.selectExpr(CAMPAIGNS.id, "(extracted_at, delivery_id) AS applied", original)
+    return (
+        first_per_key(deliveries, [CAMPAIGNS.id], NEWEST_FIRST)
+        .join(old, CAMPAIGNS.id, "left")
+        .where("applied.delivery_id IS NULL OR (extracted_at, delivery_id) > applied")
+        .selectExpr(
+            *CAMPAIGNS.columns,
+            "extracted_at",
+            "delivery_id",
+            "original",
+            f"""CASE WHEN original IS NULL THEN 'new'
+                     WHEN original != {content(CAMPAIGNS)} THEN 'modified'
+                     ELSE 'unchanged' END AS change_kind""",
+            "IF(change_kind = 'unchanged', NULL, received_at) AS integrated_at",
+        )
+    )

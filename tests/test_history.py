@@ -53,10 +53,36 @@ def test_merges_replace_fee_lines_and_ignore_what_is_old(spark, register, target
 
     # The same three again, and a late one that was extracted before the one already applied.
     again = merge_deliveries(source.deliveries(), target)
-    for table in merged.tables:
+    assert again["replacements"].isEmpty()
+    for table in (CAMPAIGNS.name, "campagne_frais"):
         assert_same_frames(again[table], merged[table])
 
 
+@pytest.mark.parametrize("merges", [["< 9"], ["< 3", "> 2"], ["> 2", "< 3"]])
+def test_the_outcome_does_not_depend_on_how_deliveries_are_split(spark, register, target, merges):
+    stored = [campaign(name, mat=1) for name in ("undone", "resent", *map(str, range(30)))]
+    deliveries = [
+        delivery(1, 1, campaign("undone", mat=2)),
+        delivery(2, 1, campaign("resent", mat=2)),
+        delivery(3, 2, campaign("undone", mat=1)),
+        delivery(4, 2, campaign("resent", mat=2)),
+        delivery(9, 2, campaign("7", mat=2)),
+    ]
+    source = Register(spark, register(campaigns=stored, deliveries=deliveries))
+    store_campaigns(source[CAMPAIGNS], target)
+    for chosen in merges:
+        arrived = source.deliveries().where(f"delivery_id {chosen} AND delivery_id < 9")
+        merge_deliveries(arrived, target)
+    delivered = target.require()[CAMPAIGNS.name].where("delivery_id IS NOT NULL")
+    assert_same_rows(
+        delivered.select("campagne_id", "change_kind", "integrated_at").collect(),
+        [("undone", "unchanged", None), ("resent", "modified", datetime(2026, 11, 4))],
+    )
+    last = merge_deliveries(source.deliveries(), target)
+    for table in (CAMPAIGNS.name, "campagne_frais"):
+        assert last.tables[table].buckets.count(last.name) == 1 and last[table].count() == 32
+
+
 def test_absence_and_changing_back_start_new_versions(spark, register):
     lengths = {"s1": 6, "s2": 6, "s3": 7, "s4": 6, "s6": 6}
     archive = [
