@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creelhouse.sources.schemas import ddl
 from creelhouse.storage.versions import Draft, VersionedFolder
 
-_SALTS = 1024
-
 
 def read_inbox(
     spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int = 1000
@@ -24,11 +23,17 @@ def read_inbox(
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, however late its copies come; so there is no watermark and state only grows.
 
-    Streams do not combine rows ahead of a shuffle. A first step, salted with the input partition,
-    therefore spreads a much-copied record over many tasks and lets through one copy from each.
+    Streams do not combine rows ahead of a shuffle. Each task therefore first drops the copies
+    within the record batches that it reads, so that a much-copied record cannot flood one task.
     """
-    salted = stream.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates(list(key))
 
 
 def publish_batches(
@@ -43,16 +48,18 @@ def publish_batches(
     stops. Each version records its batch. If the query dies between publishing and its own commit,
     Spark offers that batch again after the restart, and it is recognised instead of counted twice.
     """
+    current = target.current()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = target.current()
+        nonlocal current
         published = current.properties.get("batch", -1) if current else -1
         if batch_id == published:
             # Stateful operators only update their state if the batch is read.
             batch.write.format("noop").mode("append").save()
         elif batch_id == published + 1:
-            with target.publish(batch=batch_id) as draft:
+            with target.publish(current, batch=batch_id) as draft:
                 apply(batch, draft)
+            current = draft
         else:
             raise RuntimeError(f"the checkpoint in {target.path} does not match its versions")
 

@@ -1,32 +1,29 @@
 """Yearly accounts kept current while corrections arrive late and out of order.
 
-``versions`` is an append-only ledger of the campaign versions that have counted at some time.
-A batch looks up only its own campaigns there, takes back the amounts of the versions that it
-replaces and adds its own. What it writes grows with the batch, not with the history.
+``campaigns`` holds the version of each campaign that counts, in hash buckets, and ``subtotals``
+the sums of each bucket by year. A batch rewrites the buckets that it touches and sums them anew.
+Nothing is ever subtracted, so amounts of any size leave no trace once they are replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creelhouse.functions.dates import calendar_date
-from creelhouse.functions.sql import as_rows, exprs
-from creelhouse.operators.records import Records
-from creelhouse.operators.reshape import union_all
-from creelhouse.storage.versions import Draft, Version, VersionedFolder
+from creelhouse.functions.sql import exprs
+from creelhouse.history.changes import NEWEST_FIRST, UNDELIVERED
+from creelhouse.operators.records import Records, first_per_key
+from creelhouse.storage.versions import Draft, Version, VersionedFolder, bucket_count
 from creelhouse.streaming.batches import publish_batches
 
 AMOUNTS = ("recette", "depense", "benefice")
 
-# Decimals, because taking back a double leaves rounding dust in the total.
-_EXACT = "DECIMAL(38, 12)"
 _ACCOUNTS = (
     f"year({calendar_date('campagne_date_debut')}) AS annee",
     *(f"campagne_{name} AS {name}" for name in AMOUNTS),
 )
-# Structs compare field by field and nulls come first, so any delivery beats a starting record.
-_VERSION = f"struct(extracted_at, delivery_id, annee, {', '.join(AMOUNTS)})"
 
 
 def follow_finance(
@@ -34,49 +31,39 @@ def follow_finance(
 ) -> StreamingQuery:
     """Publish the yearly totals after each batch. ``campaigns`` start an empty ``target`` off."""
     if target.current() is None:
-        undelivered = ("CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at", "bigint(NULL) AS delivery_id")
+        starting = campaigns.derive(*_ACCOUNTS, *UNDELIVERED).once()
         with target.publish() as draft:
-            draft.write("versions", campaigns.derive(*_ACCOUNTS, *undelivered).once())
-            draft.write("totals", _add_up(_entries(draft["versions"].selectExpr("*", "1 AS sign"))))
+            draft.write_buckets("campaigns", starting, "campagne_id", bucket_count(starting))
+            _write_totals(draft, _subtotals(draft, draft["campaigns"]))
     arriving = deliveries.selectExpr("campagne_id", *_ACCOUNTS, "extracted_at", "delivery_id")
     return publish_batches(arriving, target, _apply, every)
 
 
 def yearly_finance(published: Version) -> DataFrame:
     """Campaigns and amounts per year of departure; a null year stands for undated campaigns."""
-    amounts = (f"IF({name}_given > 0, double({name}), NULL) AS {name}" for name in AMOUNTS)
-    return published["totals"].selectExpr("annee", "campaigns", *amounts)
+    return published["totals"]
 
 
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    offered, ledger = _newest(batch, "new"), draft.previous["versions"]
-    counted = _newest(ledger.join(offered, "campagne_id", "left_semi"), "old")
-    newer = offered.join(counted, "campagne_id", "left").where("old IS NULL OR new > old")
-    draft.write("changes", newer)
-    changes = draft["changes"]
-    draft.write("versions", changes.selectExpr("campagne_id", "new.*"), append=True)
-    signed = (
-        changes.selectExpr(as_rows(("version", "sign"), [("new", 1), ("old", -1)]))
-        .where("version IS NOT NULL")
-        .selectExpr("version.*", "sign")
-    )
-    draft.write("totals", _add_up(union_all([draft.previous["totals"], _entries(signed)])))
-
-
-def _newest(versions: DataFrame, name: str) -> DataFrame:
-    return versions.groupBy("campagne_id").agg(*exprs(f"max({_VERSION}) AS {name}"))
-
-
-def _entries(signed: DataFrame) -> DataFrame:
-    """What versions add to the totals. Counting the given amounts tells a null sum from zero."""
-    return signed.selectExpr(
-        "annee",
-        "bigint(sign) AS campaigns",
-        *(f"CAST(sign * {name} AS {_EXACT}) AS {name}" for name in AMOUNTS),
-        *(f"IF({name} IS NULL, 0L, sign) AS {name}_given" for name in AMOUNTS),
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    sums = (f"sum({name}) AS {name}" for name in entries.columns if name != "annee")
-    return entries.groupBy("annee").agg(*exprs(*sums)).where("campaigns > 0")
+    touched = draft.previous.buckets_of("campaigns", batch)
+    versions = draft.previous.read_buckets("campaigns", touched).unionByName(batch)
+    newest = first_per_key(versions, ["campagne_id"], NEWEST_FIRST)
+    draft.replace_buckets("campaigns", touched, newest)
+    untouched = draft.previous["subtotals"].where(~F.col("bucket").isin(touched))
+    summed_anew = _subtotals(draft, draft.read_buckets("campaigns", touched))
+    _write_totals(draft, untouched.unionByName(summed_anew))
+
+
+def _subtotals(draft: Draft, campaigns: DataFrame) -> DataFrame:
+    placed = campaigns.selectExpr("*", f"{draft.bucket('campaigns')} AS bucket", "1L AS campaigns")
+    return _add_up(placed, "bucket", "annee")
+
+
+def _write_totals(draft: Draft, subtotals: DataFrame) -> None:
+    draft.write("subtotals", subtotals.hint("rebalance"))
+    draft.write("totals", _add_up(draft["subtotals"], "annee"))
+
+
+def _add_up(entries: DataFrame, *by: str) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in ("campaigns", *AMOUNTS))
+    return entries.groupBy(*by).agg(*exprs(*sums))

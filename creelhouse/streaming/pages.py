@@ -22,7 +22,7 @@ def land_pages(
     Bodies are stored nowhere: a broken one cannot be cleaned of the secret key with certainty.
     """
     as_text = without_secret("to_json(r)")
-    outlines = vet_pages(first_sightings(pages, PAGE)).selectExpr(
+    outlines = vet_pages(pages).selectExpr(
         *PAGE,
         "fetched_at",
         "http_status",
@@ -31,7 +31,7 @@ def land_pages(
         "has_next",
         f"IF(fault IS NULL, transform(data, r -> {as_text}), array()) AS records",
     )
-    return publish_batches(outlines, target, _land, every)
+    return publish_batches(first_sightings(outlines, PAGE), target, _land, every)
 
 
 def _land(batch: DataFrame, draft: Draft) -> None:

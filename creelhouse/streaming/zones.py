@@ -5,41 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from creelhouse.functions.lists import distinct_values
 from creelhouse.functions.numbers import total
 from creelhouse.functions.sql import exprs
 from creelhouse.model.base import CATCH, Model
-from creelhouse.model.source import zone_links
+from creelhouse.ods.flatten import ZONES
 from creelhouse.operators.lookup import lookup
-from creelhouse.operators.records import Records
 from creelhouse.sources.schemas import CAPTURES
-from creelhouse.storage.versions import Draft, VersionedFolder
+from creelhouse.storage.versions import Draft, VersionedFolder, bucket_count
 from creelhouse.streaming.batches import first_sightings, publish_batches
 
+_TOTALS = "zone_peche_id STRING, month_start DATE, captures BIGINT, weight DOUBLE"
+
 
 def follow_zone_weights(
     captures: DataFrame, model: Model, target: VersionedFolder, every: str | None = None
 ) -> StreamingQuery:
     """Publish ``totals`` by zone and month after each batch; ``model`` dates the campaigns.
 
-    A batch is totalled by campaign before it is dated, which keeps a bulk campaign out of the join.
+    The campaigns' months are stored once, in hash buckets, and a batch reads only those of its own
+    campaigns. It is totalled by campaign first, which keeps a bulk campaign out of the join.
     """
-    located = first_sightings(captures.where(f"size({CAPTURES.nested}) > 0"), [CAPTURES.id])
-    shares = zone_links(Records(located, (CAPTURES.id,), has_copies=False)).frame.selectExpr(
-        "campagne_id", "zone_peche_id", "1L AS captures", f"{CATCH['weight']} / nb_zones AS weight"
+    if target.current() is None:
+        months = model.campaigns("campagne_id", "date_debut").selectExpr(
+            "campagne_id", "trunc(date_debut, 'MM') AS month_start"
+        )
+        with target.publish() as draft:
+            draft.write_buckets("months", months, "campagne_id", bucket_count(months))
+            draft.write("totals", target.spark.createDataFrame([], _TOTALS).limit(0))
+    located = captures.where(f"size({CAPTURES.nested}) > 0").selectExpr(
+        CAPTURES.id,
+        "capture_campagne_id AS campagne_id",
+        f"{CATCH['weight']} AS weight",
+        f"{distinct_values(ZONES.keys)} AS zones",
     )
-    starts = model.campaigns("campagne_id", "date_debut")
+    shares = first_sightings(located, [CAPTURES.id]).selectExpr(
+        "campagne_id",
+        "explode(zones) AS zone_peche_id",
+        "1L AS captures",
+        "weight / size(zones) AS weight",
+    )
+    return publish_batches(shares, target, _apply, every)
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.write("batch", _add_up(batch, "campagne_id"))
-        concerned = starts.join(draft["batch"], "campagne_id", "left_semi")
-        entries = lookup(draft["batch"], concerned, "campagne_id").selectExpr(
-            "zone_peche_id", "trunc(date_debut, 'MM') AS month_start", "captures", "weight"
-        )
-        if draft.previous is not None:
-            entries = entries.unionByName(draft.previous["totals"])
-        draft.write("totals", _add_up(entries, "month_start"))
 
-    return publish_batches(shares, target, apply, every)
+def _apply(batch: DataFrame, draft: Draft) -> None:
+    draft.keep_the_rest()
+    draft.write("batch", _add_up(batch, "campagne_id"))
+    months = draft.read_buckets("months", draft.buckets_of("months", draft["batch"]))
+    entries = lookup(draft["batch"], months, "campagne_id").drop("campagne_id")
+    draft.write("totals", _add_up(entries.unionByName(draft.previous["totals"]), "month_start"))
 
 
 def _add_up(entries: DataFrame, by: str) -> DataFrame:

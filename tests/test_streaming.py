@@ -97,6 +97,22 @@ def test_corrections_replace_amounts_without_a_trace(spark, register, inbox, tar
     assert totals(older, tied, *corrections) == {2024: (1, 0.1), 2025: (1, None), None: (1, None)}
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amounts_may_have_any_size(spark, configure, register, inbox, target, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    starting = [campaign(str(number), 2024, 1e-15) for number in range(20)]
+    campaigns = SourceModel(spark, register(campaigns=starting)).register[CAMPAIGNS]
+    deliveries = inbox(DELIVERY_COLUMNS)
+    for number, (amount, total) in enumerate([(1e27, 1e27), (3e-15, 22e-15)]):
+        version = {"delivery_id": number, "extracted_at": datetime(2026, 10, 1)}
+        deliveries.deliver(campaign("7", 2024, amount, **version))
+        follow_finance(campaigns, deliveries.stream, target).awaitTermination()
+        published = target.require()
+        (year,) = yearly_finance(published).collect()
+        assert (year.campaigns, year.recette) == (20, pytest.approx(total, abs=0, rel=1e-12))
+        assert published.tables["campaigns"].buckets.count(published.name) == 1
+
+
 def test_a_crash_before_or_after_publishing_neither_loses_nor_doubles(
     spark, register, inbox, target, tmp_path
 ):
@@ -115,11 +131,15 @@ def test_a_crash_before_or_after_publishing_neither_loses_nor_doubles(
         follow_zone_weights(captures.stream, model, folder).awaitTermination()
         return {row.zone_peche_id: row[2:] for row in folder.require()["totals"].collect()}
 
+    assert totals(target) == {}
     captures.deliver(capture("a", "north", "south", "north"))
     with pytest.raises(StreamingQueryException):
         totals(failing_after("totals", target))
     assert totals(target) == {"north": (1, 5), "south": (1, 5)}
 
+    # The campaigns' months were stored at the start, so their table is not read again.
+    Path(model.register.path(CAMPAIGNS.name)).unlink()
+
     # What a crash leaves behind if it falls between publishing and Spark's own commit.
     shutil.copytree(target.path, tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
     captures.deliver(capture("a", "north", "south", "north"), capture("b", "north"))
