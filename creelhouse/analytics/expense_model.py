@@ -25,12 +25,13 @@ def train(campaigns: DataFrame, target: VersionedFolder) -> Version:
     variables = (*FEATURES, TARGET)
     averages = (f"avg({name})" for name in variables)
     covariances = (f"covar_pop({one}, {other})" for one in FEATURES for other in variables)
+    varying = (f"min({name}) < max({name})" for name in FEATURES)
     moments = campaigns.where(f"{_DESCRIBED} AND {TARGET} IS NOT NULL").selectExpr(
-        "count(*)", f"array({', '.join(averages)})", f"array({', '.join(covariances)})"
+        "count(*)", *(f"array({', '.join(part)})" for part in (averages, covariances, varying))
     )
-    examples, means, spread = moments.first()
+    examples, *measured = moments.first()
     terms = (INTERCEPT, *FEATURES)
-    fitted = _least_squares(np.array(means), np.array(spread)) if examples else [None] * len(terms)
+    fitted = _least_squares(*map(np.array, measured)) if examples else [None] * len(terms)
     coefficients = dict(zip(terms, fitted, strict=True))
     with target.publish(examples=examples, coefficients=coefficients) as draft:
         table = literal_table(draft.spark, ("term", "value"), coefficients.items())
@@ -38,14 +39,18 @@ def train(campaigns: DataFrame, target: VersionedFolder) -> Version:
     return draft
 
 
-def _least_squares(means: np.ndarray, spread: np.ndarray) -> list[float]:
-    """Intercept and slopes. Constant and collinear features get the smallest slopes that fit."""
-    spread = spread.reshape(len(FEATURES), -1)
-    among_features, with_target = spread[:, :-1], spread[:, -1]
+def _least_squares(means: np.ndarray, spread: np.ndarray, varying: np.ndarray) -> list[float]:
+    """Intercept and slopes. Collinear features get the smallest slopes that fit.
+
+    A constant feature gets slope 0. Its variance cannot tell: merging partitions leaves rounding
+    noise in it, which scaling would blow up.
+    """
+    spread = spread.reshape(len(FEATURES), -1) * varying[:, None]
+    among_features, with_target = spread[:, :-1] * varying, spread[:, -1]
     scale = np.sqrt(np.diag(among_features))
     scale[scale == 0] = 1
     correlations = among_features / np.outer(scale, scale)
-    slopes = np.linalg.lstsq(correlations, with_target / scale, rcond=1e-12)[0] / scale
+    slopes = np.linalg.lstsq(correlations, with_target / scale, rcond=1e-12)[0] / scale * varying
     return [float(means[-1] - slopes @ means[:-1]), *map(float, slopes)]
 
 

@@ -74,6 +74,21 @@ def test_the_held_out_year_is_scored_by_the_least_squares_fit(spark, folder):
         assert excess == (None if declared is None else declared - predicted)
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(399_999, 7), (400_003, 13), (123_457, 31)])
+def test_a_constant_feature_gets_no_slope_from_rounding(spark, target, rows, partitions):
+    campaigns = spark.range(rows, numPartitions=partitions).selectExpr(
+        "string(id) AS campagne_id",
+        "double(id % 9) AS campagne_jours_mer",
+        "0.1D AS campagne_nbre_equipage",
+        "double(id % 101) AS campagne_carburant_qte",
+        "50D * (id % 9) + 2 * (id % 101) + pmod(hash(id), 21) - 10 AS campagne_depense",
+    )
+    model = expense_model.train(campaigns, target)
+    assert model.properties["coefficients"]["campagne_nbre_equipage"] == 0
+    larger_crews = campaigns.replace(0.1, 5.0, ["campagne_nbre_equipage"])
+    assert expense_model.score(larger_crews, model).where("abs(excess) > 11").isEmpty()
+
+
 def test_a_stored_model_copes_with_constant_and_collinear_features(spark, register, target):
     rows = [
         {
