@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("ingest", "ods", "warehouse", "marts", "report", "analytics", "history", "plans")
 
+# These only read what is under a root. Every other query that takes one publishes there.
+_AUDITS = ("warehouse_integrity_controls", "warehouse_key_controls")
+
 # The controls that a refresh prints. Each has a fixed handful of rows.
 _SUMMARIES = {
     "ods": ("load_summary", "relation_statistics"),
@@ -122,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("folder", help="a folder of typed source tables")
     query.add_argument("--output", help="a new folder for the whole result, instead of a preview")
     query.add_argument("--root", help="where a query that stores tables or files publishes them")
+    query.add_argument("--strict", action="store_true", help="make a check fail on any violation")
     return parser
 
 
@@ -145,8 +149,10 @@ def _refresh_request(args: argparse.Namespace) -> Refresh:
 
 def _query_options(args: argparse.Namespace) -> dict[str, object]:
     accepted = inspect.signature(folder_queries()[args.name]).parameters
+    if "root" in accepted and not args.root and args.name not in _AUDITS:
+        raise ValueError(f"{args.name} stores its results, so it needs --root")
     options = {}
-    for flag, parameter in {"date": "as_of", "root": "root"}.items():
+    for flag, parameter in {"date": "as_of", "root": "root", "strict": "strict"}.items():
         if value := getattr(args, flag):
             if parameter not in accepted:
                 raise ValueError(f"{args.name} takes no --{flag}")
@@ -223,6 +229,6 @@ def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the old versions that nothing published needs any more. None is removed."""
+    """List expired snapshots and old versions that nothing needs any more. None is removed."""
     for path in Site(spark, args.root).superseded():
         print(path)

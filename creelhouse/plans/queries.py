@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.model.stored import CAMPAIGN_MART
 from creelhouse.ods.load import store_typed_tables
+from creelhouse.operators.keys import enforce
+from creelhouse.operators.reshape import union_all
 from creelhouse.plans.refresh import Refresh, Site, run_refresh
 from creelhouse.report.indicators import AS_OF
 from creelhouse.report.key_figures import headlines
@@ -15,6 +17,7 @@ from creelhouse.session import work_folder
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import FEE_TYPE_TABLE, PAGE_TABLE
 from creelhouse.storage.versions import Version
+from creelhouse.warehouse.audit import audit_keys
 
 
 def full_refresh_from_pages(
@@ -33,6 +36,38 @@ def full_refresh_from_pages(
     )
 
 
+def snapshot_reload(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
+    """Load from the pages, then again from the files that this published, and summarise both."""
+    register = Register(spark, folder)
+    site = Site(spark, root or work_folder(spark, "site"))
+    starts = {"pages": register.path(PAGE_TABLE), "json": site["snapshots"].path}
+    summaries = []
+    for run_no, (start, source) in enumerate(starts.items(), 1):
+        refresh = Refresh(start, source, until="ods", fee_types=register.path(FEE_TYPE_TABLE))
+        run_refresh(site, refresh).raise_on_failure()
+        loaded = site["ods"].require()["dataset_summary"]
+        summaries.append(loaded.selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(summaries)
+
+
+def warehouse_key_controls(
+    spark: SparkSession, folder: str, *, strict: bool = False, root: str | None = None
+) -> DataFrame:
+    """Check the keys of the facts, bridges and marts under ``root``, built first if there are none.
+
+    With ``strict``, any repeated, null or dangling key raises ``RejectedData``.
+    """
+    root = root or work_folder(spark, "site")
+    site = Site(spark, root)
+    if site["warehouse"].current() is None:
+        _build(spark, folder, "marts", root)
+    model = site.model()
+    controls = audit_keys(model.warehouse, model.marts)
+    if strict:
+        enforce(controls)
+    return controls
+
+
 def warehouse_build(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Build and check the warehouse, and return the row count of its seventeen stored tables."""
     return _build(spark, folder, "warehouse", root)["row_counts"]

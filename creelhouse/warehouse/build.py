@@ -52,12 +52,17 @@ def build_warehouse(
     store = source.require(*tables.KEYS)
     ods = tables.stored(store)
     with target.publish(ods=store.name) as draft:
-        draft.write_all(_dimensions(draft, ods) | _facts(draft, ods) | _controls(draft))
+        draft.write_all(warehouse_tables(draft, ods) | _controls(draft))
         if strict:
             enforce_keys(_all_tables(draft), PRIMARY_KEYS)
     return draft
 
 
+def warehouse_tables(built: Draft, ods: Ods) -> Plans:
+    """How to compute the seventeen tables. Each reads those before it from ``built``."""
+    return _dimensions(built, ods) | _facts(built, ods)
+
+
 def _dimensions(built: Draft, ods: Ods) -> Plans:
     cards, captures, cells = (ods[dataset.name] for dataset in (CARDS, CAPTURES, CELLS))
     return {

@@ -36,7 +36,12 @@ _CARD_LINKS = ("carte_key", "navire_key", "carte_id", "navire_id")
 
 def link_cards(cards: DataFrame, card_keys: DataFrame, vessel_keys: DataFrame) -> DataFrame:
     """Give cards their own key and their vessel's: all that campaigns inherit from them."""
-    keyed = VESSEL.attach(CARD.attach(cards, card_keys), vessel_keys)
+    return link_vessels(CARD.attach(cards, card_keys), vessel_keys)
+
+
+def link_vessels(cards: DataFrame, vessel_keys: DataFrame) -> DataFrame:
+    """Give cards the key of their licensed vessel, and blank an id that names none."""
+    keyed = VESSEL.attach(cards, vessel_keys)
     return keyed.withColumn("navire_id", F.expr("IF(navire_key > 0, navire_id, NULL)"))
 
 
@@ -123,6 +128,13 @@ def fact_capture(
     )
 
 
+def relink_captures(stored: DataFrame, linked_campaigns: DataFrame) -> DataFrame:
+    """Rows of the capture fact with the card, vessel and date that their campaigns now have."""
+    own = Records(stored.drop(*_CARD_LINKS, "temps_key"), ("capture_id",), has_copies=False)
+    linked = inherit(own, linked_campaigns, skewed=True)
+    return linked.withColumnRenamed("temps_debut_key", "temps_key").select(stored.columns)
+
+
 def labelled_fees(fee_lines: DataFrame, fee_types: DataFrame) -> DataFrame:
     """The lines of listed fee types, with the type's label as ``nature_frais``.
 

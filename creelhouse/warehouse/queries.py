@@ -1,16 +1,20 @@
 """Single warehouse tables and controls, straight from the typed tables of a register folder.
 
-They equal the tables of a full build, surrogate keys included, but nothing is stored.
+They equal the tables of a full build, surrogate keys included, but nothing is published.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.model.source import SourceModel, zone_links
 from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, unpivot_fees
+from creelhouse.session import work_folder
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
+from creelhouse.storage.versions import VersionedFolder
 from creelhouse.warehouse import conform, controls, dimensions, facts
 from creelhouse.warehouse.dimensions import (
     CARD,
@@ -145,23 +149,23 @@ def card_revenue_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warehouse_integrity_controls(spark: SparkSession, folder: str) -> DataFrame:
-    """Build what the integrity controls look at, and audit it.
-
-    Facts only get the lookups under audit. A full build runs the controls on its stored tables.
-    """
-    model = SourceModel(spark, folder)
-    techniques = dim_technique(spark, folder)
-    return controls.integrity_controls(
-        {
-            "DIM_PERSONNE": dim_person(spark, folder),
-            "DIM_TECHNIQUE": techniques,
-            "FAIT_CARTE": model.cards("carte_id", "carte_recette"),
-            "FAIT_CAMPAGNE": model.campaigns("carte_id", "campagne_recette"),
-            "FAIT_CAPTURE": TECHNIQUE.attach(model.captures(*TECHNIQUE.natural), techniques),
-            "PONT_CAPTURE_ZONE": bridge_capture_zone(spark, folder),
-        }
-    )
+def warehouse_integrity_controls(
+    spark: SparkSession, folder: str, *, root: str | None = None
+) -> DataFrame:
+    """Audit the warehouse published under ``root``, or else the tables that ``folder`` gives."""
+    if root:
+        return controls.integrity_controls(VersionedFolder(spark, f"{root}/warehouse").require())
+    audited = {
+        "DIM_PERSONNE": dim_person,
+        "DIM_TECHNIQUE": dim_technique,
+        "FAIT_CARTE": fact_card,
+        "FAIT_CAMPAGNE": fact_campaign,
+        "FAIT_CAPTURE": fact_capture,
+        "PONT_CAPTURE_ZONE": bridge_capture_zone,
+    }
+    with VersionedFolder(spark, work_folder(spark, "audited")).publish() as built:
+        built.write_all({name: partial(table, spark, folder) for name, table in audited.items()})
+    return controls.integrity_controls(built)
 
 
 def _card_keys(register: Register) -> DataFrame:
@@ -178,7 +182,7 @@ def _zone_keys(register: Register) -> DataFrame:
 
 def _linked_cards(register: Register) -> DataFrame:
     cards = conform.cards(register[CARDS]).once("carte_id", "navire_id")
-    return facts.link_cards(cards, _card_keys(register), _vessel_keys(register))
+    return facts.link_vessels(CARD.number(cards), _vessel_keys(register))
 
 
 def _linked_campaigns(register: Register) -> DataFrame:

@@ -47,7 +47,9 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark, configu
 
 def test_key_controls_count_repeats_and_nulls(spark):
     rows = literal_table(spark, ["id", "zone_key"], [("a", 1), ("a", 1), (None, 1), ("b", None)])
-    assert key_controls({"facts": rows}, {"facts": ["id"]}).collect() == [("facts", 1, 2)]
+    tables, keys = {"facts": rows}, {"facts": ["id"]}
+    assert key_controls(tables, keys).collect() == [("facts", 4, 3, 1, 2, 0)]
+    assert key_controls(tables, keys, {"zone_key": spark.range(1)}).first().dangling_keys == 3
 
 
 def test_ranks_break_ties_by_code_point(spark):

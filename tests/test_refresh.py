@@ -117,3 +117,6 @@ def test_a_query_publishes_where_it_is_told_to(spark, sample, target):
     with pytest.raises(SystemExit) as stopped:
         main(["query", "finance_by_year", sample, "--root", target.path])
     assert stopped.value.code == 2
+    with pytest.raises(SystemExit) as stopped:
+        main(["query", "active_campaigns_export", sample])
+    assert stopped.value.code == 2
