@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creelhouse.functions.sql import exprs
-from creelhouse.history import snapshots, upsert
+from creelhouse.functions.numbers import sum_across
+from creelhouse.history import downloads, snapshots, upsert, warehouse
 from creelhouse.marts.controls import AMOUNTS
-from creelhouse.ods.flatten import ENGINES, FEE_TABLE
+from creelhouse.ods import tables
+from creelhouse.ods.flatten import ENGINES, fee_amount
+from creelhouse.ods.load import store_typed_tables
 from creelhouse.session import work_folder
 from creelhouse.sources.register import Register
-from creelhouse.sources.schemas import CAMPAIGNS, VESSELS
+from creelhouse.sources.schemas import CAMPAIGNS, FEE_TYPES, VESSELS
+from creelhouse.storage.scratch import Scratch
 from creelhouse.storage.versions import VersionedFolder
 
 
@@ -21,9 +24,7 @@ def campaign_upsert(spark: SparkSession, folder: str, *, root: str | None = None
     if target.current() is None:
         upsert.store_campaigns(register[CAMPAIGNS], target)
     merged = upsert.merge_deliveries(register.deliveries(), target)
-    fees = merged[FEE_TABLE].groupBy(CAMPAIGNS.id).agg(*exprs("sum(montant) AS fees"))
-    campaigns = merged[CAMPAIGNS.name].join(fees, CAMPAIGNS.id, "left")
-    return campaigns.selectExpr(
+    return merged[CAMPAIGNS.name].selectExpr(
         CAMPAIGNS.id,
         "change_kind",
         "integrated_at",
@@ -31,10 +32,40 @@ def campaign_upsert(spark: SparkSession, folder: str, *, root: str | None = None
         "campagne_date_debut",
         "campagne_date_fin",
         *AMOUNTS,
-        "fees",
+        f"{sum_across([fee_amount(fee_type) for fee_type in FEE_TYPES])} AS fees",
     )
 
 
+def ods_incremental_load(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
+    """Apply the new complete downloads to the operational tables, and return the whole journal."""
+    register = Register(spark, folder)
+    target = VersionedFolder(spark, root or work_folder(spark, "ods"))
+    return downloads.apply_downloads(register.pages(), register.fee_types(), target)["journal"]
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, folder: str, *, batches: int = 2, root: str | None = None
+) -> DataFrame:
+    """Bring the warehouse and marts up to date with the fleet and deliveries; list every fact.
+
+    An empty ``root`` first gets a warehouse with the fleet of the latest archive. The deliveries
+    are applied in so many ``batches``, each of which is published before the next begins.
+    """
+    register = Register(spark, folder)
+    target = VersionedFolder(spark, root or work_folder(spark, "warehouse"))
+    if target.current() is None:
+        fleet = snapshots.latest(VESSELS, register.vessel_archive())
+        earlier = register.replacing({VESSELS: fleet})
+        with Scratch(spark, "starting-ods") as scratch:
+            ods = store_typed_tables(earlier, VersionedFolder(spark, scratch.new_path()))
+            warehouse.store_warehouse(tables.stored(ods), target)
+    warehouse.apply_fleet(register[VESSELS], target)
+    for batch in range(batches):
+        arrived = register.deliveries().where(f"pmod(delivery_id, {batches}) = {batch}")
+        warehouse.apply_deliveries(arrived, target)
+    return warehouse.fact_changes(target.require())
+
+
 def vessel_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Vessels that are new, modified, unchanged or removed since the latest archive."""
     register = Register(spark, folder)
