@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from creelhouse.operators.records import first_per_key
 from creelhouse.operators.salting import salted_lookup
 from creelhouse.sources.schemas import FEE_TYPES
 from creelhouse.warehouse.conform import NOT_GIVEN, UNKNOWN, UNKNOWN_FEMININE
+from creelhouse.warehouse.dimensions import SPECIES
 
 MAIN_ENGINE = "usage_moteur <=> 'Principale'"
 
@@ -163,6 +165,12 @@ class Model(ABC):
         sums = (f"sum({CATCH[name]}) AS {name}" for name in totals)
         return captures.groupBy(*by).agg(*exprs("count(*) AS captures", *sums))
 
+    def species_totals(self, columns: Sequence[str], **aggregates: str) -> DataFrame:
+        """Partial totals over these capture ``columns``, with their species and its name."""
+        totals = exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items()))
+        by_product = self.captures(*SPECIES.natural, *columns).groupBy(*SPECIES.natural)
+        return lookup(by_product.agg(*totals), self.species(), *SPECIES.natural)
+
     def dated_catch(self, *totals: str) -> DataFrame:
         """Like ``catch_by``, as partial totals that carry their campaign's ``date_debut``.
 

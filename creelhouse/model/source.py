@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creelhouse.functions.dates import Period
 from creelhouse.functions.lists import distinct_values
 from creelhouse.functions.numbers import sum_across
+from creelhouse.functions.sql import exprs
 from creelhouse.model.base import Model
 from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, fee_amount, unpivot_fees
 from creelhouse.operators.records import Records
+from creelhouse.parallel import concurrently
 from creelhouse.sources.register import Register
-from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
+from creelhouse.sources.schemas import (
+    CAMPAIGNS,
+    CAPTURES,
+    CARDS,
+    CELLS,
+    FEE_TYPES,
+    VESSELS,
+    Dataset,
+)
+from creelhouse.storage.scratch import Scratch
 from creelhouse.warehouse import conform
 from creelhouse.warehouse.dimensions import SPECIES
 from creelhouse.warehouse.facts import labelled_fees
 
+_NEVER_READ = (
+    "row_hash",
+    "campagne_commentaire",
+    "campagne_instance_label",
+    "capture_categorie_capt_unit_effort_moyen",
+    "capture_categorie_nb_moy_camp_declaree",
+    "capture_categorie_poids_prix_moyen",
+)
+
 
 def zone_links(source_captures: Records) -> Records:
     """Cleaned captures, repeated for each of their zones and with their ``nb_zones``."""
@@ -33,6 +55,18 @@ class SourceModel(Model):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.register = Register(spark, folder)
 
+    def settle(self, scratch: Scratch) -> None:
+        """Store the four growing tables without copies, for a job that asks many questions."""
+
+        def store(dataset: Dataset) -> Records:
+            used = (name for name in dataset.columns if name not in _NEVER_READ)
+            stored = scratch.save(self.register[dataset].once(*used))
+            return Records(stored, (dataset.id,), has_copies=False)
+
+        growing = (CAPTURES, CAMPAIGNS, CARDS, VESSELS)
+        stored = concurrently(self.register.spark, store, growing)
+        self.register = self.register.replacing(dict(zip(growing, stored, strict=True)))
+
     def cards(self, *columns: str) -> DataFrame:
         return conform.cards(self.register[CARDS]).once(*columns)
 
@@ -78,6 +112,13 @@ class SourceModel(Model):
         members = conform.species(self.register[CAPTURES])
         return SPECIES.number(members) if keyed else members
 
+    def species_totals(self, columns: Sequence[str], **aggregates: str) -> DataFrame:
+        named = (*SPECIES.natural, "capture_categorie_nom")
+        captures = conform.captures(self.register[CAPTURES], named[-1]).once(*named, *columns)
+        totals = exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items()))
+        greatest = f"max({named[-1]}) OVER (PARTITION BY {', '.join(SPECIES.natural)})"
+        return captures.groupBy(*named).agg(*totals).selectExpr("*", f"{greatest} AS categorie_nom")
+
     def zone_shares(self, *columns: str) -> DataFrame:
         links = zone_links(self.register[CAPTURES]).once("zone_peche_id", "nb_zones", *columns)
         return links.selectExpr("zone_peche_id", "1D / nb_zones AS facteur", *columns)

@@ -6,6 +6,8 @@ the largest table never meets a join on species.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from creelhouse.functions.numbers import percent, total
@@ -29,8 +31,9 @@ def _added_up(partial_totals: DataFrame, group: str, *totals: str) -> DataFrame:
     return partial_totals.groupBy(*exprs(group)).agg(*exprs(*sums))
 
 
-def _by_name(model: Model, by_product: DataFrame, unnamed: str, *totals: str) -> DataFrame:
-    named = lookup(by_product, model.species(), *SPECIES.natural)
+def _by_name(model: Model, unnamed: str, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    named = model.species_totals(columns, **{"captures": "count(*)", **aggregates})
+    totals = (name for name in aggregates if name != "captures")
     return _added_up(named, f"{species_text('categorie_nom', unnamed)} AS species", *totals)
 
 
@@ -46,16 +49,11 @@ def _labelled_shares(model: Model) -> DataFrame:
 
 def key_figures(model: Model) -> DataFrame:
     """Totals and means, the leading species and zone, and the share of located captures."""
-    by_product = (
-        model.captures(*SPECIES.natural, *CATCH.values())
-        .groupBy(*SPECIES.natural)
-        .agg(
-            *exprs("count(*) AS captures", f"count({_WEIGHT}) AS weighed"),
-            *exprs(*(f"sum({column}) AS {name}" for name, column in CATCH.items())),
-        )
-    )
+    sums = {name: f"sum({column})" for name, column in CATCH.items()}
+    weighed = f"count({_WEIGHT})"
+    named = _by_name(model, UNKNOWN_FEMININE, [*CATCH.values()], weighed=weighed, **sums)
     known = f"species != {literal(UNKNOWN_FEMININE)}"
-    species = _by_name(model, by_product, UNKNOWN_FEMININE, "weighed", *CATCH).selectExpr(
+    species = named.selectExpr(
         f"count_if({known}) AS species_count",
         f"min(struct(-weight AS rank, species, weight)) FILTER (WHERE {known}) AS leader",
         *(f"{total(name)} AS {name}" for name in ("captures", "weighed", *CATCH)),
@@ -92,8 +90,9 @@ def by_month(model: Model) -> DataFrame:
 
 
 def by_species(model: Model) -> DataFrame:
-    totals = ("weight", "value_xpf")
-    named = _by_name(model, model.catch_by(SPECIES.natural, *totals), UNKNOWN_FEMININE, *totals)
+    value = CATCH["value_xpf"]
+    sums = {"weight": f"sum({_WEIGHT})", "value_xpf": f"sum({value})"}
+    named = _by_name(model, UNKNOWN_FEMININE, [_WEIGHT, value], **sums)
     return with_share(named, "weight", "weight_pct")
 
 
@@ -107,13 +106,10 @@ def top_products(model: Model, size: int = TOP_SIZE) -> DataFrame:
 
 def top_campaign_species(model: Model, size: int = TOP_SIZE) -> DataFrame:
     """The heaviest species among captures that name a campaign, labelled as in the marts."""
-    by_product = (
-        model.captures("campagne_id", *SPECIES.natural, _WEIGHT)
-        .where("campagne_id IS NOT NULL")
-        .groupBy(*SPECIES.natural)
-        .agg(*exprs("count(*) AS captures", f"sum({_WEIGHT}) AS weight"))
-    )
-    return rank_top(_by_name(model, by_product, NOT_GIVEN, "weight"), size, "weight", "species")
+    booked = "FILTER (WHERE campagne_id IS NOT NULL)"
+    sums = {"captures": f"count(*) {booked}", "weight": f"sum({_WEIGHT}) {booked}"}
+    named = _by_name(model, NOT_GIVEN, ["campagne_id", _WEIGHT], **sums)
+    return rank_top(named.where("captures > 0"), size, "weight", "species")
 
 
 def by_zone(model: Model) -> DataFrame:

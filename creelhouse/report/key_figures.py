@@ -61,12 +61,20 @@ def _compared(code: str, name: str, label: str, unit: str | None = None) -> Figu
     return Figure(code, name, label, unit, previous=f"max({name}_previous)")
 
 
-def _patron(name: str, label: str) -> Figure:
-    return Figure("3.1.4", name, label, value=_cell("captains", f"situation = {literal(label)}"))
+def _with_share(code: str, name: str, label: str, count: str, by: str) -> list[Figure]:
+    row = f"{by} = {literal(label)}"
+    return [
+        Figure(code, name, label, value=_cell(count, row)),
+        Figure(code, f"{name}_pct", f"{label}, en part", "%", _cell("share_pct", row)),
+    ]
 
 
-def _engines(name: str, label: str) -> Figure:
-    return Figure("3.2.4", name, label, value=_cell("vessels", f"motorisation = {literal(label)}"))
+def _patron(name: str, label: str) -> list[Figure]:
+    return _with_share("3.1.4", name, label, "captains", "situation")
+
+
+def _engines(name: str, label: str) -> list[Figure]:
+    return _with_share("3.2.4", name, label, "vessels", "motorisation")
 
 
 def _figures(year: int) -> dict[str, list[Figure]]:
@@ -85,20 +93,23 @@ def _figures(year: int) -> dict[str, list[Figure]]:
             Figure("3.1.2", "communes", "Communes avec un pêcheur actif", value=named_communes),
         ],
         "captain_patron_split": [
-            _patron("own_patron", OWN_PATRON),
-            _patron("other_patron", OTHER_PATRON),
-            _patron("no_patron", NO_PATRON),
+            *_patron("own_patron", OWN_PATRON),
+            *_patron("other_patron", OTHER_PATRON),
+            *_patron("no_patron", NO_PATRON),
         ],
         "kpi_fleet": [
             Figure("3.2.1", "vessels", "Navires"),
             Figure("3.2.2", "mean_vessel_age", "Âge moyen", "ans", "max(mean_age)"),
             Figure("3.2.2", "median_vessel_age", "Âge médian", "ans", "max(median_age)"),
             Figure("3.2.2", "aged_30_pct", "Navires d'au moins 30 ans", "%"),
+            Figure("3.2.2", "without_year", "Navires sans année de construction"),
+            Figure("3.2.2", "discarded", "Navires à l'année invraisemblable"),
+            Figure("3.2.4", "with_engine", "Navires avec un moteur connu"),
         ],
         "fleet_engine_classes": [
-            _engines("one_engine", ONE_ENGINE),
-            _engines("several_engines", SEVERAL_ENGINES),
-            _engines("no_engine", NO_ENGINE),
+            *_engines("one_engine", ONE_ENGINE),
+            *_engines("several_engines", SEVERAL_ENGINES),
+            *_engines("no_engine", NO_ENGINE),
         ],
         "kpi_captures": [
             Figure("3.3.1", "captures", "Captures"),
@@ -116,6 +127,8 @@ def _figures(year: int) -> dict[str, list[Figure]]:
             Figure("3.4.1", "campaigns", "Campagnes, toutes années"),
             Figure("3.4.2", "mean_duration", "Durée moyenne", "jours"),
             Figure("3.4.2", "median_duration", "Durée médiane", "jours"),
+            Figure("3.4.2", "missing_date", "Campagnes à la date manquante"),
+            Figure("3.4.2", "end_before_start", "Campagnes aux dates inversées"),
             Figure("3.4.4", "active_campaigns", "Campagnes en mer"),
             Figure("3.4.4", "open_without_end", "Campagnes sans date de fin"),
         ],

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creelhouse.history.changes import content
 from creelhouse.model.source import SourceModel
 from creelhouse.report import activity, catch, economy, fees, fingerprint, fishers, fleet
 from creelhouse.report.indicators import AS_OF, TABLES
@@ -16,6 +17,7 @@ from creelhouse.report.key_figures import key_figures
 from creelhouse.session import work_folder
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import DATASETS
+from creelhouse.storage.scratch import Scratch
 from creelhouse.storage.versions import VersionedFolder
 
 
@@ -178,13 +180,14 @@ def content_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """A digest of each source table's values, which notices corrections that keep all counts."""
     register = Register(spark, folder)
     return fingerprint.content_fingerprints(
-        {dataset.name: register[dataset].frame.drop("row_hash") for dataset in DATASETS}
+        {one.name: register[one].derive(f"{content(one)} AS content").frame for one in DATASETS}
     )
 
 
 def report_kpi_band(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The key figures of all five themes, with last year's value and the change where compared."""
     model = SourceModel(spark, folder)
+    model.settle(Scratch(spark, "key-figures"))
     return key_figures(lambda table: TABLES[table](model, as_of), as_of.year)
 
 

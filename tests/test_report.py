@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import html
 import re
 from datetime import date
 from pathlib import Path
@@ -56,6 +57,17 @@ def test_the_page_shows_the_results_and_no_individual_but_those_at_sea(report):
     assert all(f"<tr><td>{row.campagne_id}</td>" in page for row in at_sea)
 
 
+def test_the_page_tells_what_the_figures_leave_out(report):
+    page = html.unescape(Path(report.path, "index.html").read_text(encoding="utf-8"))
+    figures = {row.figure: row for row in report["key_figures"].collect()}
+    counted = report["kpi_fleet"].first().asDict() | report["kpi_activity"].first().asDict()
+    for name in ("without_year", "discarded", "with_engine", "missing_date", "end_before_start"):
+        assert figures[name].value == counted[name] > 0 and figures[name].label in page
+    for part, whole in {"own_patron": "active_fishers", "one_engine": "vessels"}.items():
+        share = 100 * figures[part].value / figures[whole].value
+        assert figures[f"{part}_pct"].value == pytest.approx(share)
+
+
 def test_the_spreadsheet_is_one_ordered_file_in_french_form(spark, register, target):
     awkward_id = 'a;"b"\r\né'
     campaigns = [
@@ -79,12 +91,13 @@ def test_the_expected_fingerprint_is_that_of_the_stored_tables(spark, awkward, s
 
 
 def test_the_content_fingerprint_sees_corrections_but_not_order_or_copies(spark, tmp_path):
-    def fingerprints(name, *captures):
-        rows = [{"capture_id": key, "capture_nombre": pieces} for key, pieces in captures]
+    def fingerprints(name, *captures, **more):
+        rows = [{"capture_id": key, "capture_nombre": pieces, **more} for key, pieces in captures]
         folder = write_register(tmp_path / name, captures=rows)
         return set(queries.content_fingerprint(spark, folder).collect())
 
     original = fingerprints("original", ("a", 1), ("b", None))
     assert fingerprints("resent", ("b", None), ("a", 1), ("a", 1)) == original
+    assert fingerprints("emptied", ("a", 1), ("b", None), capture_zone_details=[]) == original
     (changed,) = fingerprints("corrected", ("a", None), ("b", 1)) - original
     assert changed[:2] == ("capture_peche", 2)

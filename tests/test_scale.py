@@ -129,3 +129,16 @@ def test_branches_of_a_plan_share_its_costly_step(spark, sample, query, costly_s
     result = query(spark, sample)
     result.collect()
     assert plan_of(result).count(costly_step) == 1
+
+
+@pytest.mark.parametrize("query", [ingest.campaign_records_typed, ingest.source_property_audit])
+def test_page_bodies_are_not_shuffled(spark, sample, query, capsys):
+    query(spark, sample).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
+def test_the_key_figures_read_each_growing_source_table_only_to_settle_it(spark, sample):
+    figures = report.report_kpi_band(spark, sample)
+    sources = {file.rpartition("/")[2] for file in figures.inputFiles()}
+    assert {name for name in sources if not name.startswith("part-")} == {"frais.parquet"}
