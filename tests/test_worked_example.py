@@ -1,106 +1,363 @@
-"""A register small enough to work out its key figures by hand."""
+"""A made-up register that is small enough for every result below to be worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from creelhouse.report import queries
+from creelhouse.cli import folder_queries
+from creelhouse.parallel import concurrently
+from tests.support.compare import assert_same_rows
 from tests.support.registers import write_register
 
+day = date.fromisoformat
 
-def rows(columns: str, *values: tuple) -> list[dict]:
-    def cell(name, value):
-        return date.fromisoformat(value) if "date" in name and value else value
-
-    names = columns.split()
-    return [{n: cell(n, v) for n, v in zip(names, row, strict=False)} for row in values]
-
-
-CARDS = rows(
-    """carte_id capitaine_id patron_pecheur_id carte_annee carte_autorisation_statut
-    carte_date_delivrance capitaine_commune capitaine_date_naissance capitaine_sexe""",
-    ("own boat", "P1", "P1", "2026", None, "2026-01-10", "Baie", "1980-12-31", "Masculin"),
-    ("employed", "P1", "P9", "2026", None, "2026-02-01", "Anse"),
-    ("sold", "P2", "P2", "2026", "Vente", "2026-01-01", "Anse"),
-    ("not yet issued", "P3", "P3", "2026", None, "2026-08-01", "Anse"),
-    ("last year", "P4", "P4", "2025", None, "2025-01-01", "Anse"),
-    ("no captain", None, None, "2026", None, "2026-01-01", "Anse"),
-    ("undated", "P5", "P5", "2026", None, None, "Anse"),
-    ("newcomer", "P6", None, "2026", None, "2026-03-01"),
-    ("earlier year", "P1", "P1", "2024", None, "2024-01-01", "Baie"),
-    ("earlier, sold", "P1", "P1", "2023", "Vente", "2023-01-01", "Baie"),
-    ("next year", "P1", "P1", "2027", None, "2027-01-01", "Baie"),
-)
-VESSELS = rows(
-    "navire_id navire_annee_construction moteurs",
-    ("dated", "2000", [{"id": "a"}]),
-    ("too old", "1900", [{"id": "b"}, {"id": "c"}]),
-    ("bare",),
-    ("too new", "2030", [{"id": "d"}]),
-)
-FUEL_AND_ICE = {"carburant": 30, "glace": 10}
-CAMPAIGNS = rows(
-    """campagne_id campagne_carte_id campagne_date_debut campagne_date_fin campagne_jours_mer
-    campagne_jours_peche campagne_recette campagne_depense campagne_benefice
-    campagne_frais_details""",
-    ("out", "own boat", "2026-06-28", "2026-07-02", 5, 4, 100, 60, 40, [FUEL_AND_ICE]),
-    ("day trip", "own boat", "2026-06-30", "2026-06-30", 1, 1, 50, 70, -20, [{"carburant": 20}]),
-    ("back", "sold", "2026-06-01", "2026-06-29", 3, 2, 80, 30, 50),
-    ("open", "sold", "2026-06-15", None, 2, 2),
-    ("reversed", None, "2025-06-10", "2025-06-05", 1, 1, 10, 5, 5),
-)
-NORTH, SOUTH = ({"zone_peche_id": name, "label": name} for name in ("Nord", "Sud"))
-CAPTURES = rows(
-    """capture_id capture_campagne_id capture_poids_entier_total capture_valeurxpf
-    capture_categorie_code capture_categorie_nom capture_zone_details""",
-    ("two zones", "out", 10, 100, "T", "Thons", [NORTH, SOUTH]),
-    ("one zone", "day trip", 30, 300, "L", "Loches", [NORTH]),
-    ("unknown", None, 60, 600),
-)
+PEOPLE = {
+    "ana": ("Femme", day("1996-12-24")),
+    "ben": ("Homme", day("1966-01-09")),
+    "cle": (None, None),
+    "dom": ("Homme", day("1850-01-01")),
+    "eli": ("Homme", day("1981-08-15")),
+    None: (None, None),
+}
 
 
-@pytest.fixture(scope="module")
-def example(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("example")
-    return write_register(
-        folder, cards=CARDS, vessels=VESSELS, campaigns=CAMPAIGNS, captures=CAPTURES
-    )
-
-
-def test_key_figures(spark, example):
-    figures = {row.figure: row for row in queries.report_kpi_band(spark, example).collect()}
-    expected = {
-        **{"active_fishers": 2, "mean_age": 46, "women_pct": 0, "new_fishers": 1},
-        **{"mean_experience": 1.5, "communes": 2},
-        **{"own_patron": 1, "other_patron": 1, "no_patron": 1},
-        **{"vessels": 4, "mean_vessel_age": 26, "one_engine": 2, "several_engines": 1},
-        **{"captures": 3, "weight": 100, "mean_price": 10, "located_pct": 200 / 3},
-        **{"campaigns": 5, "mean_duration": 32 / 3, "median_duration": 4, "campaign_weight": 10},
-        **{"active_campaigns": 2, "open_without_end": 1},
-        **{"revenue_to_date": 230, "median_fisher_profit_to_date": 35, "loss_pct": 20, "gaps": 0},
-        **{"mean_fee": 30, "main_fee_type_pct": 250 / 3},
+def vessel(name, built, length, *engines):
+    fields = ("id", "usage", "marque", "carburant")
+    return {
+        "navire_id": name,
+        "navire_annee_construction": built,
+        "navire_longueur": length,
+        "moteurs": [dict(zip(fields, engine)) for engine in engines],
     }
-    assert {name: figures[name].value for name in expected} == pytest.approx(expected)
-    assert figures["campaigns_to_date"][-3:] == (4, 1, 300)
-    leaders = [figures[name].subject for name in ("main_species_pct", "zone_count")]
-    assert leaders == ["Loches", "Nord"]
 
 
-def test_weight_is_shared_between_zones(spark, example):
-    assert set(queries.weight_by_zone(spark, example).collect()) == {("Nord", 35, 2), ("Sud", 5, 1)}
+def card(name, year, issued, captain, patron, licensed, commune, **more):
+    row = {"carte_id": name, "carte_annee": year, "carte_date_delivrance": day(issued)}
+    for role, person in {"capitaine": captain, "patron_pecheur": patron}.items():
+        sex, born = PEOPLE[person]
+        row |= {f"{role}_id": person, f"{role}_sexe": sex, f"{role}_date_naissance": born}
+    return row | {"carte_autorisation_navire_id": licensed, "capitaine_commune": commune, **more}
 
 
-@pytest.mark.parametrize(
-    ("as_of", "active"),
-    [
-        (date(2024, 2, 29), {2023: 0, 2024: 1}),
-        (date(2026, 6, 30), {2023: 0, 2024: 1, 2025: 1, 2026: 2}),
-        (date(2027, 1, 1), {2023: 0, 2024: 1, 2025: 1, 2026: 3, 2027: 1}),
+def allowing(kind, **fisheries):
+    listed = [{"code": code, "nom": name} for code, name in fisheries.items()]
+    return {"carte_type": kind, "carte_pecherie_specifique_details": listed}
+
+
+def trip(name, licence, start, end, sea_days, accounts, *fees):
+    return {
+        "campagne_id": name,
+        "campagne_carte_id": licence,
+        "campagne_date_debut": day(start),
+        "campagne_date_fin": end and day(end),
+        "campagne_jours_mer": sea_days,
+        **dict(zip(("campagne_recette", "campagne_depense", "campagne_benefice"), accounts)),
+        "campagne_frais_details": list(fees),
+    }
+
+
+def haul(name, campaign, species, gear, weight, value, *zones):
+    species_columns = ("capture_categorie_code", "capture_produit", "capture_categorie_nom")
+    return {
+        "capture_id": name,
+        "capture_campagne_id": campaign,
+        **dict(zip(species_columns, species)),
+        **dict(zip(("capture_technique", "capture_transformation"), gear)),
+        "capture_poids_entier_total": weight,
+        "capture_valeurxpf": value,
+        "capture_zone_details": [{"zone_peche_id": zone, "label": label} for zone, label in zones],
+    }
+
+
+def cell(number, zone, commune, area):
+    return {
+        "carroyage_id": number,
+        "coarroyage_zone_peche_id": zone,
+        "carroyage_commune": commune,
+        "carroyage_superficie_nv_carroyage_km2": Decimal(area),
+    }
+
+
+SPARE, MAIN = ("e1", "Secours", "Kestrel", "Essence"), ("e2", "Principale", "Petrel", "Gazole")
+REEF, OFFSHORE, UNNAMED = ("z1", "Récif"), ("z2", "Large"), ("z3", None)
+FUEL_AND_FREE_ICE = {"carburant": 120, "glace": 0}
+REGISTER = {
+    "vessels": [
+        vessel("albatros", " 1996", 6, SPARE, MAIN),
+        vessel("bonite", "2019", 5.5, ("e3", None, "Skua"), ("e3", "Principale", "Tern")),
+        vessel("corail", "1890", 0),
+        vessel("dugong", "vers 2000", 15, (None, "Principale")),
+        vessel("espadon", "2024", 10),
+    ],
+    "cards": [
+        card("k1", "2024", "2024-02-05", "ana", "ana", "albatros", " Poum ", **allowing("Cotiere")),
+        card("k2", "2026", "2026-01-12", "ana", "dom", "albatros", "Voh")
+        | allowing("Côtière", HOL="Bêche", CRB="Crabe"),
+        card("k3", "2026", "2026-06-30", "ana", "ana", "scrapped", "Poum")
+        | allowing("Hauturiere", HOL="Holothurie "),
+        card("k4", "2025", "2025-03-03", "ben", "dom", "bonite", "Voh"),
+        card("k5", "2026", "2026-04-20", "ben", None, "bonite", "Voh"),
+        card("k6", " 2026", "2026-05-02", "cle", None, None, ""),
+        card("k7", "2026", "2026-07-01", "eli", None, None, None),
+        card("k8", "2026", "2026-02-02", "eli", None, None, None)
+        | {"carte_autorisation_statut": "Retirée"},
+    ],
+    "campaigns": [
+        trip("t1", "k1", "2024-12-30", "2025-01-02", 4, (900, 400, 500), FUEL_AND_FREE_ICE),
+        trip("t2", "k2", "2026-06-27", "2026-07-03", 6, (2000, 2600, -600), {"carburant": 300}),
+        trip("t3", "k3", "2026-06-29", "2026-06-30", 1, (700, 100, 450), {"mat": 1}, {"mat": 2}),
+        trip("t4", "k5", "2026-06-28", None, None, (), {"vivre": 80}),
+        trip("t5", "lost", "2026-03-10", "2026-03-08", None, (50, 20, 30)),
+        trip("t6", "k4", "1889-05-01", "1889-05-03", None, (10, 10, 0)),
     ],
+    "captures": [
+        haul("c1", "t1", ("THO", "entier", "Thon"), ["Traîne"], 60, 600, REEF, OFFSHORE, UNNAMED),
+        haul("c2", "t2", ("THO", "entier", "Thon jaune"), ["Traîne"], 25, 300, OFFSHORE, OFFSHORE),
+        haul("c3", "t2", ("THO", "entier"), ["Palangre", "Vidé"], 15, None),
+        haul("c4", "t2", ("CRA", "vivant", "Crabe"), [], 8, 180),
+        haul("c5", "gone", (), [], 12, None),
+        haul("c6", None, ("CRA", "vivant"), [], None, None),
+    ],
+    "cells": [cell(1, "z1", "Voh", "2.5"), cell(2, "z1", "Poum", "1.5"), cell(3, "z9", "Voh", "4")],
+    "fee_types": [
+        {"frais_id": name, "libelle": name.title()}
+        for name in ("carburant", "glace", "vivre", "mat")
+    ],
+}
+
+NO_TOWN, NOT_GIVEN = "Non renseignée", "Non renseigné"
+
+# For each query: some of its columns, and all of its rows.
+EXPECTED = {
+    "dim_commune": ("commune is_unknown", [("Poum", False), ("Voh", False), (NO_TOWN, True)]),
+    "dim_person": (
+        "personne_id commune annee_naissance est_capitaine est_patron",
+        [
+            ("ana", "Voh", 1996, True, True),
+            ("ben", "Voh", 1966, True, False),
+            ("cle", NO_TOWN, None, True, False),
+            ("dom", NO_TOWN, None, False, True),
+            ("eli", NO_TOWN, 1981, True, False),
+            (None, NO_TOWN, None, False, False),
+        ],
+    ),
+    "dim_card": (
+        "carte_id carte_type",
+        [("k1", "Côtière"), ("k2", "Côtière"), ("k3", "Hauturière"), (None, "Inconnu")]
+        + [(f"k{number}", None) for number in range(4, 9)],
+    ),
+    "dim_vessel": (
+        "navire_id annee_construction tranche_longueur nb_moteurs",
+        [
+            ("albatros", 1996, "6 à 10 m", 2),
+            ("bonite", 2019, "Moins de 6 m", 1),
+            ("corail", 1890, "Inconnue", 0),
+            ("dugong", None, "15 m et plus", 0),
+            ("espadon", 2024, "10 à 15 m", 0),
+            (None, None, "Inconnue", 0),
+        ],
+    ),
+    "dim_engine": (
+        "navire_id marque",
+        [("albatros", "Kestrel"), ("albatros", "Petrel"), ("bonite", "Skua"), (None, "Inconnue")],
+    ),
+    "dim_species": (
+        "categorie_code produit categorie_nom",
+        [
+            ("THO", "entier", "Thon jaune"),
+            ("CRA", "vivant", "Crabe"),
+            (None, "Inconnu", "Inconnue"),
+        ],
+    ),
+    "dim_technique": (
+        "technique transformation",
+        [("Traîne", None), ("Palangre", "Vidé"), ("Inconnue", "Inconnue")],
+    ),
+    "dim_zone": (
+        "zone_peche_id label communes superficie_km2",
+        [
+            ("z1", "Récif", "Poum, Voh", 4.0),
+            ("z2", "Large", None, None),
+            ("z3", None, None, None),
+            (None, "Zone inconnue", None, None),
+        ],
+    ),
+    "dim_grid": ("carroyage_id zone_known", [(1, True), (2, True), (3, False)]),
+    "dim_fishery": ("code nom", [("HOL", "Holothurie"), ("CRB", "Crabe"), (None, "Inconnue")]),
+    "fact_card": (
+        "carte_id temps_key navire_id commune",
+        [
+            ("k1", 20240205, "albatros", "Poum"),
+            ("k2", 20260112, "albatros", "Voh"),
+            ("k3", 20260630, None, "Poum"),
+            ("k4", 20250303, "bonite", "Voh"),
+            ("k5", 20260420, "bonite", "Voh"),
+            ("k6", 20260502, None, None),
+            ("k7", 20260701, None, None),
+            ("k8", 20260202, None, None),
+        ],
+    ),
+    "fact_campaign": (
+        "campagne_id carte_id navire_id temps_debut_key temps_fin_key duree_jours",
+        [
+            ("t1", "k1", "albatros", 20241230, 20250102, 3),
+            ("t2", "k2", "albatros", 20260627, 20260703, 6),
+            ("t3", "k3", None, 20260629, 20260630, 1),
+            ("t4", "k5", "bonite", 20260628, -1, None),
+            ("t5", None, None, 20260310, 20260308, None),
+            ("t6", "k4", "bonite", -1, -1, 2),
+        ],
+    ),
+    "fact_capture": (
+        "capture_id carte_id navire_id temps_key",
+        [("c1", "k1", "albatros", 20241230), ("c5", None, None, -1), ("c6", None, None, -1)]
+        + [(name, "k2", "albatros", 20260627) for name in ("c2", "c3", "c4")],
+    ),
+    "fact_fee": (
+        "campagne_id nature_frais navire_id temps_key montant",
+        [
+            ("t1", "Carburant", "albatros", 20241230, 120.0),
+            ("t1", "Glace", "albatros", 20241230, 0.0),
+            ("t2", "Carburant", "albatros", 20260627, 300.0),
+            ("t4", "Vivre", "bonite", 20260628, 80.0),
+        ],
+    ),
+    "bridge_capture_zone": (
+        "capture_id zone_peche_id facteur",
+        [("c1", "z1", 1 / 3), ("c1", "z2", 1 / 3), ("c1", "z3", 1 / 3), ("c2", "z2", 1.0)],
+    ),
+    "bridge_card_fishery": ("carte_id code", [("k2", "HOL"), ("k2", "CRB"), ("k3", "HOL")]),
+    "mart_campaign_performance": (
+        "campagne_id annee trimestre capitaine_id capitaine_sexe nombre_captures "
+        "poids_capture_total",
+        [
+            ("t1", 2024, 4, "ana", "Femme", 1, 60.0),
+            ("t2", 2026, 2, "ana", "Femme", 3, 48.0),
+            ("t3", 2026, 2, "ana", "Femme", 0, None),
+            ("t4", 2026, 2, "ben", "Homme", 0, None),
+            ("t5", 2026, 1, None, NOT_GIVEN, 0, None),
+            ("t6", None, None, "ben", "Homme", 0, None),
+        ],
+    ),
+    "mart_campaign_species": (
+        "campagne_id categorie_nom capitaine_id nombre_captures poids_capture valeur_captures",
+        [
+            ("t1", "Thon jaune", "ana", 1, 60.0, 600.0),
+            ("t2", "Thon jaune", "ana", 2, 40.0, 300.0),
+            ("t2", "Crabe", "ana", 1, 8.0, 180.0),
+            ("gone", "Inconnue", None, 1, 12.0, None),
+        ],
+    ),
+    "mart_campaign_fees": (
+        "campagne_id frais_id navire_nb_moteurs marque_moteur_principal carburant_moteur_principal",
+        [
+            ("t1", "carburant", 2, "Petrel", "Gazole"),
+            ("t1", "glace", 2, "Petrel", "Gazole"),
+            ("t2", "carburant", 2, "Petrel", "Gazole"),
+            ("t4", "vivre", 1, "Skua", NOT_GIVEN),
+        ],
+    ),
+    "catch_subtotals": (
+        "depth annee saison categorie_code technique captures campaigns weight",
+        [
+            (0, None, None, None, None, 6, 3, 120.0),
+            (1, 2024, None, None, None, 1, 1, 60.0),
+            (1, 2026, None, None, None, 3, 1, 48.0),
+            (1, None, None, None, None, 2, 1, 12.0),
+            (2, 2024, "Été", None, None, 1, 1, 60.0),
+            (2, 2026, "Hiver", None, None, 3, 1, 48.0),
+            (2, None, "Inconnu", None, None, 2, 1, 12.0),
+            (3, 2024, "Été", "THO", None, 1, 1, 60.0),
+            (3, 2026, "Hiver", "THO", None, 2, 1, 40.0),
+            (3, 2026, "Hiver", "CRA", None, 1, 1, 8.0),
+            (3, None, "Inconnu", "CRA", None, 1, 0, 0.0),
+            (3, None, "Inconnu", None, None, 1, 1, 12.0),
+            (4, 2024, "Été", "THO", "Traîne", 1, 1, 60.0),
+            (4, 2026, "Hiver", "THO", "Traîne", 1, 1, 25.0),
+            (4, 2026, "Hiver", "THO", "Palangre", 1, 1, 15.0),
+            (4, 2026, "Hiver", "CRA", None, 1, 1, 8.0),
+            (4, None, "Inconnu", "CRA", None, 1, 0, 0.0),
+            (4, None, "Inconnu", None, None, 1, 1, 12.0),
+        ],
+    ),
+    "kpi_fishers": ("*", [(3, 1, 200.0, 45.0, 59.0, 100 / 3, 5 / 3, 1)]),
+    "fisher_age_bands": ("band_no fishers", [(1, 0), (2, 1), (3, 0), (4, 1), (5, 1)]),
+    "fisher_gender_split": ("*", [("Femme", 1), ("Homme", 1), (NOT_GIVEN, 1)]),
+    "fishers_by_commune": ("*", [("Voh", 2, 1), (NO_TOWN, 1, 2), ("Poum", 1, 3)]),
+    "captain_patron_split": ("captains share_pct", [(1, 100 / 3), (1, 100 / 3), (2, 200 / 3)]),
+    "kpi_fleet": ("*", [(5, 3, 1, 1, 13.0, 7.0, 100 / 3, 2)]),
+    "fleet_engine_classes": ("vessels share_pct", [(1, 20.0), (1, 20.0), (3, 60.0)]),
+    "kpi_captures": (
+        "captures weight mean_price mean_weight species_count main_species main_zone located_pct",
+        [(6, 120.0, 9.0, 24.0, 2, "Thon jaune", "Large", 100 / 3)],
+    ),
+    "captures_by_month": (
+        "month_start captures weight",
+        [(day("2024-12-01"), 1, 60.0), (day("2026-06-01"), 3, 48.0), (None, 2, 12.0)],
+    ),
+    "captures_by_species": (
+        "species captures weight_pct",
+        [("Thon jaune", 3, 250 / 3), ("Crabe", 2, 20 / 3), ("Inconnue", 1, 10.0)],
+    ),
+    "weight_by_zone": ("*", [("Récif", 20.0, 1), ("Large", 45.0, 2), ("Zone inconnue", 20.0, 1)]),
+    "kpi_activity": ("*", [(6, 3.0, 2.5, 2, 1, 2, 1)]),
+    "finance_by_year": ("*", [(2024, 900.0, 400.0, 500.0), (2026, 2750.0, 2720.0, -120.0)]),
+    "profit_by_fisher_year": (
+        "annee capitaine_id benefice",
+        [(2024, "ana", 500.0), (2026, "ana", -150.0), (2026, "ben", None), (2026, None, 30.0)],
+    ),
+    "campaign_profit_summary": ("*", [(732.0, 626.0, 76.0, 30.0, 100 / 6, 1)]),
+    "fees_by_type": (
+        "*",
+        [("Carburant", 420.0, 84.0, 1), ("Vivre", 80.0, 16.0, 2), ("Glace", 0.0, 0.0, 3)],
+    ),
+    "mean_fee_per_campaign": (
+        "*",
+        [
+            ("all", "all", 3, 500 / 3),
+            ("sea_days", "3 à 4 jours", 1, 120.0),
+            ("sea_days", "5 jours et plus", 1, 300.0),
+            ("sea_days", NOT_GIVEN, 1, 80.0),
+            ("navigation", NOT_GIVEN, 3, 500 / 3),
+            ("fuel", "Gazole", 2, 210.0),
+            ("fuel", NOT_GIVEN, 1, 80.0),
+        ],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    folder = write_register(tmp_path_factory.mktemp("example"), **REGISTER)
+    return lambda name, *options: folder_queries()[name](spark, folder, *options)
+
+
+@pytest.fixture(scope="module")
+def results(spark, run):
+    def rows(name):
+        return run(name).select(*EXPECTED[name][0].split()).collect()
+
+    return dict(zip(EXPECTED, concurrently(spark, rows, EXPECTED)))
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_result(results, name):
+    assert_same_rows(results[name], EXPECTED[name][1])
+
+
+def test_overlapping_campaigns_of_one_captain_day_by_day(run):
+    days = run("campaigns_at_sea_daily")
+    summer = days.where("date_id BETWEEN '2026-06-26' AND '2026-07-04'").orderBy("date_id")
+    expected = [(0, 0, 0), (1, 1, 0), (1, 1, 1), *[(2, 1, 1)] * 2, *[(1, 1, 1)] * 3, (0, 0, 1)]
+    assert [row[1:] for row in summer.collect()] == expected
+    assert days.groupBy().sum("campaigns").first()[0] == 4 + 7 + 2
+
+
+@pytest.mark.parametrize(
+    ("as_of", "active"), [("2026-01-11", 0), ("2026-04-20", 2), ("2026-07-01", 4)]
 )
-def test_the_date_decides_who_is_active(spark, example, as_of, active):
-    years = queries.fisher_yearly_evolution(spark, example, as_of).collect()
-    assert {row.annee: row.active_fishers for row in years} == active
-    assert queries.kpi_fishers(spark, example, as_of).first().active_fishers == active[as_of.year]
+def test_a_card_counts_from_the_day_of_its_issue(run, as_of, active):
+    assert run("kpi_fishers", day(as_of)).first().active_fishers == active
