@@ -1,8 +1 @@
 """Operators that turn a crawl into training data: extraction, filters, deduplication, tokens."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -39,6 +39,7 @@ TILE_BLOCKS = 2
 _LEAF_VECTORS = 512
 # Covers the rounding of sums in double precision.
 _TOLERANCE = 1e-9
+_BLOCK_COLUMNS = "width INT, block BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, body BINARY"
 
 
 @dataclass(frozen=True)
@@ -157,16 +158,13 @@ def _self_join(ordered: DataFrame, join: GridJoin, scratch: Scratch) -> DataFram
         .withColumn("block", F.expr(f"position DIV {join.block_vectors}"))
         .drop("digest")
         .groupBy("width", "block")
-        .applyInArrow(
-            _pack_block, "width INT, block BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, body BINARY"
-        ),
+        .applyInArrow(_pack_block, _BLOCK_COLUMNS),
         last="coalesce(max(block), 0)",
         axes="coalesce(max(size(low)), 1)",
     )
     pairs = close_blocks(blocks.drop("body"), size["last"], size["axes"], join.epsilon)
-    pairs = scratch.save(
-        pairs.selectExpr("*", f"one DIV {TILE_BLOCKS} AS tile_row", f"other DIV {TILE_BLOCKS} AS tile_column")
-    )
+    corner = f"one DIV {TILE_BLOCKS} AS tile_row", f"other DIV {TILE_BLOCKS} AS tile_column"
+    pairs = scratch.save(pairs.selectExpr("*", *corner))
     tile = ["width", "tile_row", "tile_column"]
     wanted = (
         pairs.selectExpr(*tile, "stack(2, one, other, other, NULL)")
@@ -198,7 +196,8 @@ def close_blocks(boxes: DataFrame, last_block: int, axes: int, epsilon: float) -
         span *= FAN_OUT
     pairs = boxes.selectExpr("width", "0L AS one", "0L AS other").distinct()
     while span := span // FAN_OUT:
-        intervals = boxes.groupBy(*exprs("width", f"block DIV {span} AS one")).agg(*exprs(low, high))
+        by_interval = boxes.groupBy(*exprs("width", f"block DIV {span} AS one"))
+        intervals = by_interval.agg(*exprs(low, high))
         for side in ("one", "other"):
             children = f"explode(sequence({side} * {FAN_OUT}, ({side} + 1) * {FAN_OUT} - 1))"
             pairs = pairs.withColumn(side, F.expr(children))
@@ -235,7 +234,8 @@ def _join_tile(join: GridJoin, blocks: pa.Table) -> pa.Table:
     positions, points, copies, vectors, coordinates = map(np.concatenate, columns)
     bounds = offsets_of(np.array([len(block) for block in columns[0]])).tolist()
     intervals = dict(zip(blocks["block"].to_pylist(), map(slice, bounds, bounds[1:])))
-    sequence = _Sequence(vectors.reshape(len(points), -1), coordinates.reshape(len(points), -1), join)
+    by_point = len(points), -1
+    sequence = _Sequence(vectors.reshape(by_point), coordinates.reshape(by_point), join)
 
     links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
     for own, partners in zip(intervals.values(), blocks["partners"].to_pylist()):
@@ -288,5 +288,6 @@ class _Sequence:
         # Close calls are decided pair by pair, where no blocking can change the rounding.
         close = np.flatnonzero(linked & (cosines[cells] < threshold + _TOLERANCE))
         products = (self._vectors[left[close]] * self._vectors[right[close]]).sum(1)
-        linked[close] = products / (self._norms[left[close]] * self._norms[right[close]]) >= threshold
+        norms = self._norms[left[close]] * self._norms[right[close]]
+        linked[close] = products / norms >= threshold
         return left[linked], right[linked]

@@ -50,7 +50,9 @@ def fit_importance_model(
     return ImportanceModel(np.log((in_target + smoothing) / (expected + smoothing)))
 
 
-def resample(documents: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
+def resample(
+    documents: DataFrame, model: ImportanceModel, share: float, seed: int = 0
+) -> DataFrame:
     """Per row: ``doc_id``, ``log_weight``, its ``draw`` from 1, and whether it is ``kept``.
 
     The first ``round(share * rows)`` draws are kept; any other k needs only another filter on

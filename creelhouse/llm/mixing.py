@@ -91,7 +91,7 @@ def mix_corpus(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFram
 
 
 def leaf_budgets(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
-    """A recipe's outcome without drawing: per ``leaf`` its ``documents``, ``tokens``, ``budget``."""
+    """A recipe's outcome in brief: per ``leaf`` its ``documents``, ``tokens``, ``budget``."""
     sizes = Scratch(documents.sparkSession, "mixing").save(_sizes(documents, recipe, tokens))
     return _allocate(sizes, recipe)
 
@@ -117,7 +117,7 @@ def _allocate(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         sizes.groupBy("leaf")
         .agg(*exprs("count(*) AS documents", "sum(tokens) AS tokens"))
         .withColumn("weights", F.array(*weights))
-        .withColumn("supply", F.expr(f"if(array_min(weights) > 0, tokens * {recipe.max_epochs}, 0)"))
+        .selectExpr("*", f"if(array_min(weights) > 0, tokens * {recipe.max_epochs}, 0) AS supply")
     )
     total = F.sum("tokens") * recipe.share if recipe.tokens is None else F.lit(recipe.tokens)
     budgets = leaves.groupBy(F.slice("leaf", 1, 0).alias("node")).agg(

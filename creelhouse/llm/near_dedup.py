@@ -177,7 +177,8 @@ def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         bags = Bags(strings_of(batch["text"]), similarity.shingle_words)
-        keys = band_keys(signatures(bags, similarity.bands * similarity.band_size), similarity.bands)
+        signature = signatures(bags, similarity.bands * similarity.band_size)
+        keys = band_keys(signature, similarity.bands)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

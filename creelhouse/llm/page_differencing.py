@@ -121,7 +121,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [xxhash.xxh3_64_intdigest(f"{line.element} {line.text}") >> 1 for line in page]
             for page in pages
         ]
-        vouched = [[len(line.text) * (line.zone == Zone.ARTICLE) for line in page] for page in pages]
+        vouched = [
+            [len(line.text) if line.zone == Zone.ARTICLE else 0 for line in page] for page in pages
+        ]
         yield pa.record_batch([*batch.columns[:3], texts, hashes, vouched], _PARSED)
 
 

@@ -67,7 +67,7 @@ def test_odd_rows_and_very_long_pre_tokens(documents, vocabulary, expected_ids):
     texts += [prose(rng, 8_000).replace(" ", ""), prose(rng, 100_000)]
     rows = [*enumerate(texts), (50, "twice"), (50, "twice"), (None, "no id")]
     encoded = encode_texts(documents(rows), vocabulary)
-    assert [tuple(row) for row in encoded.collect()] == [(i, expected_ids(t or "")) for i, t in rows]
+    assert encoded.collect() == [(i, expected_ids(text or "")) for i, text in rows]
     decoded = decode_ids(encoded, vocabulary).collect()
     assert [tuple(row) for row in decoded] == [(i, (text or "").encode()) for i, text in rows]
     assert "Exchange" not in final_plan(encoded)

@@ -45,7 +45,8 @@ def test_distant_blocks_are_never_paired(spark):
 
 
 def test_odd_rows(spark):
-    useless = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
+    useless = [None, [], [0.0, -0.0]]
+    useless += [[odd, 1.0] for odd in (None, math.nan, math.inf, -math.inf)]
     rows = [*enumerate(useless * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0] * 3)]
     rows += [(30, [-1.0, 0.0]), (30, [-1.0, 0.0]), (None, [1.0, 1.0])]
     rows += [(40, [1.0] * 3000), (41, [2.0] * 3000)]

@@ -38,7 +38,8 @@ def test_odd_rows(documents, model):
     found = resample(documents([*rows, (None, "")]), model, 0.8).orderBy("draw").collect()
     assert [row.kept for row in found] == [True] * 5 + [False]
     assert [row.doc_id for row in (found[0], *found[-2:])] == [3, 4, 4]
-    assert [row.log_weight for row in found[:4]] == pytest.approx([300_000 * math.log(1.5), 0, 0, 0])
+    weights = [row.log_weight for row in found[:4]]
+    assert weights == pytest.approx([300_000 * math.log(1.5), 0, 0, 0])
 
 
 def test_no_documents(documents):

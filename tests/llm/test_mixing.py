@@ -47,7 +47,8 @@ def test_each_leaf_takes_whole_epochs_and_a_prefix(spark, configure, seed, broad
     rows = [(i, *rng.choice(leaves), rng.choice([0, 1, 5, 40, 300])) for i in range(6000)]
     frame = spark.createDataFrame(rows, COLUMNS)
     recipe = Recipe(LEVELS, share=0.6, max_epochs=3, seed=seed)
-    budgets = {tuple(r.leaf): r.budget for r in leaf_budgets(frame, recipe, F.col("size")).collect()}
+    allotted = leaf_budgets(frame, recipe, F.col("size")).collect()
+    budgets = {tuple(row.leaf): row.budget for row in allotted}
 
     members, expected = defaultdict(list), []
     lots = F.array(*(F.expr(f"xxhash64({seed}L, {epoch}, doc_id)") for epoch in range(4)))

@@ -47,7 +47,8 @@ def test_the_interval_tree_gives_every_maximal_repeat_with_all_its_occurrences(c
     data = np.frombuffer(b"".join(texts), np.uint8)
     segments = Segments.cut(data, offsets_of(lengths)[:-1], lengths, 9)
     found = defaultdict(list)
-    for group, length, segment, at in zip(*maximal_repeats(segments, np.array([*copied.values()]), 2)):
+    repeats = maximal_repeats(segments, np.array([*copied.values()]), 2)
+    for group, length, segment, at in zip(*repeats):
         found[group].append((texts[segment][at : at + length], segment, at))
 
     places = defaultdict(list)

@@ -66,6 +66,7 @@ def test_held_out_labels_of_the_sample_corpus(spark, large_sample, tmp_path):
     labels.where("doc_id % 4 != 0").write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{large_sample}/documents.parquet")
     flagged = {row.doc_id for row in toxicity_scores(spark, str(tmp_path)).collect() if row.toxic}
-    held_out = [row for row in stored_rows(large_sample, "labels", "doc_id", "toxic") if row[0] % 4 == 0]
+    labelled = stored_rows(large_sample, "labels", "doc_id", "toxic")
+    held_out = [(doc_id, toxic) for doc_id, toxic in labelled if doc_id % 4 == 0]
     assert np.mean([doc_id in flagged for doc_id, toxic in held_out if toxic]) > 0.9
     assert np.mean([doc_id in flagged for doc_id, toxic in held_out if not toxic]) < 0.01
