@@ -36,7 +36,7 @@ class ImportanceModel:
 
 
 def fit_importance_model(
-    raw: DataFrame, target: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0
+    raw: DataFrame, target: DataFrame, buckets: int = 1 << 18, smoothing: float = 30.0
 ) -> ImportanceModel:
     """Count the n-grams of every whole ``text`` of both; only ``buckets`` totals are collected.
 
