@@ -43,14 +43,16 @@ def attach_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
 def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents`` that a deduplication keeps, one for each group.
 
-    ``verdicts`` has ``doc_id``, ``group_size`` and ``kept``. Documents that are alone in their
-    group mostly pass without a shuffle; so do rows without an id, which have no verdict.
+    ``verdicts`` has ``doc_id``, ``group_size`` and ``kept``. Of rows with one kept id and one text,
+    one stays. Documents that are alone in their group mostly pass without a shuffle; so do rows
+    without an id, which have no verdict.
     """
     contested = Scratch(documents.sparkSession, "verdicts").save(
         verdicts.where("group_size > 1").groupBy("doc_id").agg(F.max("kept").alias("kept"))
     )
     rows = _sieved(documents, contested)
-    copy = "row_number() OVER (PARTITION BY doc_id ORDER BY row.text, to_json(row)) AS copy"
+    repeats = "PARTITION BY doc_id, xxhash64(row.text) ORDER BY xxhash64(to_json(row))"
+    copy = f"row_number() OVER ({repeats}) AS copy"
     judged = lookup(rows.where("maybe"), contested, "doc_id").selectExpr("row", "kept", copy)
     winners = judged.where("kept IS NULL OR kept AND copy = 1")
     return rows.where("NOT maybe").select("row.*").union(winners.select("row.*"))

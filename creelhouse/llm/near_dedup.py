@@ -7,9 +7,11 @@ Pairs of documents are never listed, as a band bucket may hold a large part of t
    candidates are cut into blocks of bounded weight, and each block is verified in one task
    together with its home. That settles a group of near copies of any size in linear work.
 3. Where a bucket still spans two blocks and two classes, those parts of the blocks are verified
-   against each other. So every candidate pair is either compared or known to be connected.
+   against each other. Before that, a bucket crowded by a common passage loses the documents that
+   have too much text of their own to match any other class.
 
-Tasks report only the links that connect something new.
+So every candidate pair is compared, known to be connected, or proved to be too different. Tasks
+report only the links that connect something new.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from creelhouse.storage.scratch import Scratch
 
 # What a document adds to the weight of its block besides its shingles.
 DOCUMENT_WEIGHT = 100
+# Beyond this many blocks and classes in a bucket, counting shingles is cheaper than pairing blocks.
+CROWD_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,8 @@ def _verified_links(
 
     labelled = _labelled(placed.select("doc_id", "block"), settled)
     members = scratch.save(members.select("bucket", "doc_id").join(labelled, "doc_id"))
-    return settled.union(verify(_open_tiles(members, scratch)))
+    hopeful = _thin_out_crowds(members, documents, similarity, scratch)
+    return settled.union(verify(_open_tiles(hopeful, scratch)))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,6 +149,44 @@ def _blocks(members: DataFrame, signed: DataFrame, limit: int, scratch: Scratch)
     )
 
 
+def _thin_out_crowds(
+    members: DataFrame, documents: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``members`` without those who provably have no new link in their crowded bucket.
+
+    Shingles that only one class of the crowds has are private: they add to a union and never to
+    an overlap. A document's index is thus at most its other shingles over all its shingles plus
+    the fewest private ones of anyone in the bucket.
+    """
+    spread = F.least(*(F.approx_count_distinct(name, 0.2) for name in ("block", "label")))
+    crowded, size = scratch.save_measuring(
+        members.groupBy("bucket").agg(spread.alias("spread")).where(F.col("spread") > CROWD_SIZE),
+        buckets="count(*)",
+    )
+    if not size["buckets"]:
+        return members
+    crowds = scratch.save(members.join(crowded, "bucket", "left_semi"))
+    texts = attach_texts(crowds.select("doc_id", "label").distinct(), documents).distinct()
+    shingles = scratch.save(
+        texts.withColumn("version", F.xxhash64("text")).mapInArrow(
+            partial(_list_shingles, width=similarity.shingle_words),
+            "doc_id BIGINT, label BIGINT, version BIGINT, shingle BIGINT",
+        )
+    )
+    spanning = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS common"))
+    sizes = (
+        lookup(shingles, spanning.where("common"), "shingle")
+        .groupBy("doc_id", "version")
+        .agg(*exprs("count(common) AS common", "count(*) - count(common) AS private"))
+    )
+    measured = scratch.save(crowds.join(sizes, "doc_id"))
+    fewest = measured.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    best = F.expr("common / (common + private + fewest)")
+    hopeful = lookup(measured, fewest, "bucket").where(best >= similarity.threshold)
+    elsewhere = members.join(crowded, "bucket", "left_anti")
+    return scratch.save(elsewhere.unionByName(hopeful.select(members.columns)))
+
+
 def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Send documents to a ``tile`` for each other block in which they have an unsettled candidate.
 
@@ -189,6 +232,13 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        bags = Bags(strings_of(batch["text"]), width)
+        rows = batch.drop_columns("text").take(bags.owners)
+        yield rows.append_column("shingle", pa.array(bags.numbered().view(np.int64)))
+
+
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Links between the labels of a tile, just enough to connect all its similar documents."""
     bags = Bags(strings_of(tile["text"]), similarity.shingle_words)

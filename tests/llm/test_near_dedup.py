@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from creelhouse.llm import near_dedup
 from creelhouse.llm.bag_minhash import Bags, signatures
 from creelhouse.llm.near_dedup import Similarity, find_near_duplicates
 from creelhouse.llm.queries import near_duplicate_classes
@@ -86,6 +87,25 @@ def test_classes_equal_those_of_all_pairs_in_crowded_buckets(documents, block_we
     assert classes_of(found) == brute_force(rows)
 
 
+def test_a_common_passage_does_not_make_all_its_documents_meet(documents, monkeypatch):
+    rng = random.Random(4)
+    passage = prose(rng, 100)
+    texts = [f"{prose(rng, rng.randint(25, 40))} {passage}" for _ in range(500)]
+    texts += [f"{prose(rng, own)} {passage}" for own in (4, 12, 20, 21)]
+    rows = list(enumerate([*texts, edited(rng, texts[7], 1)]))
+    sent, open_tiles = [], near_dedup._open_tiles
+
+    def counting(members, scratch):
+        sent.append((tiles := open_tiles(members, scratch)).distinct().count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_open_tiles", counting)
+    monkeypatch.setattr(near_dedup, "CROWD_SIZE", 3)
+    found = find_near_duplicates(documents(rows), Similarity(block_weight=900))
+    assert classes_of(found) == brute_force(rows)
+    assert sent[0] < len(rows)
+
+
 def test_odd_rows(documents):
     rng = random.Random(3)
     long, nine, phrase = prose(rng, 150_000), words(rng, 9), "a b c d e "
