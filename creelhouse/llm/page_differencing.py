@@ -11,8 +11,10 @@ the edges, so a host of any size is spread over many tasks and no page misses a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -28,7 +30,7 @@ from creelhouse.operators.lookup import lookup
 from creelhouse.storage.scratch import Scratch
 
 # It takes this many neighbours, all in agreement, to overrule the markup of an article.
-LEAST_WITNESSES = 4
+LEAST_WITNESSES = 6
 _URL = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _PARSED = pa.schema(
     {
@@ -50,11 +52,13 @@ _DELETIONS = pa.schema({"page": pa.binary(), "deleted": pa.list_(pa.bool_())})
 def extract_main_text(pages: DataFrame, neighbours: int = 6, block_pages: int = 512) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
 
-    ``text`` has the remaining blocks of the whole page, one per line. A line goes if most of the
-    ``neighbours`` share it, or all of them if it lies in an ``<article>``. Neighbours that repeat
-    the page itself are not asked. Null HTML gives an empty text. A page without a host, or alone on
-    it, is cleaned by its markup only. Rows with the same URL and HTML are one page to their
-    neighbours and are each returned. Ids are only passed through, and other columns are ignored.
+    ``text`` has the remaining blocks of the whole page, one per line. A page is aligned with so
+    many ``neighbours`` on either side in URL order, except those that repeat the page itself. A
+    line goes if most of the nearer half share it, or all of them if it lies in an ``<article>``.
+
+    Null HTML gives an empty text. A page without a host, or alone on it, is cleaned by its markup
+    only. Rows with the same URL and HTML are one page to their neighbours and are each returned.
+    Ids are only passed through, and other columns are ignored.
     """
     scratch = Scratch(pages.sparkSession, "pages")
     parsed = scratch.save(
@@ -151,18 +155,18 @@ def _distance(page: dict, other: dict) -> tuple[int, int]:
 
 def _template_lines(page: dict, nearest: list[dict], neighbours: int) -> list[bool]:
     lines, vouched = page["lines"], page["vouched"]
-    votes, witnesses = [0] * len(lines), 0
-    for other in nearest:
-        shared = common_subsequence(lines, other["lines"])
-        # A page with all our lines, or with most of our article, shows a copy and no template.
-        if len(shared) == len(lines) or 2 * sum(vouched[i] for i in shared) > sum(vouched):
-            continue
-        for place in shared:
-            votes[place] += 1
-        witnesses += 1
-        if witnesses == neighbours:
-            break
+    alignments = (common_subsequence(lines, other["lines"]) for other in nearest)
+    # A page with all our lines, or with most of our article, shows a copy and no template.
+    witnesses = [
+        shared
+        for shared in alignments
+        if len(shared) < len(lines) and 2 * sum(vouched[place] for place in shared) <= sum(vouched)
+    ]
+    closest = witnesses[:neighbours]
+    close_votes, all_votes = (Counter(chain.from_iterable(asked)) for asked in (closest, witnesses))
     return [
-        count == witnesses >= LEAST_WITNESSES if in_article else 2 * count > witnesses
-        for count, in_article in zip(votes, vouched)
+        all_votes[place] == len(witnesses) >= LEAST_WITNESSES
+        if in_article
+        else 2 * close_votes[place] > len(closest)
+        for place, in_article in enumerate(vouched)
     ]
