@@ -1,7 +1,14 @@
-"""From raw documents to token ids: language filter, two deduplications, mixing and encoding."""
+"""From raw documents to token ids: language filter, two deduplications, mixing and encoding.
+
+Run it as ``spark-submit corpus_pipeline.py FOLDER OUTPUT``, where ``FOLDER`` holds
+``documents.parquet``. Every stage but the last returns its input's columns, extra ones included,
+and gives no rows for no rows. A null text counts as empty, texts of any length are taken whole,
+and rows without an id pass the deduplications untouched.
+"""
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +21,7 @@ from creelhouse.llm.language import UNDETERMINED, identify_language, train_langu
 from creelhouse.llm.mixing import mix_corpus, word_count
 from creelhouse.llm.near_dedup import find_near_duplicates
 from creelhouse.llm.queries import MIXTURE, domain, load_vocabulary, read_corpus_table
+from creelhouse.session import open_session
 from creelhouse.storage.scratch import Scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -23,7 +31,10 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a clear language, and set ``lang`` to the one found."""
+    """Drop texts without letters or without a clear language, and set ``lang`` to the one found.
+
+    The languages are learnt from the rows that have a ``lang``; if none has, nothing is kept.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
     identified = identify_language(rows, train_language_model(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
@@ -32,17 +43,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the largest id of the texts that are equal but for the case of A-Z."""
+    """Keep the row with the largest id of the texts that are equal but for the case of A-Z.
+
+    A repeated row stays once.
+    """
     return keep_winners(docs, find_exact_copies(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of near duplicates."""
+    """Keep the row with the smallest id of each class of near duplicates.
+
+    A repeated row stays once, and so does one of all blank texts.
+    """
     return keep_winners(docs, find_near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture. A document that is drawn in two epochs appears twice."""
+    """Draw the training mixture. A document that is drawn in two epochs appears twice.
+
+    A null ``lang`` or ``source`` is a branch of its own, with its level's default weight.
+    """
     rows = docs.select("doc_id", "text", domain(), "lang", "source", F.struct("*").alias("row"))
     return mix_corpus(rows, MIXTURE, word_count()).select("row.*")
 
@@ -70,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(open_session(), args.folder).write.parquet(args.output)
