@@ -101,7 +101,7 @@ class Model(ABC):
         """``zone_peche_id`` and ``superficie_km2``."""
 
     @abstractmethod
-    def _card_references(self) -> DataFrame:
+    def _card_references(self, **periods: Period) -> DataFrame:
         """The ``carte_id`` of campaigns by a plain scan, to tell which cards have very many."""
 
     def card_captains(self) -> DataFrame:
@@ -110,12 +110,12 @@ class Model(ABC):
     def captained_campaigns(self, *columns: str, **periods: Period) -> DataFrame:
         """``campaigns`` with the ``capitaine_id`` of their card."""
         campaigns = self.campaigns("carte_id", *columns, **periods)
-        return self.with_cards(campaigns, self.card_captains()).drop("carte_id")
+        return self.with_cards(campaigns, self.card_captains(), **periods).drop("carte_id")
 
-    def with_cards(self, campaigns: DataFrame, cards: DataFrame) -> DataFrame:
+    def with_cards(self, campaigns: DataFrame, cards: DataFrame, **periods: Period) -> DataFrame:
         """Add the columns of ``cards``, and blank a ``carte_id`` that names no card."""
         marked = cards.selectExpr("*", "carte_id AS existing_card")
-        found = salted_lookup(campaigns, marked, "carte_id", self._card_references())
+        found = salted_lookup(campaigns, marked, "carte_id", self._card_references(**periods))
         return found.drop("carte_id").withColumnRenamed("existing_card", "carte_id")
 
     def main_engines(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,10 +86,7 @@ class SourceModel(Model):
         return conform.engines(ENGINES.rows(self.register[VESSELS])).once()
 
     def campaigns(self, *columns: str, **periods: Period) -> DataFrame:
-        source = self.register[CAMPAIGNS]
-        for name, period in periods.items():
-            source = source.where(period.holds(f"campagne_{name}"))
-        return conform.campaigns(source).once(*columns)
+        return conform.campaigns(self._campaigns_in(periods)).once(*columns)
 
     def fee_amounts(self, *columns: str) -> DataFrame:
         return conform.campaigns(self.register[CAMPAIGNS], *FEE_AMOUNTS).once(*columns, *FEE_TYPES)
@@ -129,5 +126,11 @@ class SourceModel(Model):
     def zone_areas(self) -> DataFrame:
         return conform.zone_extents(self.register[CELLS]).drop("communes")
 
-    def _card_references(self) -> DataFrame:
-        return self.register[CAMPAIGNS].frame.selectExpr("campagne_carte_id AS carte_id")
+    def _card_references(self, **periods: Period) -> DataFrame:
+        return self._campaigns_in(periods).frame.selectExpr("campagne_carte_id AS carte_id")
+
+    def _campaigns_in(self, periods: Mapping[str, Period]) -> Records:
+        source = self.register[CAMPAIGNS]
+        for name, period in periods.items():
+            source = source.where(period.holds(f"campagne_{name}"))
+        return source

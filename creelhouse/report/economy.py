@@ -74,10 +74,12 @@ def year_to_date(model: Model, as_of: date) -> DataFrame:
     """1 January to ``as_of`` against the same part of the year before, rather than all of it."""
     ends = (as_of, a_year_before(as_of))
     current, previous = (Period(date(end.year, 1, 1), end) for end in ends)
-    columns = ("annee", "date_debut", "campagne_jours_mer", "campagne_jours_peche", *AMOUNTS)
-    campaigns = model.captained_campaigns(*columns, date_debut=Period(previous.first, as_of))
-    compared = campaigns.where(f"{current.holds('date_debut')} OR {previous.holds('date_debut')}")
-    periods = _yearly_measures(compared)
+    span, dated = Period(previous.first, as_of), ("annee", "date_debut")
+    effort = ("campagne_jours_mer", "campagne_jours_peche")
+    campaigns = model.campaigns(*dated, *effort, *AMOUNTS, date_debut=span)
+    captained = model.captained_campaigns(*dated, "campagne_benefice", date_debut=span)
+    compared = f"{current.holds('date_debut')} OR {previous.holds('date_debut')}"
+    periods = _yearly_measures(campaigns.where(compared), captained.where(compared))
 
     def value(measure: str, end: date) -> str:
         found = f"double(max(IF(annee = {end.year}, {measure}, NULL)))"
@@ -93,7 +95,7 @@ def year_to_date(model: Model, as_of: date) -> DataFrame:
     )
 
 
-def _yearly_measures(campaigns: DataFrame) -> DataFrame:
+def _yearly_measures(campaigns: DataFrame, captained: DataFrame) -> DataFrame:
     """A column for each compared measure. A year's values are spread over three rows."""
     fishing_share = percent(total("campagne_jours_peche"), "sum(campagne_jours_mer)")
     totals = exprs(
@@ -104,7 +106,7 @@ def _yearly_measures(campaigns: DataFrame) -> DataFrame:
         "sum(campagne_depense) AS expense",
         "sum(campagne_benefice) AS profit",
     )
-    profits = _fisher_profits(campaigns).selectExpr(
+    profits = _fisher_profits(captained).selectExpr(
         "annee", "IF(capitaine_id IS NULL, NULL, profit) AS profit"
     )
     at_loss = f"{percent('count_if(profit < 0)', 'count(profit)')} AS fishers_at_loss_pct"
