@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from creelhouse.history import queries
 from creelhouse.history.changes import NEWEST_FIRST, UNDELIVERED
 from creelhouse.history.downloads import apply_downloads
 from creelhouse.history.warehouse import apply_deliveries, apply_fleet, store_warehouse
+from creelhouse.ingest.queries import snapshot_publish
 from creelhouse.marts.build import MARTS
 from creelhouse.ods import tables
 from creelhouse.ods.load import store_typed_tables
@@ -18,12 +22,20 @@ from creelhouse.operators.reshape import union_all
 from creelhouse.parallel import concurrently
 from creelhouse.plans.refresh import Refresh, Site, run_refresh
 from creelhouse.sources.register import Register
-from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, FEE_TYPE_TABLE, PAGE_TABLE, VESSELS
+from creelhouse.sources.schemas import (
+    CAMPAIGNS,
+    CAPTURES,
+    DATASETS,
+    FEE_TYPE_TABLE,
+    PAGE_TABLE,
+    VESSELS,
+)
+from creelhouse.specification import specification_of
 from creelhouse.storage.versions import VersionedFolder
 from creelhouse.warehouse.audit import audit_keys
 from creelhouse.warehouse.build import PRIMARY_KEYS
 from tests.support.awkward import MADE_UP_KEY
-from tests.support.compare import assert_same_frames, assert_same_rows
+from tests.support.compare import assert_same_frames, assert_same_rows, database
 from tests.support.failures import Interrupted, failing_after, files_under
 from tests.support.registers import download, page, write_register
 
@@ -32,6 +44,45 @@ def buckets_in(version):
     return {name: entry.buckets for name, entry in version.tables.items()}
 
 
+def comparable(value):
+    """A JSON value in which a boolean no longer equals a number."""
+    if isinstance(value, dict):
+        return {name: comparable(inner) for name, inner in value.items()}
+    if isinstance(value, list):
+        return list(map(comparable, value))
+    return (value,) if isinstance(value, bool) else value
+
+
+def records_of(pages):
+    """The compared properties of the first record with each dataset and id in a download."""
+    records = {}
+    for dataset in DATASETS:
+        bodies = sorted({(p["page_no"], p["body"]) for p in pages if p["dataset"] == dataset.name})
+        id_type = str if dataset.flat[dataset.id] == "STRING" else int
+        for record in (record for _, body in bodies for record in json.loads(body)["data"]):
+            if isinstance(record, dict) and type(record.get(dataset.id)) is id_type:
+                values = (record.get(name) for name in dataset.columns if name != "row_hash")
+                content = [None if value == [] else comparable(value) for value in values]
+                records.setdefault((dataset.name, str(record[dataset.id])), content)
+    return records
+
+
+def test_the_journal_is_that_of_comparing_download_after_download(spark, folder):
+    states = database(folder).sql(specification_of(snapshot_publish)).fetchall()
+    logged, held, expected = defaultdict(list), defaultdict(dict), []
+    for row in pq.read_table(f"{folder}/{PAGE_TABLE}.parquet").to_pylist():
+        logged[row["portal_id"], row["snapshot_id"]].append(row)
+    for portal, snapshot in sorted(row[:2] for row in states if row[2] != "failed"):
+        pages = logged[portal, snapshot]
+        old, new, ended = held[portal], records_of(pages), max(p["fetched_at"] for p in pages)
+        for key in old.keys() | new.keys():
+            if old.get(key) != new.get(key):
+                kind = "new" if key not in old else "modified" if key in new else "removed"
+                expected.append((portal, snapshot, *key, kind, ended))
+        held[portal] = new
+    assert_same_rows(queries.ods_incremental_load(spark, folder).collect(), expected)
+
+
 def test_downloads_applied_in_two_runs_end_like_a_full_load(spark, awkward, target, tmp_path):
     source, site = Register(spark, awkward), Site(spark, str(tmp_path / "site"))
     pages, fee_types = source.pages(), source.fee_types()
