@@ -40,6 +40,16 @@ def attach_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     return wanted.join(texts, "doc_id")
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``labels``, chosen by a hash of ``doc_id``, with their ``text``.
+
+    The bound lets the labels be broadcast, so no text is shuffled.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    chosen = labels.where(lot < 2 * most).orderBy(lot, *labels.columns).limit(most)
+    return identified_texts(documents).join(F.broadcast(chosen), "doc_id")
+
+
 def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents`` that a deduplication keeps, one for each group.
 

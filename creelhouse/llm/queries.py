@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creelhouse.llm.byte_bpe import Vocabulary, encode_texts
 from creelhouse.llm.exact_dedup import find_exact_copies
-from creelhouse.llm.frames import attach_texts
+from creelhouse.llm.frames import labelled_sample
 from creelhouse.llm.grid_join import find_similar_vectors
 from creelhouse.llm.importance import fit_importance_model, resample
 from creelhouse.llm.language import identify_language, train_language_model
@@ -118,14 +118,16 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return find_similar_vectors(read_corpus_table(spark, folder, "embeddings"))
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+def quality_sample(spark: SparkSession, folder: str, max_examples: int = 500_000) -> DataFrame:
     """Resample all documents towards those labelled as good.
 
+    The raw model counts every document, and the target model at most ``max_examples`` good ones.
     The sample is as large a share of the corpus as good documents are of the labelled ones.
     """
     documents = read_corpus_table(spark, folder, "documents")
     labels = read_corpus_table(spark, folder, "labels")
-    target = attach_texts(labels.where("quality = 1").select("doc_id").distinct(), documents)
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    target = labelled_sample(documents, good, max_examples)
     share = labels.selectExpr("coalesce(avg(int(quality = 1)), 1D)").first()[0]
     return resample(documents, fit_importance_model(documents, target), share)
 
