@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creelhouse.llm.batches import limit_arrow_batches
 from creelhouse.llm.byte_bpe import encode_texts
 from creelhouse.llm.exact_dedup import find_exact_copies
 from creelhouse.llm.frames import keep_winners
@@ -35,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learnt from the rows that have a ``lang``; if none has, nothing is kept.
     """
+    limit_arrow_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
     identified = identify_language(rows, train_language_model(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
@@ -47,6 +49,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A repeated row stays once.
     """
+    limit_arrow_batches(spark)
     return keep_winners(docs, find_exact_copies(docs))
 
 
@@ -55,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once, and so does one of all blank texts.
     """
+    limit_arrow_batches(spark)
     return keep_winners(docs, find_near_duplicates(docs))
 
 
@@ -69,6 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, and a digest of the bytes that they decode to."""
+    limit_arrow_batches(spark)
     return encode_texts(docs, load_vocabulary(), decoded=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )

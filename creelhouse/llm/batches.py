@@ -11,11 +11,12 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from creelhouse.llm.arrays import offsets_of
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7_500_000
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 128
@@ -23,14 +24,22 @@ ROW_BYTES = 128
 Settings = TypeVar("Settings")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has made a choice of its own.
+
+    A batch is held several times over outside the heap, which small executors cannot afford.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive stretches of rows with at most ``limit`` bytes, or with a single longer text."""
+    """Even stretches of rows, each with at most ``limit`` bytes before its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    offsets, start = offsets_of(sizes + ROW_BYTES), 0
-    while start < len(texts):
-        stop = max(int(offsets.searchsorted(offsets[start] + limit, "right")) - 1, start + 1)
-        yield slice(start, stop)
-        start = stop
+    offsets = offsets_of(sizes + ROW_BYTES)
+    marks = np.linspace(0, offsets[-1], -(-offsets[-1] // limit) + 1)
+    borders = np.unique(offsets.searchsorted(marks)).tolist()
+    return map(slice, borders, borders[1:])
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -38,6 +47,8 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for rows in slices(batch["text"], limit):
             yield batch[rows]
+        # Workers are reused, and Arrow would keep the peak of one job through all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

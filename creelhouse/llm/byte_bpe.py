@@ -24,7 +24,7 @@ from creelhouse.llm.rank_queue import RankQueue
 
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ENCODING_BYTES = 1 << 23
+_ENCODING_BYTES = 1 << 22
 _NONE = -1
 
 

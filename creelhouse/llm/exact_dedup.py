@@ -32,7 +32,7 @@ from creelhouse.storage.scratch import Scratch
 FINGERPRINTS_PER_SHARD = 1 << 20
 MIN_SHARDS = 16
 MAX_SALTS = 4096
-_HASHING_BYTES = 1 << 23
+_HASHING_BYTES = 1 << 22
 
 
 def find_exact_copies(

@@ -26,7 +26,8 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 def with_fields(frame: DataFrame, record: Column, *names: str) -> DataFrame:
     """Add the named fields of a struct as columns, replacing any columns of those names."""
-    packed = frame.select(F.struct("*").alias("row"), record.alias("record"))
+    # The generator keeps filters from being pushed down, which would compute the struct twice.
+    packed = frame.select(F.struct("*").alias("row"), F.explode(F.array(record)).alias("record"))
     others = [name for name in frame.columns if name.lower() not in names]
     return packed.select(
         *(F.col("row")[name].alias(name) for name in others),

@@ -28,7 +28,7 @@ MAX_LANGUAGES = 1000
 # The relative frequency that a language is taken to give to a feature it lacks.
 UNSEEN_FREQUENCY = 1e-7
 _WHOLE_WORD = 0
-_COUNTING_BYTES = 1 << 21
+_COUNTING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

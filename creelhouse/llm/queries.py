@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creelhouse.llm.batches import limit_arrow_batches
 from creelhouse.llm.byte_bpe import Vocabulary, encode_texts
 from creelhouse.llm.exact_dedup import find_exact_copies
 from creelhouse.llm.frames import labelled_sample
@@ -144,6 +145,7 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -45,7 +45,8 @@ def test_odd_rows(documents, model):
     assert [row.lang_pred for row in found[:6]] == ["und", "und", "und", "zz", "zz", "aa"]
     assert [row.score for row in found] == pytest.approx([0, 0, 0, 1, 1, 1, 0.5], abs=0.02)
     assert identified.columns == [*documents([]).columns, "lang_pred", "score"]
-    assert "Exchange" not in final_plan(identified)
+    plan = final_plan(identified.where("score > 0.5"))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_a_tie_goes_to_the_first_language(spark):
