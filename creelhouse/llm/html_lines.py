@@ -33,9 +33,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar signup
+    social sponsor sponsored subscribe toolbar topbar""".split()
 )
 # A class such as "has-sidebar" describes a wrapper and is no sidebar itself.
 _WRAPPER_CLASS = re.compile(r"\S*\b(?:has|with|no)[-_]\S*")
