@@ -9,29 +9,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from creelhouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, runs
+from creelhouse.llm.arrays import GOLDEN, mix, owners_of, ranges, runs
 
 # Windows are hashed this many at a time, which stays in the processor's cache.
 _STRIDE = 1 << 15
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Flat numeric arrays as one compressed value for a binary column."""
-    header = " ".join(f"{array.dtype.char}{array.size}" for array in arrays).encode()
-    body = b"".join(array.tobytes() for array in arrays)
-    return header + b"\n" + pa.compress(body, "zstd", asbytes=True)
-
-
-def unpack(value: bytes) -> list[np.ndarray]:
-    header, _, body = value.partition(b"\n")
-    layout = [(np.dtype(field[0]), int(field[1:])) for field in header.decode().split()]
-    offsets = offsets_of(np.array([kind.itemsize * size for kind, size in layout])).tolist()
-    body = pa.decompress(body, offsets[-1], "zstd")
-    return [np.frombuffer(body, kind, size, at) for (kind, size), at in zip(layout, offsets)]
-
-
 class Stretches(NamedTuple):
     """Runs of consecutive windows of one document that have the same anchor."""
 

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from creelhouse.functions.sql import exprs, literal
 from creelhouse.llm.arrays import offsets_of, owners_of, ranges, unite
-from creelhouse.llm.batches import bound, lists_of
-from creelhouse.llm.chunks import pack, unpack
+from creelhouse.llm.batches import bound, lists_of, pack, unpack
 from creelhouse.llm.frames import smallest_reachable, with_position
 from creelhouse.operators.lookup import lookup
 from creelhouse.operators.salting import salted_lookup

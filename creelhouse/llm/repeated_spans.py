@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creelhouse.llm.arrays import find, merge_spans, offsets_of, owners_of, positions_by_value, runs
-from creelhouse.llm.batches import bound, bytes_of, sliced
-from creelhouse.llm.chunks import Chunk, Stretches, anchor_length, pack, unpack
+from creelhouse.llm.batches import bound, bytes_of, pack, sliced, unpack
+from creelhouse.llm.chunks import Chunk, Stretches, anchor_length
 from creelhouse.llm.frames import identified_texts, save_bucketed
 from creelhouse.llm.suffix_array import Repeats, Segments, maximal_repeats
 from creelhouse.storage.scratch import Scratch
@@ -269,7 +269,7 @@ class _Shard:
         self.repeats = maximal_repeats(self.segments, self.folded.copied, search.min_length)
 
     def follows_another(self) -> np.ndarray:
-        """Per occurrence of a repeat: whether it is in a document before any with this segment."""
+        """Per occurrence of a repeat: whether a document before its segment's first has it."""
         own = self.folded.first_id[self.repeats.segment]
         return own > np.minimum.reduceat(own, runs(self.repeats.group)[0])[self.repeats.group]
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from creelhouse.functions.sql import exprs
 from creelhouse.llm.arrays import distinct, find, owners_of, runs
 from creelhouse.llm.batches import lists_of, per_text, sliced, strings_of
-from creelhouse.llm.frames import with_fields
+from creelhouse.llm.frames import labelled_sample, with_fields
 from creelhouse.llm.words import Words, letters_and_digits
 from creelhouse.storage.scratch import Scratch
 
@@ -78,18 +78,11 @@ def train_severity_model(
     with higher grades, so only a matrix of at most that shape is fitted in the calling process.
     With a single grade every text gets it, and without any labels every text gets 0.
     """
-    chosen = (
-        labels.selectExpr("doc_id", "bigint(grade) AS grade")
-        .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "grade")
-        .limit(max_examples)
-    )
-    texts = documents.selectExpr("doc_id", "string(text) AS text")
+    graded = labels.selectExpr("doc_id", "bigint(grade) AS grade").dropna()
+    sample = labelled_sample(documents, graded, max_examples).select("text", "grade")
     with Scratch(documents.sparkSession, "severity") as scratch:
         examples, seen = scratch.save_measuring(
-            texts.join(F.broadcast(chosen), "doc_id").select("text", "grade").distinct(),
-            grades="collect_set(grade)",
-            mean="avg(grade)",
+            sample.distinct(), grades="collect_set(grade)", mean="avg(grade)"
         )
         grades = np.array(sorted(seen["grades"]) or [0], np.int64)
         if len(grades) > MAX_GRADES:
