@@ -5,9 +5,10 @@ are sorted by their cells in a grid of that width on the leading principal axes.
 then joined with itself recursively: two intervals are skipped if their bounding boxes are more
 than epsilon apart, and otherwise split. Projecting never lengthens a distance, so no link is lost.
 
-Spark runs the recursion level by level down to pairs of blocks; tasks continue it within a pair.
-They return degrees and a spanning forest, never all links. How much is skipped depends on the
-data: vectors that spread evenly over many dimensions leave every pair of blocks to be compared.
+Spark runs the recursion level by level down to pairs of blocks; tasks continue it within a tile of
+such pairs. They return degrees and a spanning forest, never all links. How much is skipped depends
+on the data: vectors that spread evenly over many dimensions leave every pair of blocks to be
+compared. A block is then sent to a whole row of tiles, so tiles are as large as memory allows.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from creelhouse.storage.scratch import Scratch
 ANALYSED_COMPONENTS = 1024
 # An interval is split into this many at each level that Spark runs.
 FAN_OUT = 8
-# A task joins a tile of at most this many blocks with as many others.
-TILE_BLOCKS = 2
+# Tiles stay small enough for every core to get about this many.
+TILES_PER_CORE = 2
 _LEAF_VECTORS = 512
+_LEAST_WIDTH = 32
 # Covers the rounding of sums in double precision.
 _TOLERANCE = 1e-9
 _BLOCK_COLUMNS = "width INT, block BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, body BINARY"
@@ -43,11 +45,16 @@ _BLOCK_COLUMNS = "width INT, block BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>
 
 @dataclass(frozen=True)
 class GridJoin:
-    """``threshold`` is the least cosine of a link. The rest changes the work, not the result."""
+    """``threshold`` is the least cosine of a link. The rest changes the work, not the result.
+
+    A task joins at most ``tile_values`` vector components with as many others, however wide the
+    vectors are, but always at least one vector with another.
+    """
 
     threshold: float = 0.9
     axes: int = 8
     block_vectors: int = 4096
+    tile_values: int = 1 << 22
 
     @property
     def epsilon(self) -> float:
@@ -151,10 +158,13 @@ def _in_grid_order(
 
 
 def _self_join(ordered: DataFrame, join: GridJoin, scratch: Scratch) -> DataFrame:
-    """For each pair of blocks and linked point: its ``links`` there and a ``root`` it reaches."""
+    """For each tile and linked point: its ``links`` there and a ``root`` that it reaches."""
+    # Narrow vectors take more memory for their coordinates and numbers than for themselves.
+    tile_vectors = f"greatest({join.tile_values} DIV greatest(width, {_LEAST_WIDTH}), 1)"
+    block_vectors = f"least({join.block_vectors}, {tile_vectors})"
     blocks, size = scratch.save_measuring(
         ordered.withColumn("width", F.size("vector"))
-        .withColumn("block", F.expr(f"position DIV {join.block_vectors}"))
+        .withColumn("block", F.expr(f"position DIV {block_vectors}"))
         .drop("digest")
         .groupBy("width", "block")
         .applyInArrow(_pack_block, _BLOCK_COLUMNS),
@@ -162,7 +172,10 @@ def _self_join(ordered: DataFrame, join: GridJoin, scratch: Scratch) -> DataFram
         axes="coalesce(max(size(low)), 1)",
     )
     pairs = close_blocks(blocks.drop("body"), size["last"], size["axes"], join.epsilon)
-    corner = f"one DIV {TILE_BLOCKS} AS tile_row", f"other DIV {TILE_BLOCKS} AS tile_column"
+    cores = ordered.sparkSession.sparkContext.defaultParallelism
+    fair_share = math.ceil((size["last"] + 1) / math.sqrt(2 * TILES_PER_CORE * cores))
+    side = f"least({fair_share}, {tile_vectors} DIV {block_vectors})"
+    corner = f"one DIV {side} AS tile_row", f"other DIV {side} AS tile_column"
     pairs = scratch.save(pairs.selectExpr("*", *corner))
     tile = ["width", "tile_row", "tile_column"]
     wanted = (
@@ -223,11 +236,18 @@ def _pack_block(points: pa.Table) -> pa.Table:
             "block": points["block"][:1],
             "low": [box.min(0)],
             "high": [box.max(0)],
-            "body": [pack(*numbers, vectors, coordinates)],
+            "body": [pack(*numbers, _narrowed(vectors), coordinates)],
         }
     )
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """``values`` in single precision if that loses nothing, as with most embeddings."""
+    with np.errstate(over="ignore"):
+        single = values.astype(np.float32)
+    return single if np.array_equal(single, values) else values
+
+
 def _join_tile(join: GridJoin, blocks: pa.Table) -> pa.Table:
     columns = list(zip(*map(unpack, blocks["body"].to_pylist())))
     positions, points, copies, vectors, coordinates = map(np.concatenate, columns)
@@ -252,22 +272,26 @@ class _Sequence:
 
     def __init__(self, vectors: np.ndarray, coordinates: np.ndarray, join: GridJoin) -> None:
         # Scaling by a power of two is exact and keeps the squares from overflowing.
-        self._vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+        exponents = np.frexp(np.abs(vectors).max(1, keepdims=True))[1]
+        self._vectors = np.ldexp(vectors.astype(np.float64, copy=False), -exponents)
         self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._units = self._vectors / self._norms[:, None]
+        self._units = (self._vectors / self._norms[:, None]).astype(np.float32)
+        # Twice the most that single precision can be off in a product of two unit vectors.
+        self._margin = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self._coordinates, self._join = coordinates, join
+        self._boxes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
     def links(self, one: slice, other: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each link between two intervals once. They are either the same or disjoint."""
-        ours, theirs = self._coordinates[one], self._coordinates[other]
-        gaps = np.maximum(ours.min(0) - theirs.max(0), theirs.min(0) - ours.max(0))
+        (low, high), (other_low, other_high) = self._box(one), self._box(other)
+        gaps = np.maximum(low - other_high, other_low - high)
         if np.linalg.norm(np.maximum(gaps, 0)) > self._join.epsilon:
             return
-        if max(len(ours), len(theirs)) <= _LEAF_VECTORS:
-            yield self._compare(one, other)
-            return
-        if len(ours) < len(theirs):
+        if one.stop - one.start < other.stop - other.start:
             one, other = other, one
+        if one.stop - one.start <= _LEAF_VECTORS:
+            yield from self._compare(one, other)
+            return
         middle = (one.start + one.stop) // 2
         first, second = slice(one.start, middle), slice(middle, one.stop)
         if one == other:
@@ -277,16 +301,25 @@ class _Sequence:
         for pair in halves:
             yield from self.links(*pair)
 
-    def _compare(self, one: slice, other: slice) -> tuple[np.ndarray, np.ndarray]:
+    def _box(self, interval: slice) -> tuple[np.ndarray, np.ndarray]:
+        key = interval.start, interval.stop
+        if key not in self._boxes:
+            coordinates = self._coordinates[interval]
+            self._boxes[key] = coordinates.min(0), coordinates.max(0)
+        return self._boxes[key]
+
+    def _compare(self, one: slice, other: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         threshold = self._join.threshold
         cosines = (self._units[one] @ self._units[other].T).ravel()
-        cells = np.flatnonzero(cosines >= threshold - _TOLERANCE)
+        cells = np.flatnonzero(cosines >= threshold - self._margin)
+        if not len(cells):
+            return
         left, right = np.divmod(cells, other.stop - other.start)
         left, right = left + one.start, right + other.start
         linked = left < right if one == other else np.ones(len(cells), bool)
-        # Close calls are decided pair by pair, where no blocking can change the rounding.
-        close = np.flatnonzero(linked & (cosines[cells] < threshold + _TOLERANCE))
+        # Close calls are decided in double precision and pair by pair, so no blocking affects them.
+        close = np.flatnonzero(linked & (cosines[cells] < threshold + self._margin))
         products = (self._vectors[left[close]] * self._vectors[right[close]]).sum(1)
         norms = self._norms[left[close]] * self._norms[right[close]]
         linked[close] = products / norms >= threshold
-        return left[linked], right[linked]
+        yield left[linked], right[linked]

@@ -61,6 +61,19 @@ def test_a_cosine_just_at_the_threshold_links(spark):
     assert joined(spark, rows, threshold=0.8) == expected
 
 
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_cosines_too_close_to_call_in_single_precision(spark, precision):
+    rng = np.random.default_rng(8)
+    planes = np.linalg.qr(rng.normal(size=(150, 96, 2)))[0]
+    angles = np.arccos(0.9 + rng.choice([-1, 1], 150) * 10 ** rng.uniform(-11, -6, 150))
+    turned = planes[..., 0] * np.cos(angles)[:, None] + planes[..., 1] * np.sin(angles)[:, None]
+    vectors = np.vstack([planes[..., 0], turned]).astype(precision).astype(np.float64)
+    ids = list(range(300))
+    found = joined(spark, list(zip(ids, vectors.tolist())), tile_values=96 * 50)
+    assert found == brute_force(ids, vectors)
+    assert 100 < sum(n_links for _, n_links, _, _ in found) < 200
+
+
 def test_no_vectors(spark):
     assert joined(spark, []) == []
 
