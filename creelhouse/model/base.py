@@ -171,6 +171,16 @@ class Model(ABC):
         by_product = self.captures(*SPECIES.natural, *columns).groupBy(*SPECIES.natural)
         return lookup(by_product.agg(*totals), self.species(), *SPECIES.natural)
 
+    def zone_lots(self) -> DataFrame:
+        """Located captures in lots that have the same zones, with a row per ``lot`` and zone.
+
+        ``captures`` and ``weight`` total the whole lot; ``label`` and ``facteur`` are the zone's.
+        """
+        shares = self.zone_shares("capture_id", CATCH["weight"])
+        return lookup(shares, self.zone_labels(), "zone_peche_id").selectExpr(
+            "capture_id AS lot", "1 AS captures", f"{CATCH['weight']} AS weight", "label", "facteur"
+        )
+
     def dated_catch(self, *totals: str) -> DataFrame:
         """Like ``catch_by``, as partial totals that carry their campaign's ``date_debut``.
 

@@ -10,8 +10,9 @@ from creelhouse.functions.dates import Period
 from creelhouse.functions.lists import distinct_values
 from creelhouse.functions.numbers import sum_across
 from creelhouse.functions.sql import exprs
-from creelhouse.model.base import Model
+from creelhouse.model.base import CATCH, Model
 from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, fee_amount, unpivot_fees
+from creelhouse.operators.lookup import lookup
 from creelhouse.operators.records import Records
 from creelhouse.parallel import concurrently
 from creelhouse.sources.register import Register
@@ -123,6 +124,29 @@ class SourceModel(Model):
     def zone_labels(self) -> DataFrame:
         return conform.zone_labels(ZONES.rows(self.register[CAPTURES]))
 
+    def zone_lots(self) -> DataFrame:
+        listed, weight = CAPTURES.nested, CATCH["weight"]
+        located = self.register[CAPTURES].where(f"size({listed}) > 0")
+        lots = (
+            conform.captures(located, f"sort_array({listed}) AS {listed}")
+            .once(listed, weight)
+            .groupBy(listed)
+            .agg(*exprs("count(*) AS captures", f"sum({weight}) AS weight"))
+            # Makes the branch for the labels need the count too, so that both share one scan.
+            .where("captures > 0")
+        )
+        named = lots.selectExpr(f"inline_outer({listed})")
+        labels = conform.zone_labels(Records(named, ("zone_peche_id", "label")))
+        shares = lots.selectExpr("*", f"{distinct_values(ZONES.keys)} AS zones").selectExpr(
+            f"{listed} AS lot",
+            "captures",
+            "weight",
+            "try_divide(1D, size(zones)) AS facteur",
+            "explode_outer(zones) AS zone_peche_id",
+        )
+        found = lookup(shares.where("zone_peche_id IS NOT NULL"), labels, "zone_peche_id")
+        return found.drop("zone_peche_id")
+
     def zone_areas(self) -> DataFrame:
         return conform.zone_extents(self.register[CELLS]).drop("communes")
 

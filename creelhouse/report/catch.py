@@ -1,7 +1,7 @@
 """What is caught, and where.
 
 Captures are totalled by species code and product first. Names are looked up for those totals, so
-the largest table never meets a join on species.
+the largest table never meets a join on species. Zones are labelled for whole lots of captures.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from creelhouse.functions.sql import exprs, literal
 from creelhouse.functions.text import or_label
 from creelhouse.marts.tables import species_text
 from creelhouse.model.base import CATCH, Model
-from creelhouse.operators.lookup import lookup
 from creelhouse.operators.numbering import rank_top
 from creelhouse.operators.reshape import side_by_side, with_share
 from creelhouse.warehouse.conform import NOT_GIVEN, UNKNOWN_FEMININE, UNKNOWN_ZONE
@@ -38,12 +37,12 @@ def _by_name(model: Model, unnamed: str, columns: Sequence[str], **aggregates: s
 
 
 def _labelled_shares(model: Model) -> DataFrame:
-    shares = model.zone_shares("capture_id", _WEIGHT)
-    return lookup(shares, model.zone_labels(), "zone_peche_id").selectExpr(
+    return model.zone_lots().selectExpr(
         f"{or_label('label', UNKNOWN_ZONE)} AS zone_label",
-        "capture_id",
-        "facteur",
-        f"facteur * {_WEIGHT} AS weight",
+        "lot",
+        "captures",
+        "facteur * captures AS located",
+        "facteur * weight AS weight",
     )
 
 
@@ -61,7 +60,7 @@ def key_figures(model: Model) -> DataFrame:
     zones = (
         _labelled_shares(model)
         .groupBy("zone_label")
-        .agg(*exprs(f"{total('weight')} AS weight", "sum(facteur) AS located"))
+        .agg(*exprs(f"{total('weight')} AS weight", "sum(located) AS located"))
         .selectExpr(
             "count(*) AS zone_count",
             "min(struct(-weight AS rank, zone_label)).zone_label AS main_zone",
@@ -116,6 +115,8 @@ def by_zone(model: Model) -> DataFrame:
     """Weights add up across zones. The numbers of captures that touch each zone do not."""
     return (
         _labelled_shares(model)
+        .groupBy("zone_label", "lot", "captures")
+        .agg(*exprs("sum(weight) AS weight"))
         .groupBy("zone_label")
-        .agg(*exprs(f"{total('weight')} AS weight", "count(DISTINCT capture_id) AS captures"))
+        .agg(*exprs(f"{total('weight')} AS weight", "sum(captures) AS captures"))
     )

@@ -14,6 +14,7 @@ from creelhouse.ods.flatten import ENGINES, FEE_AMOUNTS, FISHERIES, ZONES, unpiv
 from creelhouse.session import work_folder
 from creelhouse.sources.register import Register
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, CARDS, CELLS, FEE_TYPES, VESSELS
+from creelhouse.storage.scratch import Scratch
 from creelhouse.storage.versions import VersionedFolder
 from creelhouse.warehouse import conform, controls, dimensions, facts
 from creelhouse.warehouse.dimensions import (
@@ -104,12 +105,13 @@ def fact_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Captures with their species and technique, and their campaign's date, card and vessel."""
     register = Register(spark, folder)
     captures = register[CAPTURES]
-    return facts.fact_capture(
-        captures,
-        _linked_campaigns(register),
-        SPECIES.number(conform.species(captures)),
-        TECHNIQUE.number(conform.techniques(captures)),
+    kinds = conform.captures(captures).frame.select(*SPECIES.natural, *TECHNIQUE.natural)
+    kinds = Scratch(spark, "capture-kinds").save(kinds.distinct())
+    species_keys, technique_keys = (
+        dimension.number(kinds.select(*dimension.natural).dropna("all").distinct())
+        for dimension in (SPECIES, TECHNIQUE)
     )
+    return facts.fact_capture(captures, _linked_campaigns(register), species_keys, technique_keys)
 
 
 def fact_fee(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,11 @@ def test_the_first_row_of_a_key_is_chosen_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(
     ("query", "costly_step"),
-    [(warehouse.dim_species, "FileScan"), (ingest.page_chain_check, "parseJson")],
+    [
+        (warehouse.dim_species, "FileScan"),
+        (report.weight_by_zone, "FileScan"),
+        (ingest.page_chain_check, "parseJson"),
+    ],
 )
 def test_branches_of_a_plan_share_its_costly_step(spark, sample, query, costly_step):
     result = query(spark, sample)
