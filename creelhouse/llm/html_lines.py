@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by the way they are laid out.
@@ -38,6 +39,11 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar signup
     social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Whole classes and ids that pages without semantic elements give to the box of their article.
+CONTENT_NAMES = frozenset(
+    """article article-body article-content content entry entry-content main main-content post
+    post-body post-content story story-body""".split()
+)
 # A class such as "has-sidebar" describes a wrapper and is no sidebar itself.
 _WRAPPER_CLASS = re.compile(r"\S*\b(?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,8 +56,9 @@ class Zone(IntEnum):
 
     FURNITURE = 0
     UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
+    NAMED = 2
+    MAIN = 3
+    ARTICLE = 4
 
 
 class Line(NamedTuple):
@@ -65,6 +72,7 @@ class _Element(NamedTuple):
     block: str
     zone: Zone
     linked: bool
+    number: int
 
 
 def text_lines(html: str) -> list[Line]:
@@ -72,12 +80,19 @@ def text_lines(html: str) -> list[Line]:
 
     References are decoded and white space is collapsed. Outside an article, a block that is all
     links is a menu entry. Where a page marks its article, only a headline counts beside that.
+    A box that is merely named like an article has to hold most of the text to be believed.
+
+    Some sites wrap the whole page in a form, or in a box named like "sidebar-layout". If that
+    hides every article, the page is read again with the wrappers of the first headed one excused.
     """
-    reader = _LineReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
-    reader.close()
-    reader.end_line()
-    surest = max((line.zone for line in reader.lines), default=Zone.UNMARKED)
+    reader = _LineReader(html)
+    if reader.surest < Zone.ARTICLE and reader.wrappers:
+        reader = _LineReader(html, excused=reader.wrappers)
+    surest = reader.surest
+    if surest == Zone.NAMED:
+        named = sum(len(line.text) for line in reader.lines if line.zone == surest)
+        if 2 * named <= sum(len(line.text) for line in reader.lines):
+            return reader.lines
     titled = any(line.zone == surest and line.element == "h1" for line in reader.lines)
     return [
         line for line in reader.lines if line.zone == surest or line.element == "h1" and not titled
@@ -85,14 +100,23 @@ def text_lines(html: str) -> list[Line]:
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    """The ``lines`` of a page, and the numbers of the ``wrappers`` of its first headed article."""
+
+    def __init__(self, html: str, excused: frozenset[int] = frozenset()) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._path = [_Element("", "", Zone.UNMARKED, False)]
+        self.wrappers: frozenset[int] = frozenset()
+        self._excused = excused
+        self._numbers = count(1)
+        self._path = [_Element("", "", Zone.UNMARKED, False, 0)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._first: _Element | None = None
         self._all_linked = True
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
+        self.close()
+        self.end_line()
+        self.surest = max((line.zone for line in self.lines), default=Zone.UNMARKED)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -100,11 +124,14 @@ class _LineReader(HTMLParser):
             if tag != "br":
                 while (block := self._path[-1].block) == "p" or block in IMPLIED_ENDS.get(tag, ()):
                     self._close(block)
+        if tag == "h1" and self._open["article"] and not self.wrappers:
+            self.wrappers = frozenset(element.number for element in self._path)
         if tag not in VOID:
-            parent = self._path[-1]
-            zone = _zone_of(tag, dict(attrs), parent.zone)
+            parent, number = self._path[-1], next(self._numbers)
+            zone = _zone_of(tag, dict(attrs), parent.zone, number in self._excused)
             linked = parent.linked or tag == "a" and any(name == "href" for name, _ in attrs)
-            self._path.append(_Element(tag, tag if tag in BLOCKS else parent.block, zone, linked))
+            block = tag if tag in BLOCKS else parent.block
+            self._path.append(_Element(tag, block, zone, linked, number))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,7 +163,7 @@ class _LineReader(HTMLParser):
             self._open[closed] -= 1
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
+def _zone_of(tag: str, attributes: dict[str, str | None], around: Zone, wrapper: bool) -> Zone:
     role = attributes.get("role")
     style = (attributes.get("style") or "").replace(" ", "").lower()
     if "hidden" in attributes or "display:none" in style:
@@ -145,9 +172,11 @@ def _zone_of(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
         return Zone.ARTICLE
     if tag == "main" or role == "main":
         return max(around, Zone.MAIN)
+    if wrapper and tag == "form":
+        return around
     if around == Zone.FURNITURE or tag in FURNITURE_ELEMENTS or role in FURNITURE_ROLES:
         return Zone.FURNITURE
-    words = set()
+    names, words = "", set()
     if attributes and tag not in ("html", "body"):
         names = _WRAPPER_CLASS.sub("", f"{attributes.get('class')} {attributes.get('id')}")
         words = {word.lower() for word in _NAME_WORD.findall(names)}
@@ -155,4 +184,7 @@ def _zone_of(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
         return Zone.FURNITURE if "comment" in words else Zone.ARTICLE
     # The header of an article holds its headline; any other is the site's.
     site_header = around == Zone.UNMARKED and (tag == "header" or "header" in words)
-    return Zone.FURNITURE if site_header or words & FURNITURE_WORDS else around
+    if not wrapper and (site_header or words & FURNITURE_WORDS):
+        return Zone.FURNITURE
+    named = not CONTENT_NAMES.isdisjoint(names.lower().replace("_", "-").split())
+    return max(around, Zone.NAMED) if named else around

@@ -61,6 +61,28 @@ def test_markup(page, expected):
     assert [line.text for line in text_lines(page)] == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<form><nav>n</nav><article><h1>T</h1>x<form>f</form></article></form>", ["T", "x"]),
+        ("<div class=sidebar-layout><article><h1>T</h1>x</article><p class=sidebar>s", ["T", "x"]),
+        ("<article>x</article><div class=related><article><h1>Other</h1></article></div>", ["x"]),
+        ("<aside><article><h1>Other</h1></article></aside><p>x", ["x"]),
+        ("<div hidden><article><h1>Draft</h1></article></div><p>x", ["x"]),
+    ],
+    ids=["form", "layout", "teaser", "aside", "hidden"],
+)
+def test_a_wrapper_does_not_hide_the_only_article(page, expected):
+    assert [line.text for line in text_lines(page)] == expected
+
+
+def test_a_box_named_as_content_is_believed_if_it_holds_most_of_the_text():
+    believed = "<h1>T</h1><p>9 views<div class='wide post_body'>The whole story</div><p>Nice!"
+    assert [line.text for line in text_lines(believed)] == ["T", "The whole story"]
+    doubted = "<p>The whole story<div class=content>Sunny</div>"
+    assert [line.text for line in text_lines(doubted)] == ["The whole story", "Sunny"]
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)))
 def test_broken_markup_gives_clean_lines(fragments):
