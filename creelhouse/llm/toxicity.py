@@ -4,7 +4,8 @@ A text has one score, the sum of the weights of the words and word stems that oc
 probability that its grade lies above the k-th is the logistic function of that score minus the
 k-th of ordered thresholds, so all grades share the weights. Repeats count logarithmically, nothing
 is divided by length, and an L1 penalty leaves most weights at zero: one insult in a long text
-counts in full, and harmless words do not add up.
+counts in full, and harmless words do not add up. The penalty is adaptive (Zou, 2006): it spares
+the words that clearly go with higher grades, which helps most when labels are few.
 """
 
 from __future__ import annotations
@@ -69,13 +70,14 @@ def train_severity_model(
     labels: DataFrame,
     max_examples: int = 40_000,
     max_features: int = 2_048,
-    penalty: float = 0.5,
+    penalty: float = 5.0,
 ) -> SeverityModel:
     """Fit on the texts of ``documents`` that have an integer ``grade`` in ``labels``.
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``; equal examples count
     once and null grades not at all. Spark picks the ``max_features`` features that go most clearly
     with higher grades, so only a matrix of at most that shape is fitted in the calling process.
+    A weight costs ``penalty`` divided by the squared z-score of that association.
     With a single grade every text gets it, and without any labels every text gets 0.
     """
     graded = labels.selectExpr("doc_id", "bigint(grade) AS grade").dropna()
@@ -91,7 +93,8 @@ def train_severity_model(
             return SeverityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
         features = _telling_features(examples, seen["mean"], max_features)
         counts, given = _design_matrix(examples, features)
-    weights, thresholds = _fit(counts, grades.searchsorted(given), len(features), penalty)
+    penalties = penalty / _squared_z_scores(counts, given)
+    weights, thresholds = _fit(counts, grades.searchsorted(given), penalties)
     return SeverityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
 
 
@@ -173,14 +176,22 @@ def _design_matrix(examples: DataFrame, features: np.ndarray) -> tuple[_Counts,
     return counts, matrix["grade"].to_numpy()
 
 
+def _squared_z_scores(counts: _Counts, grades: np.ndarray) -> np.ndarray:
+    """Per feature, how far the mean grade of its texts lies from that of all, against chance."""
+    standardised = (grades - grades.mean()) / grades.std()
+    totals = np.bincount(counts.columns, standardised[counts.rows])
+    return np.maximum(totals**2 / np.bincount(counts.columns), 1e-12)
+
+
 def _fit(
-    counts: _Counts, levels: np.ndarray, width: int, penalty: float
+    counts: _Counts, levels: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the greatest penalised likelihood, by proximal Adam steps.
 
     The thresholds are kept in order by learning the first and the logarithms of the gaps.
     """
     rows, columns, amounts = counts.rows, counts.columns, counts.values()
+    width = len(penalties)
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start = np.log(shares / (1 - shares))
     values = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
@@ -201,7 +212,7 @@ def _fit(
         square += 0.01 * (gradient**2 - square)
         rates = _LEARNING_RATE * (1 - step / _STEPS) / np.sqrt(square / (1 - 0.99**step) + 1e-2)
         values -= rates * mean / (1 - 0.9**step)
-        weights -= np.clip(weights, -penalty * rates[:width], penalty * rates[:width])
+        weights -= np.clip(weights, -penalties * rates[:width], penalties * rates[:width])
     return weights, np.cumsum([*first, *np.exp(gaps)])
 
 
