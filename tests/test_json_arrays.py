@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 import subprocess
@@ -11,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from creelhouse.sources import json_arrays
+from creelhouse.sources.json_files import write_snapshot
 from creelhouse.sources.schemas import CAPTURES, DATASETS
 from creelhouse.storage.scratch import Scratch
 
@@ -85,3 +87,37 @@ def test_a_single_array_larger_than_the_heap_is_loaded(tmp_path):
     run = subprocess.run(command, capture_output=True, text=True, cwd=Path(__file__).parents[1])
     large.unlink()
     assert run.stdout.split() == [CAPTURES.name, "100001", "100000", "1"], run.stderr[-3000:]
+
+
+def test_small_files_are_cut_without_a_shuffle(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(json_arrays, "CHUNK_BYTES", 101)
+    rng = random.Random(2)
+    arrays = {str(size): [random_value(rng) for _ in range(size)] for size in (0, 1, 2, 80)}
+    for name, values in list(arrays.items()):
+        text = json.dumps(values, ensure_ascii=False)
+        (tmp_path / name).write_text(f" {text}\r\n", "utf-8-sig")
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+        arrays[f"{name}.gz"] = values
+    found = elements(spark, tmp_path)
+    assert {name: list(map(json.loads, texts)) for name, texts in found.items()} == arrays
+    cut = json_arrays.array_elements(spark, [str(tmp_path)], "path", Scratch(spark, "test"))
+    assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_file_that_is_no_array_gives_a_piece_that_is_no_json(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 0)
+    test_a_file_that_is_no_array_gives_a_piece_that_is_no_json(spark, tmp_path)
+
+
+def test_a_damaged_archive_gives_a_null_piece(spark, tmp_path):
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(b"[1, 2]")[:-4])
+    (tmp_path / "trailed.gz").write_bytes(gzip.compress(b"[1, 2]{"))
+    assert [texts[-1] for texts in elements(spark, tmp_path).values()] == [None, None]
+
+
+def test_exported_arrays_are_compressed(spark, tmp_path):
+    captures = spark.range(5, numPartitions=1).selectExpr("string(id) AS capture_id")
+    write_snapshot({CAPTURES: captures}, str(tmp_path), records_per_file=2)
+    texts = [gzip.decompress(file.read_bytes()) for file in sorted(tmp_path.glob("*/part-*"))]
+    records = [record for text in texts for record in json.loads(text)]
+    assert records == [{"capture_id": str(n)} for n in range(5)]
