@@ -15,6 +15,7 @@ from creelhouse.session import (
 )
 from creelhouse.storage import versions
 from creelhouse.storage.scratch import Scratch
+from creelhouse.storage.versions import VersionedFolder
 from tests.support.failures import Interrupted, files_under
 
 
@@ -127,3 +128,15 @@ def test_replacing_rows_rewrites_only_their_buckets_and_can_empty_one(spark, tar
     ages = dict(target.require()["numbers"].groupBy("age").count().collect())
     assert ages == {"old": 39 - emptied.count(), "new": 1}
     assert target.superseded() == []
+
+
+def test_no_table_is_begun_after_one_has_failed(spark, target):
+    written = []
+
+    def stop(table):
+        written.append(table)
+        raise Interrupted(table)
+
+    with pytest.raises(Interrupted), VersionedFolder(spark, target.path, stop).publish() as draft:
+        draft.write_all({"first": lambda: spark.range(3), "second": lambda: draft["first"]})
+    assert written == ["first"]
