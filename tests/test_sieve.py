@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from creelhouse.ods import tables
+from creelhouse.ods.load import store_typed_tables
 from creelhouse.operators import sieve
 from creelhouse.operators.lookup import lookup
+from creelhouse.sources.register import Register
 from tests.support.compare import assert_same_frames
+from tests.support.shuffles import shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -20,3 +24,14 @@ def test_a_sparse_lookup_is_exact_however_full_its_filter_is(spark, monkeypatch,
     rows = spark.range(500).selectExpr("nullif(id % 400, 7) AS key", "id")
     table = spark.range(0, 280, 7).selectExpr("int(nullif(id, 7)) AS key", "-id AS found")
     assert_same_frames(sieve.sparse_lookup(rows, table, "key"), lookup(rows, table, "key"))
+
+
+def test_records_without_copies_are_stored_without_being_shuffled(spark, register, target):
+    zones = [{"zone_peche_id": name} for name in "abb"]
+    captures = [{"capture_id": f"c{n % 1000}", "capture_zone_details": zones} for n in range(1010)]
+    source = Register(spark, register(captures=captures))
+    # One hash for each record, and little else.
+    assert 1000 <= shuffled_rows(spark, lambda: store_typed_tables(source, target)) < 1100
+    for table in ("capture_peche", "capture_zone"):
+        stored = target.require()[table]
+        assert_same_frames(stored, tables.flattened(source)[table].once(*stored.columns))
