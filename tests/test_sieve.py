@@ -9,6 +9,7 @@ from creelhouse.ods.load import store_typed_tables
 from creelhouse.operators import sieve
 from creelhouse.operators.lookup import lookup
 from creelhouse.sources.register import Register
+from creelhouse.storage import versions
 from tests.support.compare import assert_same_frames
 from tests.support.shuffles import shuffled_rows
 
@@ -35,3 +36,20 @@ def test_records_without_copies_are_stored_without_being_shuffled(spark, registe
     for table in ("capture_peche", "capture_zone"):
         stored = target.require()[table]
         assert_same_frames(stored, tables.flattened(source)[table].once(*stored.columns))
+
+
+def test_replacing_a_few_rows_shuffles_the_rest_only_to_merge_files(spark, target, monkeypatch):
+    with target.publish() as draft:
+        draft.write_buckets("t", spark.range(5000).selectExpr("id", "0 AS edition"), "id", 4)
+
+    def correct(edition):
+        with target.publish() as draft:
+            rows = spark.range(10, 30).selectExpr("id", f"{edition} AS edition")
+            draft.replace_rows("t", spark.range(30), rows)
+
+    assert 0 < shuffled_rows(spark, lambda: correct(1)) < 500
+    assert dict(target.require()["t"].groupBy("edition").count().collect()) == {0: 4970, 1: 20}
+    monkeypatch.setattr(versions, "MOST_FILES_PER_BUCKET", 1)
+    correct(2)
+    assert dict(target.require()["t"].groupBy("edition").count().collect()) == {0: 4970, 2: 20}
+    assert len(target.require()["t"].inputFiles()) == 4
