@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creelhouse.sources.schemas import ddl
@@ -25,15 +27,17 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Streams do not combine rows ahead of a shuffle. Each task therefore first drops the copies
     within the record batches that it reads, so that a much-copied record cannot flood one task.
+    Python sees only the keys, so its memory does not depend on how large the rows are.
     """
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = pa.arange(0, len(columns[0]))
+        numbered = pa.table([*columns, places], [*key, "row"])
+        firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+        return pc.is_in(places, firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates(list(key))
+    return stream.where(is_first.asNondeterministic()(*key)).dropDuplicates(list(key))
 
 
 def publish_batches(

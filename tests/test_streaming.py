@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -15,7 +16,7 @@ from creelhouse.model.source import SourceModel
 from creelhouse.sources.schemas import CAMPAIGNS, CAPTURES, DELIVERY_COLUMNS, PAGE_COLUMNS
 from creelhouse.storage.versions import VersionedFolder
 from creelhouse.streaming import watch
-from creelhouse.streaming.batches import read_inbox
+from creelhouse.streaming.batches import first_sightings, read_inbox
 from creelhouse.streaming.finance import follow_finance, yearly_finance
 from creelhouse.streaming.pages import chain_progress
 from creelhouse.streaming.zones import follow_zone_weights
@@ -179,3 +180,12 @@ def test_the_watcher_republishes_on_new_rows_or_a_new_day_only(
     watcher(date(2026, 7, 1)).watch(checks=2)
     assert pauses == [30]
     assert len(watcher().report.superseded()) == 2
+
+
+def test_copies_are_dropped_without_sending_whole_rows_to_python(spark):
+    rows = spark.range(12, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "'text' AS body")
+    firsts = first_sightings(rows.localCheckpoint(), ["key"])
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    (sent,) = re.findall(r"Arrow\w* \[?\w+\((.*?)\)", plan)
+    assert re.fullmatch(r"key#\w+", sent)
+    assert_same_rows(firsts.collect(), [(None, "text"), (1, "text"), (2, "text")])
