@@ -156,7 +156,8 @@ def _thin_out_crowds(
 
     Shingles that only one class of the crowds has are private: they add to a union and never to
     an overlap. A document's index is thus at most its other shingles over all its shingles plus
-    the fewest private ones of anyone in the bucket.
+    those that a partner must add: the fewest private ones of anyone in the bucket, or what the
+    shortest text there has beyond that overlap.
     """
     spread = F.least(*(F.approx_count_distinct(name, 0.2) for name in ("block", "label")))
     crowded, size = scratch.save_measuring(
@@ -180,8 +181,10 @@ def _thin_out_crowds(
         .agg(*exprs("count(common) AS common", "count(*) - count(common) AS private"))
     )
     measured = scratch.save(crowds.join(sizes, "doc_id"))
-    fewest = measured.groupBy("bucket").agg(F.min("private").alias("fewest"))
-    best = F.expr("common / (common + private + fewest)")
+    fewest = measured.groupBy("bucket").agg(
+        *exprs("min(private) AS fewest", "min(common + private) AS shortest")
+    )
+    best = F.expr("common / (common + private + greatest(fewest, shortest - common))")
     hopeful = lookup(measured, fewest, "bucket").where(best >= similarity.threshold)
     elsewhere = members.join(crowded, "bucket", "left_anti")
     return scratch.save(elsewhere.unionByName(hopeful.select(members.columns)))
@@ -192,6 +195,7 @@ def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     A cell is the part of a block that lies in a bucket. Cells that consist of the bucket's main
     class are never paired with each other, so a large settled group costs no quadratic join.
+    Near copies meet in most of their bands, but a document joins each of its tiles only once.
     """
     sole = "if(min(label) = max(label), min(label), NULL) AS sole"
     cells = scratch.save(members.groupBy("bucket", "block").agg(F.expr(sole)))
@@ -212,9 +216,16 @@ def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
             "explode(array(block, other)) AS side",
         )
         .toDF("bucket", "tile", "block")
-        .distinct()
+        .groupBy("block", "tile")
+        .agg(F.collect_set("bucket").alias("unsettled"))
+    )
+    candidates = (
+        members.join(strays, "bucket", "left_semi")
+        .groupBy("block", "doc_id", "label")
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
-    return members.join(meetings, ["bucket", "block"]).select("tile", "doc_id", "label")
+    sent = candidates.join(meetings, "block").where("arrays_overlap(buckets, unsettled)")
+    return sent.select("tile", "doc_id", "label")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from creelhouse.llm import near_dedup
 from creelhouse.llm.bag_minhash import Bags, signatures
 from creelhouse.llm.near_dedup import Similarity, find_near_duplicates
 from creelhouse.llm.queries import near_duplicate_classes
+from creelhouse.storage.scratch import Scratch
 from tests.llm.corpora import (
     edited,
     prose,
@@ -106,6 +107,27 @@ def test_a_common_passage_does_not_make_all_its_documents_meet(documents, monkey
     assert sent[0] < len(rows)
 
 
+def test_a_document_joins_a_tile_once_however_many_bands_lead_there(spark):
+    rows = [(bucket, n, n % 3, n) for bucket in range(32) for n in range(30)] + [(99, 30, 0, 30)]
+    members = spark.createDataFrame(rows, ["bucket", "doc_id", "block", "label"])
+    with Scratch(spark, "test") as scratch:
+        sent = near_dedup._open_tiles(members, scratch).collect()
+    assert Counter(row.doc_id for row in sent) == dict.fromkeys(range(30), 2)
+
+
+def test_copies_with_too_many_edits_leave_their_crowd(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWD_SIZE", 1)
+    edits = [[], [50], *[[20, 40, 60, 80]] * 6]
+    rows = [
+        (n, " ".join(f"own{n}" if place in own else f"word{place}" for place in range(150)))
+        for n, own in enumerate(edits)
+    ]
+    crowd = spark.range(8).selectExpr("0L AS bucket", "id AS doc_id", "id AS block", "id AS label")
+    with Scratch(spark, "test") as scratch:
+        left = near_dedup._thin_out_crowds(crowd, documents(rows), Similarity(), scratch).collect()
+    assert sorted(row.doc_id for row in left) == [0, 1]
+
+
 def test_odd_rows(documents):
     rng = random.Random(3)
     long, nine, phrase = prose(rng, 150_000), words(rng, 9), "a b c d e "
